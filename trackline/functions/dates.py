@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def period_month(period: Column) -> Column:
     """First day of a 'yyyy-MM' period; text that names no month gives null."""
-    return F.try_to_date(period, F.lit("yyyy-MM"))
+    return F.try_to_date(period, "yyyy-MM")
 
 
 def month_start(day: Column) -> Column:

@@ -1,0 +1,133 @@
+"""End-to-end stages: input checks, landing of raw sources, the transform stage and table shapes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trackline.operators.cleaning import drop_incomplete
+from trackline.operators.quality import column_presence, missing_counts, require_columns, table_shape
+from trackline.plans.geography import INFO_GEO_COLUMNS, info_geo_joined
+from trackline.plans.stations import reference_from_tables, stations_clean
+from trackline.schemas import schema_of
+from trackline.sources.files import write_parquet
+from trackline.sources.tables import Tables, table_path
+from trackline.session import work_path
+
+# Columns the transform stage needs in each raw source; departments.region_code is optional.
+REQUIRED_COLUMNS = {
+    "punctuality": ["period", "departure_station"],
+    "station_registry": ["registry_name", "position_text", "commune_code"],
+    "communes": ["row_id", "com", "dep", "reg"],
+    "departments": ["row_id", "department_code"],
+}
+
+RAW_SOURCES = ["punctuality", "station_registry", "communes", "departments"]
+
+ALL_TABLES = [
+    "punctuality",
+    "station_registry",
+    "communes",
+    "departments",
+    "station_aliases",
+    "excluded_stations",
+    "weather_daily",
+    "weather_responses",
+    "fetch_log",
+]
+
+
+def table_columns(spark: SparkSession, source_dir: str, names: Sequence[str]) -> dict[str, list[str] | None]:
+    """Column names of each table below ``source_dir`` (None for a missing table); reads footers only."""
+    out: dict[str, list[str] | None] = {}
+    for name in names:
+        try:
+            out[name] = spark.read.parquet(table_path(source_dir, name)).columns
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                out[name] = None
+            else:
+                raise
+    return out
+
+
+def input_presence(spark: SparkSession, source_dir: str, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
+    return column_presence(spark, table_columns(spark, source_dir, list(required)), required)
+
+
+def check_inputs(spark: SparkSession, source_dir: str, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> None:
+    """Raise one error naming every missing table and column."""
+    require_columns(table_columns(spark, source_dir, list(required)), required)
+
+
+def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    frames = [table_shape(df, name) for name, df in tables.items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def land_sources(spark: SparkSession, source_dir: str, target_dir: str, names: Sequence[str] = RAW_SOURCES) -> DataFrame:
+    """Read each source by its declared schema and land it as a table, overwriting the copy.
+
+    Every source is checked before anything is written. Returns each landed table's shape.
+    """
+    found = table_columns(spark, source_dir, names)
+    missing = [n for n in names if found[n] is None]
+    if missing:
+        raise FileNotFoundError("missing sources: " + ", ".join(missing))
+    landed = {}
+    for name in names:
+        df = spark.read.schema(schema_of(name)).parquet(table_path(source_dir, name))
+        landed[name] = write_parquet(df, f"{target_dir.rstrip('/')}/{name}")
+    return shapes(landed)
+
+
+def run_transform(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Check inputs, then write station_reference, stations_clean, info_geo and punctuality_clean.
+
+    Missing values per info_geo column, before and after incomplete rows are dropped, are
+    written beside the tables as info_geo_missing. Returns the row count of each table.
+    """
+    check_inputs(spark, source_dir)
+    t = Tables(spark, source_dir)
+    base = target_dir.rstrip("/")
+    reference = write_parquet(reference_from_tables(t), f"{base}/station_reference")
+    clean = write_parquet(stations_clean(reference), f"{base}/stations_clean")
+    joined = write_parquet(info_geo_joined(reference, t.communes, t.departments), f"{base}/info_geo_unfiltered")
+    geo = write_parquet(drop_incomplete(joined.select(*INFO_GEO_COLUMNS)), f"{base}/info_geo")
+    profile = (
+        missing_counts(joined.select(*INFO_GEO_COLUMNS))
+        .withColumn("stage", F.lit("before_drop"))
+        .unionByName(missing_counts(geo).withColumn("stage", F.lit("after_drop")))
+    )
+    write_parquet(profile, f"{base}/info_geo_missing")
+    fact = write_parquet(t.punctuality, f"{base}/punctuality_clean")
+    written = {"station_reference": reference, "stations_clean": clean, "info_geo": geo, "punctuality_clean": fact}
+    return shapes(written).select("table_name", "row_count")
+
+
+# Jobs -----------------------------------------------------------------------------------
+
+
+def check_required_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Presence of every required column; raises naming all violations when any is absent."""
+    check_inputs(spark, source_dir)
+    return input_presence(spark, source_dir)
+
+
+def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return shapes({name: getattr(t, name) for name in ALL_TABLES})
+
+
+def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    return land_sources(spark, source_dir, work_path(spark, "raw"))
+
+
+def transform_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return run_transform(spark, source_dir, work_path(spark, "processed"))

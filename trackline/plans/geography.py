@@ -10,6 +10,7 @@ from trackline.operators.cleaning import drop_incomplete
 from trackline.operators.dedup import keep_first, keep_most_complete
 from trackline.operators.joins import assert_unique_keys
 from trackline.operators.quality import duplicate_keys, missing_counts
+from trackline.plans import sql_text as sql
 from trackline.plans.stations import reference_from_tables
 from trackline.sources.files import write_parquet
 from trackline.sources.tables import Tables
@@ -148,3 +149,72 @@ def info_geo_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     profile = missing_counts(joined)
     rows = joined.select(F.count(F.lit(1))).scalar()
     return profile.select("column_name", "missing", rows.cast("bigint").alias("rows"))
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+PADDED_COMMUNES_CTE = f"""padded AS (
+  SELECT row_id, {sql.pad_sql("com", 5)} AS com, {sql.pad_sql("dep", 2)} AS dep, {sql.pad_sql("reg", 2)} AS reg
+  FROM communes
+),
+communes_best AS (
+  SELECT com, dep, reg, row_id FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY com ORDER BY (dep IS NULL)::INT + (reg IS NULL)::INT, row_id) AS rn
+    FROM padded WHERE com IS NOT NULL
+  ) WHERE rn = 1
+),
+departments_best AS (
+  SELECT department_code, department_name, region_code, region_name, row_id FROM (
+    SELECT row_id, {sql.pad_sql("department_code", 2)} AS department_code, department_name,
+           {sql.pad_sql("region_code", 2)} AS region_code, region_name,
+           row_number() OVER (PARTITION BY {sql.pad_sql("department_code", 2)} ORDER BY row_id) AS rn
+    FROM departments WHERE {sql.pad_sql("department_code", 2)} IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+COMMUNE_CODES_PADDED_SQL = f"WITH {PADDED_COMMUNES_CTE}\nSELECT row_id, com, dep, reg FROM padded"
+
+COMMUNES_MOST_COMPLETE_SQL = f"WITH {PADDED_COMMUNES_CTE}\nSELECT com, dep, reg, row_id FROM communes_best"
+
+DEPARTMENTS_FIRST_SQL = f"WITH {PADDED_COMMUNES_CTE}\nSELECT * FROM departments_best"
+
+DUPLICATE_JOIN_KEYS_SQL = f"""
+SELECT 'communes' AS table_name, {sql.pad_sql("com", 5)} AS key_value, count(*) AS occurrences
+FROM communes WHERE {sql.pad_sql("com", 5)} IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'departments', {sql.pad_sql("department_code", 2)}, count(*)
+FROM departments WHERE {sql.pad_sql("department_code", 2)} IS NOT NULL GROUP BY 2 HAVING count(*) > 1"""
+
+INFO_GEO_JOINED_CTE = f"""{sql.REFERENCE_CTE},
+{PADDED_COMMUNES_CTE},
+geo AS (
+  SELECT DISTINCT station, match_name, registry_name, latitude, longitude,
+         {sql.pad_sql("commune_code", 5)} AS commune_code
+  FROM reference
+),
+joined AS (
+  SELECT g.station, g.latitude, g.longitude, g.commune_code, d.department_code, d.department_name,
+         d.region_code, d.region_name
+  FROM geo g
+  LEFT JOIN communes_best c ON g.commune_code = c.com
+  LEFT JOIN departments_best d ON c.dep = d.department_code
+)"""
+
+INFO_GEO_SQL = f"""WITH {INFO_GEO_JOINED_CTE}
+SELECT * FROM joined
+WHERE station IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND commune_code IS NOT NULL
+  AND department_code IS NOT NULL AND department_name IS NOT NULL AND region_code IS NOT NULL
+  AND region_name IS NOT NULL"""
+
+INFO_GEO_NULL_PROFILE_SQL = f"""WITH {INFO_GEO_JOINED_CTE}
+SELECT column_name, missing, (SELECT count(*) FROM joined) AS rows FROM (
+  SELECT 'station' AS column_name, count(*) FILTER (WHERE station IS NULL) AS missing FROM joined
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL OR isnan(latitude)) FROM joined
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL OR isnan(longitude)) FROM joined
+  UNION ALL SELECT 'commune_code', count(*) FILTER (WHERE commune_code IS NULL) FROM joined
+  UNION ALL SELECT 'department_code', count(*) FILTER (WHERE department_code IS NULL) FROM joined
+  UNION ALL SELECT 'department_name', count(*) FILTER (WHERE department_name IS NULL) FROM joined
+  UNION ALL SELECT 'region_code', count(*) FILTER (WHERE region_code IS NULL) FROM joined
+  UNION ALL SELECT 'region_name', count(*) FILTER (WHERE region_name IS NULL) FROM joined
+)"""

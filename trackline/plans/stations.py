@@ -16,6 +16,7 @@ from trackline.operators.cleaning import exclude_labels, reject_numeric_labels
 from trackline.operators.dedup import distinct_labels
 from trackline.operators.graph import connected_components
 from trackline.operators.joins import apply_aliases
+from trackline.plans import sql_text as sql
 from trackline.sources.files import write_parquet
 from trackline.sources.tables import Tables
 from trackline.session import work_path
@@ -211,3 +212,65 @@ def registry_commune_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def registry_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_groups(Tables(spark, source_dir).station_registry)
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+KEPT_DEPARTURE_LABELS_SQL = f"WITH {sql.KEPT_LABELS_CTE}\nSELECT station FROM kept"
+
+LABEL_ALIASES_APPLIED_SQL = f"WITH {sql.KEPT_LABELS_CTE}\nSELECT station, match_name, name_key FROM aliased"
+
+STATION_REFERENCE_SQL = f"WITH {sql.REFERENCE_CTE}\nSELECT * FROM reference"
+
+STATIONS_CLEAN_SQL = f"WITH {sql.REFERENCE_CTE}\nSELECT * FROM stations_clean"
+
+STATION_NAME_KEYS_SQL = f"""
+SELECT raw_text, {sql.name_key_sql("raw_text")} AS name_key FROM (
+  SELECT departure_station AS raw_text FROM punctuality
+  UNION SELECT arrival_station FROM punctuality
+  UNION SELECT registry_name FROM station_registry
+  UNION SELECT match_name FROM station_aliases
+) WHERE raw_text IS NOT NULL"""
+
+REGISTRY_POSITIONS_SQL = f"""
+SELECT station_id, {sql.number_sql(sql.part_sql("position_text", 0))} AS latitude,
+       {sql.number_sql(sql.part_sql("position_text", 1))} AS longitude
+FROM station_registry"""
+
+UNMATCHED_DEPARTURE_LABELS_SQL = f"""WITH {sql.REFERENCE_CTE}
+SELECT r.station, r.match_name, r.name_key,
+       (SELECT count(*) FROM punctuality p WHERE p.departure_station = r.station) AS lines
+FROM reference r WHERE r.registry_name IS NULL"""
+
+AMBIGUOUS_STATION_POSITIONS_SQL = f"""WITH {sql.REFERENCE_CTE}
+SELECT station, count(*) AS positions,
+       greatest(max(latitude) - min(latitude), max(longitude) - min(longitude)) AS max_gap_deg
+FROM stations_clean GROUP BY station HAVING count(*) >= 2"""
+
+REGISTRY_COMMUNE_ORPHANS_SQL = f"""
+WITH codes AS (SELECT DISTINCT {sql.pad_sql("com", 5)} AS com FROM communes),
+reg AS (SELECT station_id, registry_name, commune_code, {sql.pad_sql("commune_code", 5)} AS code FROM station_registry)
+SELECT station_id, registry_name, commune_code,
+       CASE WHEN code IS NULL THEN 'missing' ELSE 'unknown' END AS reason
+FROM reg WHERE code IS NULL OR code NOT IN (SELECT com FROM codes WHERE com IS NOT NULL)"""
+
+REGISTRY_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE reg AS (
+  SELECT station_id, {sql.name_key_sql("registry_name")} AS k,
+         {sql.number_sql(sql.part_sql("position_text", 0))} AS lat,
+         {sql.number_sql(sql.part_sql("position_text", 1))} AS lon
+  FROM station_registry
+),
+links AS (
+  SELECT a.station_id AS src, b.station_id AS dst FROM reg a JOIN reg b ON a.k = b.k
+  UNION
+  SELECT a.station_id, b.station_id FROM reg a JOIN reg b
+    ON a.lat = b.lat AND a.lon = b.lon
+),
+walk(node, comp) AS (
+  SELECT station_id, station_id FROM reg
+  UNION
+  SELECT l.dst, w.comp FROM walk w JOIN links l ON w.node = l.src
+),
+groups AS (SELECT node, min(comp) AS group_id FROM walk GROUP BY node)
+SELECT node AS station_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups"""

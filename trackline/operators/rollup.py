@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackline.functions.dates import month_end, period_month
@@ -23,23 +23,39 @@ def date_window(df: DataFrame, period_col: str = "period") -> DataFrame:
     )
 
 
+# Sums are accumulated as exact decimals of this type, so that they do not depend on the
+# order rows arrive in: the same days give bit-identical monthly values on any cluster,
+# and identical station-months can be merged by exact comparison.
+EXACT_SUM_TYPE = "decimal(30,8)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Order-independent sum of a double column, as a double (null when no values)."""
+    return F.sum(c.cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Order-independent mean of a double column: the exact sum divided by the count."""
+    return exact_sum(c) / F.count(c)
+
+
 def monthly_aggregates(spec: Mapping[str, str] = MONTHLY_AGGREGATION) -> list:
     """Aggregate expressions for a daily-to-monthly rollup.
 
     Inputs must have NaN already turned to null. Means, maxima and minima of no values are
-    null; a sum of no values is 0.
+    null; a sum of no values is 0. Sums and means are exact in the inputs' first 8 decimals.
     """
     out = []
     for col, how in spec.items():
         c = F.col(col)
         if how == "mean":
-            out.append(F.avg(c).alias(col))
+            out.append(exact_mean(c).alias(col))
         elif how == "max":
             out.append(F.max(c).alias(col))
         elif how == "min":
             out.append(F.min(c).alias(col))
         elif how == "sum":
-            out.append(F.coalesce(F.sum(c), F.lit(0.0)).alias(col))
+            out.append(F.coalesce(exact_sum(c), F.lit(0.0)).alias(col))
         else:
             raise ValueError(f"unknown aggregation {how!r} for {col}")
     return out

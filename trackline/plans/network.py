@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trackline.functions.text import name_key
 from trackline.operators.graph import connected_components, hop_distances
+from trackline.plans import sql_text as sql
 from trackline.sources.tables import Tables
 
 # The main hub, as a folded name.
@@ -65,3 +66,35 @@ def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hub_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     return reachability(Tables(spark, source_dir).punctuality)
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+_EDGES_CTE = f"""edges AS (
+  SELECT DISTINCT {sql.name_key_sql("departure_station")} AS src, {sql.name_key_sql("arrival_station")} AS dst
+  FROM punctuality WHERE departure_station IS NOT NULL AND arrival_station IS NOT NULL
+),
+nodes AS (
+  SELECT DISTINCT {sql.name_key_sql("label")} AS node FROM (
+    SELECT departure_station AS label FROM punctuality UNION SELECT arrival_station FROM punctuality
+  ) WHERE label IS NOT NULL
+)"""
+
+HUB_REACHABILITY_SQL = f"""WITH RECURSIVE {_EDGES_CTE},
+walk(node, hops) AS (
+  SELECT '{MAIN_HUB}', 0
+  UNION
+  SELECT e.dst, w.hops + 1 FROM walk w JOIN edges e ON w.node = e.src
+  WHERE w.hops < (SELECT count(*) FROM nodes)
+)
+SELECT node AS name_key, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY node"""
+
+ROUTE_NETWORK_COMPONENTS_SQL = f"""WITH RECURSIVE {_EDGES_CTE},
+links AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+walk(node, comp) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT l.dst, w.comp FROM walk w JOIN links l ON w.node = l.src
+),
+comps AS (SELECT node, min(comp) AS component_id FROM walk GROUP BY node)
+SELECT node AS name_key, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comps"""

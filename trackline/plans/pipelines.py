@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackline.operators.cleaning import drop_incomplete
 from trackline.operators.quality import column_presence, missing_counts, require_columns, table_shape
+from trackline.plans.analysis import GEO_SQL_CTE as INFO_GEO_SQL_BODY
 from trackline.plans.geography import INFO_GEO_COLUMNS, info_geo_joined
 from trackline.plans.stations import reference_from_tables, stations_clean
 from trackline.schemas import schema_of
@@ -131,3 +132,42 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transform_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_transform(spark, source_dir, work_path(spark, "processed"))
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+_COLUMN_COUNTS = {
+    "punctuality": 27,
+    "station_registry": 6,
+    "communes": 6,
+    "departments": 5,
+    "station_aliases": 2,
+    "excluded_stations": 1,
+    "weather_daily": 12,
+    "weather_responses": 18,
+    "fetch_log": 10,
+}
+
+TABLE_SHAPES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST((SELECT count(*) FROM information_schema.columns "
+    f"WHERE table_name = '{name}') AS INTEGER) AS column_count FROM {name}"
+    for name in ALL_TABLES
+)
+
+INGEST_RAW_SOURCES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, {_COLUMN_COUNTS[name]} AS column_count FROM {name}"
+    for name in RAW_SOURCES
+)
+
+CHECK_REQUIRED_INPUTS_SQL = (
+    "SELECT r.table_name, r.column_name, EXISTS (SELECT 1 FROM information_schema.columns c "
+    "WHERE c.table_name = r.table_name AND c.column_name = r.column_name) AS present FROM (VALUES "
+    + ", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols)
+    + ") AS r(table_name, column_name)"
+)
+
+TRANSFORM_ALL_SQL = f"""WITH {INFO_GEO_SQL_BODY}
+SELECT 'station_reference' AS table_name, (SELECT count(*) FROM reference) AS row_count
+UNION ALL SELECT 'stations_clean', (SELECT count(*) FROM stations_clean)
+UNION ALL SELECT 'info_geo', (SELECT count(*) FROM info_geo)
+UNION ALL SELECT 'punctuality_clean', (SELECT count(*) FROM punctuality)"""

@@ -14,8 +14,10 @@ from trackline.functions.dates import period_month
 from trackline.functions.records import json_record, null_nans
 from trackline.operators.cleaning import drop_null_keys, rename_columns
 from trackline.operators.dedup import chunk_by_order, keep_last
+from trackline.plans import sql_text as sql
 from trackline.schemas import (
     EXPORT_RENAMES,
+    PUNCTUALITY_DDL,
     MAX_IDENTIFIER_BYTES,
     PUNCTUALITY_COUNTS,
     ROUTE,
@@ -390,3 +392,145 @@ def approx_top_departure_labels(spark: SparkSession, source_dir: str, share: flo
         .orderBy(F.col("lines_estimate").desc(), F.col("departure_station"))
         .limit(top)
     )
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+_ROUTE = "departure_station, arrival_station, service"
+_FULL3 = "planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL"
+
+PUNCTUALITY_LATEST_REVISION_SQL = f"WITH {sql.LATEST_CTE}\nSELECT * FROM latest"
+
+STATION_MONTHLY_PUNCTUALITY_SQL = f"""WITH {sql.STATION_MONTHLY_CTE}
+SELECT departure_station, month, routes, planned_trains, cancelled_trains, late_arrivals,
+       CASE WHEN run_full > 0 THEN late_full / run_full END AS late_arrival_rate
+FROM station_monthly"""
+
+ROUTE_YEARLY_CTE = f"""{sql.LATEST_CTE},
+yearly AS (
+  SELECT {_ROUTE}, CAST(year({sql.month_sql("period")}) AS INTEGER) AS year, count(*) AS months,
+         CAST(sum(planned_trains) AS BIGINT) AS planned_trains,
+         CAST(sum(cancelled_trains) AS BIGINT) AS cancelled_trains,
+         CAST(sum(late_arrivals) AS BIGINT) AS late_arrivals,
+         sum(CASE WHEN {_FULL3} AND mean_delay_all_arrivals_min IS NOT NULL AND NOT isnan(mean_delay_all_arrivals_min)
+                  THEN mean_delay_all_arrivals_min * (planned_trains - cancelled_trains) END) AS num,
+         sum(CASE WHEN {_FULL3} AND mean_delay_all_arrivals_min IS NOT NULL AND NOT isnan(mean_delay_all_arrivals_min)
+                  THEN planned_trains - cancelled_trains END) AS den
+  FROM latest GROUP BY ALL
+),
+route_yearly AS (
+  SELECT {_ROUTE}, year, months, planned_trains, cancelled_trains, late_arrivals,
+         CASE WHEN den > 0 THEN num / den END AS mean_arrival_delay
+  FROM yearly
+)"""
+
+ROUTE_YEARLY_PUNCTUALITY_SQL = f"WITH {ROUTE_YEARLY_CTE}\nSELECT * FROM route_yearly"
+
+ROUTE_DELAY_YEAR_OVER_YEAR_SQL = f"""WITH {ROUTE_YEARLY_CTE}
+SELECT c.departure_station, c.arrival_station, c.service, c.year, c.mean_arrival_delay,
+       p.mean_arrival_delay AS previous_delay, c.mean_arrival_delay - p.mean_arrival_delay AS change
+FROM route_yearly c JOIN route_yearly p
+  ON c.departure_station = p.departure_station AND c.arrival_station = p.arrival_station
+ AND c.service IS NOT DISTINCT FROM p.service AND c.year = p.year + 1
+WHERE c.mean_arrival_delay IS NOT NULL AND p.mean_arrival_delay IS NOT NULL"""
+
+STATION_ROLLING_12M_DELAY_SQL = f"""WITH {sql.LATEST_CTE},
+monthly AS (
+  SELECT departure_station, {sql.month_sql("period")} AS month,
+         sum(mean_delay_all_arrivals_min * (planned_trains - cancelled_trains)) AS num,
+         sum(planned_trains - cancelled_trains) AS den
+  FROM latest
+  WHERE {_FULL3} AND mean_delay_all_arrivals_min IS NOT NULL AND NOT isnan(mean_delay_all_arrivals_min)
+  GROUP BY ALL
+)
+SELECT a.departure_station, a.month, count(*) AS months_used,
+       CASE WHEN sum(b.den) > 0 THEN sum(b.num) / sum(b.den) END AS rolling_delay
+FROM monthly a JOIN monthly b
+  ON a.departure_station = b.departure_station AND b.month BETWEEN a.month - INTERVAL 11 MONTH AND a.month
+WHERE a.month IS NOT NULL
+GROUP BY a.departure_station, a.month"""
+
+STATION_DELAY_RANK_PER_MONTH_SQL = f"""WITH {sql.STATION_MONTHLY_CTE},
+rated AS (SELECT departure_station, month, run_full, CASE WHEN run_full > 0 THEN late_full / run_full END AS rate
+          FROM station_monthly)
+SELECT month, departure_station, rate AS late_arrival_rate,
+       CAST(rank() OVER (PARTITION BY month ORDER BY rate DESC) AS INTEGER) AS rank
+FROM rated WHERE run_full >= 100 AND rate IS NOT NULL"""
+
+NETWORK_MONTHLY_SUMMARY_SQL = f"""WITH {sql.LATEST_CTE}
+SELECT {sql.month_sql("period")} AS month, count(*) AS routes,
+       {", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {c}" for c in ["planned_trains", "cancelled_trains", "late_arrivals", "late_over_15_min", "late_over_30_min", "late_over_60_min"])}
+FROM latest GROUP BY 1"""
+
+LABEL_HISTORY_SQL = f"""
+SELECT departure_station, min({sql.month_sql("period")}) AS first_month, max({sql.month_sql("period")}) AS last_month,
+       count(*) AS lines, count(DISTINCT {{'a': arrival_station, 's': service}}) AS routes
+FROM punctuality WHERE departure_station IS NOT NULL GROUP BY departure_station"""
+
+ROUTE_ACTIVITY_GAPS_SQL = f"""
+WITH rm AS (
+  SELECT DISTINCT {_ROUTE}, {sql.month_sql("period")} AS month FROM punctuality
+  WHERE period IS NOT NULL AND departure_station IS NOT NULL AND arrival_station IS NOT NULL
+), g AS (
+  SELECT {_ROUTE}, min(month) AS first_month, max(month) AS last_month, count(*) AS active_months
+  FROM rm WHERE month IS NOT NULL GROUP BY ALL
+)
+SELECT {_ROUTE}, first_month, last_month, active_months,
+       CAST((year(last_month) * 12 + month(last_month)) - (year(first_month) * 12 + month(first_month)) + 1
+            - active_months AS BIGINT) AS missing_months
+FROM g"""
+
+CANCELLATION_ANOMALIES_SQL = f"""WITH {sql.LATEST_CTE},
+rows_ AS (
+  SELECT {_ROUTE}, period, cancelled_trains / planned_trains AS cancellation_rate FROM latest
+  WHERE planned_trains > 0 AND cancelled_trains IS NOT NULL
+),
+stats AS (
+  SELECT *, count(*) OVER w AS n, avg(cancellation_rate) OVER w AS mu, stddev_pop(cancellation_rate) OVER w AS sd
+  FROM rows_ WINDOW w AS (PARTITION BY {_ROUTE})
+)
+SELECT {_ROUTE}, period, cancellation_rate, (cancellation_rate - mu) / sd AS z_score
+FROM stats WHERE n >= 12 AND sd > 0 AND (cancellation_rate - mu) / sd >= 3"""
+
+WORST_ROUTES_PER_YEAR_SQL = f"""WITH {sql.LATEST_CTE},
+y AS (
+  SELECT {_ROUTE}, CAST(year({sql.month_sql("period")}) AS INTEGER) AS year,
+         CAST(sum(planned_trains - cancelled_trains) AS BIGINT) AS trains_run,
+         CAST(sum(late_arrivals) AS BIGINT) AS late_arrivals
+  FROM latest WHERE {_FULL3} AND late_arrivals IS NOT NULL GROUP BY ALL
+),
+r AS (
+  SELECT *, late_arrivals / trains_run AS late_arrival_rate,
+         CAST(row_number() OVER (PARTITION BY year ORDER BY late_arrivals / trains_run DESC,
+              departure_station NULLS FIRST, arrival_station NULLS FIRST, service NULLS FIRST) AS INTEGER) AS rank
+  FROM y WHERE trains_run >= 1000
+)
+SELECT year, rank, {_ROUTE}, trains_run, late_arrivals, late_arrival_rate FROM r WHERE rank <= 10"""
+
+_COUNTS = ["planned_trains", "cancelled_trains", "late_departures", "late_arrivals", "late_over_15_min", "late_over_30_min", "late_over_60_min"]
+
+PUNCTUALITY_ROW_CHECKS_SQL = f"""
+SELECT row_id, reasons FROM (
+  SELECT row_id, list_filter([
+    CASE WHEN period IS NULL THEN 'null_period' END,
+    CASE WHEN period IS NOT NULL AND NOT regexp_full_match(period, '[0-9]{{4}}-(0[1-9]|1[0-2])') THEN 'bad_period' END,
+    CASE WHEN departure_station IS NULL OR arrival_station IS NULL THEN 'null_label' END,
+    CASE WHEN {" OR ".join(f"coalesce({c} < 0, false)" for c in _COUNTS)} THEN 'negative_count' END,
+    CASE WHEN coalesce(cancelled_trains > planned_trains, false) THEN 'cancelled_over_planned' END,
+    CASE WHEN coalesce(late_over_60_min > late_over_30_min, false) OR coalesce(late_over_30_min > late_over_15_min, false)
+              OR coalesce(late_over_15_min > late_arrivals, false) THEN 'late_not_nested' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM punctuality
+) WHERE len(reasons) > 0"""
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for field in PUNCTUALITY_DDL.split(", "):
+        name, kind = field.split(" ")
+        cond = f"{name} IS NULL" + (f" OR isnan({name})" if kind == "double" else "")
+        parts.append(f"SELECT '{name}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing FROM punctuality")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()

@@ -64,17 +64,26 @@ MEASURES = [
     "daylight_duration",
 ]
 
+def exact_sum_sql(col: str) -> str:
+    """Sum accumulated as an exact decimal, as the jobs do, then turned into a double."""
+    return f"CAST(sum(CAST({col} AS DECIMAL(30, 8))) AS DOUBLE)"
+
+
+def exact_mean_sql(col: str) -> str:
+    return f"({exact_sum_sql(col)} / count({col}))"
+
+
 MONTHLY_AGG_SQL = ", ".join(
     [
-        "avg(temperature_2m_mean) AS temperature_2m_mean",
+        f"{exact_mean_sql('temperature_2m_mean')} AS temperature_2m_mean",
         "max(temperature_2m_max) AS temperature_2m_max",
         "min(temperature_2m_min) AS temperature_2m_min",
-        "coalesce(sum(precipitation_sum), 0.0) AS precipitation_sum",
-        "coalesce(sum(rain_sum), 0.0) AS rain_sum",
-        "coalesce(sum(snowfall_sum), 0.0) AS snowfall_sum",
+        f"coalesce({exact_sum_sql('precipitation_sum')}, 0.0) AS precipitation_sum",
+        f"coalesce({exact_sum_sql('rain_sum')}, 0.0) AS rain_sum",
+        f"coalesce({exact_sum_sql('snowfall_sum')}, 0.0) AS snowfall_sum",
         "max(wind_speed_10m_max) AS wind_speed_10m_max",
         "max(wind_gusts_10m_max) AS wind_gusts_10m_max",
-        "avg(daylight_duration) AS daylight_duration",
+        f"{exact_mean_sql('daylight_duration')} AS daylight_duration",
     ]
 )
 

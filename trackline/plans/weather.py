@@ -14,6 +14,7 @@ from trackline.functions.dates import local_date, series_length
 from trackline.operators.cleaning import nan_to_null_all
 from trackline.operators.dedup import assign_batches
 from trackline.operators.rollup import date_window, monthly_rollup
+from trackline.plans import sql_text as sql
 from trackline.plans.stations import stations_from_tables
 from trackline.schemas import REQUEST_BATCH_SIZE, WEATHER_MEASURES, WEATHER_TIMEZONE
 from trackline.sources.files import write_sorted_parquet
@@ -252,3 +253,127 @@ def fetch_failure_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     log = Tables(spark, source_dir).fetch_log
     failed = log.where(F.col("status") == "error").groupBy("attempt_id").agg(F.first("error_text").alias("error_text"))
     return failed.select("attempt_id", "error_text", is_rate_limited(F.col("error_text")).alias("rate_limited"))
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+WEATHER_DATE_WINDOW_SQL = f"WITH {sql.WINDOW_CTE}\nSELECT start_date, end_date FROM win"
+
+WEATHER_MONTHLY_FROM_DAILY_SQL = f"WITH {sql.MONTHLY_FROM_DAILY_CTE}\nSELECT * FROM weather_monthly"
+
+STATION_DAILY_WEATHER_SQL = f"""WITH {sql.REFERENCE_CTE},
+{sql.WINDOW_CTE},
+{sql.OBS_CTE}
+SELECT s.station, s.latitude, s.longitude, o.obs_date, {", ".join("o." + m for m in sql.MEASURES)}
+FROM stations_clean s JOIN obs o ON s.latitude = o.latitude AND s.longitude = o.longitude"""
+
+STATIONS_WITHOUT_WEATHER_SQL = f"""WITH {sql.REFERENCE_CTE},
+{sql.WINDOW_CTE}
+SELECT s.station, s.latitude, s.longitude FROM stations_clean s
+WHERE NOT EXISTS (
+  SELECT 1 FROM weather_daily w, win
+  WHERE w.latitude = s.latitude AND w.longitude = s.longitude AND w.obs_date BETWEEN win.start_date AND win.end_date)"""
+
+_COMPLETE = " AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in sql.MEASURES)
+
+WEATHER_MONTH_COVERAGE_SQL = f"""
+SELECT latitude, longitude, month, CAST(day(last_day(month)) AS INTEGER) AS days_in_month,
+       count(DISTINCT obs_date) AS days_present,
+       count(DISTINCT CASE WHEN complete THEN obs_date END) AS days_complete
+FROM (SELECT latitude, longitude, obs_date, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+             ({_COMPLETE}) AS complete FROM weather_daily)
+GROUP BY latitude, longitude, month"""
+
+WEATHER_REQUEST_PLAN_SQL = f"""WITH {sql.REFERENCE_CTE},
+{sql.WINDOW_CTE}
+SELECT DISTINCT s.latitude, s.longitude, win.start_date, win.end_date, 'Europe/Paris' AS timezone,
+       [{", ".join(repr(m) for m in sql.MEASURES)}] AS variables
+FROM stations_clean s, win"""
+
+REQUEST_BATCHES_SQL = f"""WITH {sql.REFERENCE_CTE}
+SELECT latitude, longitude,
+       CAST((row_number() OVER (ORDER BY latitude, longitude) - 1) // 10 + 1 AS BIGINT) AS batch_no
+FROM (SELECT DISTINCT latitude, longitude FROM stations_clean)"""
+
+_N = "(CASE WHEN step_s > 0 THEN greatest(CAST(ceil((end_s - start_s) / step_s) AS BIGINT), 0) ELSE 0 END)"
+_VALID = " AND ".join(f"len({m}) = n" for m in sql.MEASURES)
+
+
+def _local_day_sql(instant: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(({instant}) / 86400) AS INTEGER))"
+
+
+RESPONSES_CTE = f"""checked AS (
+  SELECT *, {_N} AS n FROM weather_responses
+),
+valid AS (SELECT * FROM checked WHERE {_VALID}),
+expanded AS (
+  SELECT response_id, latitude, longitude,
+         {_local_day_sql("start_s + k * step_s + utc_offset_s")} AS obs_date,
+         {", ".join(f"{sql.nan_null_sql(f'{m}[k + 1]')} AS {m}" for m in sql.MEASURES)}
+  FROM valid, range(0, n) AS t(k)
+)"""
+
+WEATHER_SERIES_EXPAND_SQL = f"WITH {RESPONSES_CTE}\nSELECT * FROM expanded"
+
+WEATHER_RESPONSE_QUARANTINE_SQL = f"""WITH {RESPONSES_CTE}
+SELECT response_id, measure, n AS expected_length, actual_length FROM (
+  SELECT response_id, n, unnest([{", ".join(repr(m) for m in sql.MEASURES)}]) AS measure,
+         unnest([{", ".join(f"CAST(len({m}) AS BIGINT)" for m in sql.MEASURES)}]) AS actual_length
+  FROM checked
+) WHERE actual_length <> n"""
+
+MONTHLY_FROM_RESPONSES_CTE = f"""{sql.REFERENCE_CTE},
+{RESPONSES_CTE},
+resp_daily AS (SELECT DISTINCT latitude, longitude, obs_date, {", ".join(sql.MEASURES)} FROM expanded),
+resp_per_position AS (
+  SELECT latitude, longitude, CAST(date_trunc('month', obs_date) AS DATE) AS month, {sql.MONTHLY_AGG_SQL}
+  FROM resp_daily GROUP BY ALL
+),
+responses_monthly AS (
+  SELECT DISTINCT s.station, p.month, {", ".join("p." + m for m in sql.MEASURES)}
+  FROM stations_clean s JOIN resp_per_position p ON s.latitude = p.latitude AND s.longitude = p.longitude
+)"""
+
+WEATHER_MONTHLY_FROM_RESPONSES_SQL = f"WITH {MONTHLY_FROM_RESPONSES_CTE}\nSELECT * FROM responses_monthly"
+
+WEATHER_PENDING_REQUESTS_SQL = f"""WITH {sql.REFERENCE_CTE},
+{sql.WINDOW_CTE},
+{RESPONSES_CTE}
+SELECT DISTINCT s.latitude, s.longitude, win.start_date, win.end_date FROM stations_clean s, win
+WHERE NOT EXISTS (
+  SELECT 1 FROM valid v
+  WHERE v.latitude = s.latitude AND v.longitude = s.longitude AND v.n > 0
+    AND {_local_day_sql("v.start_s + v.utc_offset_s")} = win.start_date
+    AND {_local_day_sql("v.start_s + (v.n - 1) * v.step_s + v.utc_offset_s")} = win.end_date)"""
+
+FETCH_FAILURE_CLASSES_SQL = """
+SELECT attempt_id, any_value(error_text) AS error_text,
+       coalesce(bool_or(lower(error_text) LIKE '%429%' OR lower(error_text) LIKE '%rate limit%'
+                OR lower(error_text) LIKE '%too many requests%' OR lower(error_text) LIKE '%quota%'), false)
+         AS rate_limited
+FROM fetch_log WHERE status = 'error' GROUP BY attempt_id"""
+
+WEATHER_EXTREMES_BY_STATION_SQL = f"""WITH {sql.MONTHLY_FROM_DAILY_CTE},
+hot AS (SELECT station, month AS hottest_month, temperature_2m_max AS max_temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY temperature_2m_max DESC, month) AS rn
+  FROM weather_monthly WHERE temperature_2m_max IS NOT NULL) WHERE rn = 1),
+cold AS (SELECT station, month AS coldest_month, temperature_2m_min AS min_temperature FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY temperature_2m_min, month) AS rn
+  FROM weather_monthly WHERE temperature_2m_min IS NOT NULL) WHERE rn = 1),
+wet AS (SELECT station, month AS wettest_month, precipitation_sum AS max_precipitation FROM (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY precipitation_sum DESC, month) AS rn
+  FROM weather_monthly WHERE precipitation_sum IS NOT NULL) WHERE rn = 1)
+SELECT hot.station, hottest_month, max_temperature, coldest_month, min_temperature, wettest_month, max_precipitation
+FROM hot JOIN cold USING (station) JOIN wet USING (station)"""
+
+STATION_WEATHER_NORMALS_SQL = f"""WITH {sql.MONTHLY_FROM_DAILY_CTE}
+SELECT station, CAST(month(month) AS INTEGER) AS calendar_month, count(*) AS years,
+       avg(temperature_2m_mean) AS mean_temperature, avg(precipitation_sum) AS mean_precipitation
+FROM weather_monthly GROUP BY ALL"""
+
+WEATHER_MONTHLY_MERGED_SQL = f"""WITH {sql.MONTHLY_FROM_DAILY_CTE},
+{MONTHLY_FROM_RESPONSES_CTE.replace(sql.REFERENCE_CTE + ",", "", 1)}
+SELECT * FROM responses_monthly UNION SELECT * FROM weather_monthly"""
+
+WEATHER_DAILY_DISTINCT_SQL = "SELECT DISTINCT * FROM weather_daily"

@@ -215,3 +215,15 @@ def stream_late_lines(
     return read_or_empty(spark, late_path, LATE_SCHEMA).where(F.col("row_id").isNotNull()).select(
         "row_id", "period", "latest_seen_period"
     )
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+LATE_LINE_DETECTION_SQL = """
+SELECT row_id, period, latest_seen_period FROM (
+  SELECT row_id, period, max(period) OVER (
+           PARTITION BY departure_station, arrival_station, service ORDER BY row_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_seen_period
+  FROM punctuality
+  WHERE period IS NOT NULL AND departure_station IS NOT NULL AND arrival_station IS NOT NULL
+) WHERE latest_seen_period >= period"""

@@ -155,3 +155,26 @@ def stream_error_rates(
 
     run_to_end(stream, handle, checkpoint, output_mode="complete")
     return read_or_empty(spark, table, WINDOW_SCHEMA)
+
+
+# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+
+FETCH_LOG_STREAM_STATUS_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM fetch_log),
+ranked AS (
+  SELECT *, count(*) OVER w AS attempts,
+         row_number() OVER (PARTITION BY latitude, longitude, window_start, window_end
+                            ORDER BY attempted_at DESC, attempt_id DESC) AS rn
+  FROM attempts WINDOW w AS (PARTITION BY latitude, longitude, window_start, window_end)
+)
+SELECT latitude, longitude, window_start, window_end, attempts, status AS last_status,
+       error_text AS last_error_text, attempted_at AT TIME ZONE 'UTC' AS last_attempt_at
+FROM ranked WHERE rn = 1"""
+
+FETCH_ERROR_RATE_WINDOWS_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM fetch_log)
+SELECT date_trunc('hour', attempted_at AT TIME ZONE 'UTC') AS window_start, count(*) AS attempts,
+       count(*) FILTER (WHERE status = 'error') AS failures,
+       count(*) FILTER (WHERE status = 'error' AND (lower(error_text) LIKE '%429%' OR lower(error_text) LIKE '%rate limit%'
+             OR lower(error_text) LIKE '%too many requests%' OR lower(error_text) LIKE '%quota%')) AS rate_limited
+FROM attempts GROUP BY 1"""

@@ -6,16 +6,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackline.functions.records import is_rate_limited
 from trackline.operators.dedup import assign_batches
 from trackline.plans.weather import request_plan
-from trackline.schemas import REQUEST_BATCH_SIZE
+from trackline.schemas import REQUEST_BATCH_SIZE, ddl_schema
 from trackline.sources.lookup import REQUEST_KEY, RESPONSE_SCHEMA, batched_lookup
 from trackline.streaming.tables import read_or_empty
 
-SAVED_SCHEMA = T.StructType.fromDDL(RESPONSE_SCHEMA + ", run_id string")
+SAVED_DDL = RESPONSE_SCHEMA + ", run_id string"
 
 
 def pending_requests(plan: DataFrame, saved: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def fetch_and_save(
     this run's rows with each failure marked rate-limited or not.
     """
     run_id = uuid.uuid4().hex
-    saved = read_or_empty(spark, saved_path, SAVED_SCHEMA)
+    saved = read_or_empty(spark, saved_path, ddl_schema(SAVED_DDL))
     todo = pending_requests(request_plan(stations, start, end), saved)
     batched = assign_batches(todo, [F.col("latitude").asc(), F.col("longitude").asc()], batch_size).checkpoint()
     last = batched.select(F.max("batch_no")).first()[0] or 0
@@ -49,7 +48,7 @@ def fetch_and_save(
         wave = batched.where(F.col("batch_no").between(first, first + batches_per_wave - 1))
         fetched = batched_lookup(wave, fetcher, partitions=min(batches_per_wave, last - first + 1))
         fetched.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(saved_path)
-    this_run = read_or_empty(spark, saved_path, SAVED_SCHEMA).where(F.col("run_id") == run_id)
+    this_run = read_or_empty(spark, saved_path, ddl_schema(SAVED_DDL)).where(F.col("run_id") == run_id)
     return this_run.select(
         "run_id",
         "batch_no",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import types as T
 
 # The nine daily weather measures, in the order the weather service is asked for them.
@@ -123,9 +125,15 @@ PUNCTUALITY_COUNTS = [
 ]
 
 
+@functools.cache
+def ddl_schema(ddl: str) -> T.StructType:
+    """A schema from its DDL text, parsed once (needs a running session)."""
+    return T.StructType.fromDDL(ddl)
+
+
 def schema_of(name: str) -> T.StructType:
     """The declared Spark schema of an input table."""
-    return T.StructType.fromDDL(TABLE_DDL[name])
+    return ddl_schema(TABLE_DDL[name])
 
 
 def column_names(name: str) -> list[str]:

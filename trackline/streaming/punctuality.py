@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from trackline.functions.dates import period_month
 from trackline.plans.punctuality import latest_revision
-from trackline.schemas import ROUTE, ROUTE_MONTH, schema_of
+from trackline.schemas import ROUTE, ROUTE_MONTH, ddl_schema, schema_of
 from trackline.streaming.tables import (
     batch_done,
     overwrite_partitions,
@@ -58,13 +58,13 @@ def stream_latest_revision(
 
 # Station-month totals with retraction ---------------------------------------------------
 
-DELTA_SCHEMA = T.StructType.fromDDL(
+DELTA_DDL = (
     "departure_station string, routes bigint, planned_sum bigint, planned_n bigint, "
     "cancelled_sum bigint, cancelled_n bigint, late_sum bigint, late_n bigint, "
     "late_full bigint, run_full bigint, month date, batch_id bigint"
 )
 
-TOTALS_SCHEMA = T.StructType.fromDDL(
+TOTALS_DDL = (
     "departure_station string, routes bigint, planned_trains bigint, cancelled_trains bigint, "
     "late_arrivals bigint, late_arrival_rate double, month date"
 )
@@ -140,28 +140,28 @@ def stream_station_totals(
     latest, deltas_path, totals = f"{work_dir}/latest", f"{work_dir}/deltas", f"{work_dir}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch_done(spark, deltas_path, DELTA_SCHEMA, batch_id):
+        if not batch_done(spark, deltas_path, ddl_schema(DELTA_DDL), batch_id):
             delta = batch_deltas(spark, batch, latest).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             delta = delta.checkpoint()
-            overwrite_partitions(delta.select(*DELTA_SCHEMA.fieldNames()), deltas_path, ["month", "batch_id"])
+            overwrite_partitions(delta.select(*ddl_schema(DELTA_DDL).fieldNames()), deltas_path, ["month", "batch_id"])
         merge_latest_into(spark, batch, latest)
-        months = touched_values(read_or_empty(spark, deltas_path, DELTA_SCHEMA).where(F.col("batch_id") == batch_id), "month")
+        months = touched_values(read_or_empty(spark, deltas_path, ddl_schema(DELTA_DDL)).where(F.col("batch_id") == batch_id), "month")
         if months:
-            affected = read_or_empty(spark, deltas_path, DELTA_SCHEMA).where(F.col("month").isin(months))
+            affected = read_or_empty(spark, deltas_path, ddl_schema(DELTA_DDL)).where(F.col("month").isin(months))
             fresh = totals_from_deltas(affected).checkpoint()
-            overwrite_partitions(fresh.select(*TOTALS_SCHEMA.fieldNames()), totals, ["month"])
+            overwrite_partitions(fresh.select(*ddl_schema(TOTALS_DDL).fieldNames()), totals, ["month"])
 
     stream = read_stream(spark, source, schema_of("punctuality"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    return read_or_empty(spark, totals, TOTALS_SCHEMA).select(
+    return read_or_empty(spark, totals, ddl_schema(TOTALS_DDL)).select(
         "departure_station", "month", "routes", "planned_trains", "cancelled_trains", "late_arrivals", "late_arrival_rate"
     )
 
 
 # Late lines -----------------------------------------------------------------------------
 
-LATE_SCHEMA = T.StructType.fromDDL("row_id bigint, period string, latest_seen_period string, batch_id bigint")
-SEEN_SCHEMA = T.StructType.fromDDL(
+LATE_DDL = "row_id bigint, period string, latest_seen_period string, batch_id bigint"
+SEEN_DDL = (
     "departure_station string, arrival_station string, service string, max_period string"
 )
 
@@ -197,10 +197,10 @@ def stream_late_lines(
     late_path, seen_path = f"{work_dir}/late", f"{work_dir}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_or_empty(spark, seen_path, SEEN_SCHEMA)
-        if not batch_done(spark, late_path, LATE_SCHEMA, batch_id):
+        seen = read_or_empty(spark, seen_path, ddl_schema(SEEN_DDL))
+        if not batch_done(spark, late_path, ddl_schema(LATE_DDL), batch_id):
             late = late_in_batch(batch, seen).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            marker = spark.createDataFrame([(None, None, None, batch_id)], LATE_SCHEMA)
+            marker = spark.createDataFrame([(None, None, None, batch_id)], ddl_schema(LATE_DDL))
             overwrite_partitions(late.unionByName(marker), late_path, ["batch_id"])
         batch_max = (
             batch.where(F.col("period").isNotNull() & F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
@@ -212,7 +212,7 @@ def stream_late_lines(
 
     stream = read_stream(spark, source, schema_of("punctuality"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    return read_or_empty(spark, late_path, LATE_SCHEMA).where(F.col("row_id").isNotNull()).select(
+    return read_or_empty(spark, late_path, ddl_schema(LATE_DDL)).where(F.col("row_id").isNotNull()).select(
         "row_id", "period", "latest_seen_period"
     )
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackline.plans.stations import REFERENCE_COLUMNS, registry_with_keys
-from trackline.schemas import schema_of
+from trackline.schemas import ddl_schema, schema_of
 from trackline.streaming.tables import read_or_empty, read_stream, run_to_end
 
-RESOLVED_SCHEMA = T.StructType.fromDDL(
+RESOLVED_DDL = (
     "station string, match_name string, name_key string, registry_name string, position_text string, "
     "commune_code string, latitude double, longitude double, station_id bigint"
 )
@@ -22,7 +21,7 @@ def unmatched_rows(labels: DataFrame) -> DataFrame:
         "station",
         "match_name",
         "name_key",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RESOLVED_SCHEMA.fields[3:]],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ddl_schema(RESOLVED_DDL).fields[3:]],
     )
 
 
@@ -35,7 +34,7 @@ def resolve_batch(resolved: DataFrame, labels: DataFrame, registry_rows: DataFra
     reg = registry_with_keys(registry_rows).select(
         F.col("name_key").alias("_key"), "registry_name", "position_text", "commune_code", "latitude", "longitude", "station_id"
     )
-    matches = labels.join(reg, labels.name_key == reg._key).drop("_key").select(*RESOLVED_SCHEMA.fieldNames())
+    matches = labels.join(reg, labels.name_key == reg._key).drop("_key").select(*ddl_schema(RESOLVED_DDL).fieldNames())
     gained = matches.select("station").distinct()
     placeholders = resolved.where(F.col("station_id").isNull()).join(gained, "station", "left_anti")
     kept_matches = resolved.where(F.col("station_id").isNotNull())
@@ -58,14 +57,14 @@ def stream_station_reference(
     fixed = labels.select("station", "match_name", "name_key").checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = read_or_empty(spark, table, RESOLVED_SCHEMA)
+        current = read_or_empty(spark, table, ddl_schema(RESOLVED_DDL))
         if current.isEmpty():
             current = unmatched_rows(fixed)
         resolve_batch(current, fixed, batch).checkpoint().write.mode("overwrite").parquet(table)
 
     stream = read_stream(spark, registry_source, schema_of("station_registry"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    out = read_or_empty(spark, table, RESOLVED_SCHEMA)
+    out = read_or_empty(spark, table, ddl_schema(RESOLVED_DDL))
     if out.isEmpty():
         out = unmatched_rows(fixed)
     return out.select(*REFERENCE_COLUMNS)

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trackline.functions.records import is_rate_limited
 from trackline.operators.cleaning import nan_to_null_all
 from trackline.operators.joins import anti_join_null_safe
 from trackline.plans.weather import MONTHLY_COLUMNS, POSITION, monthly_for_stations
-from trackline.schemas import WEATHER_MEASURES, schema_of
+from trackline.schemas import WEATHER_DAILY_DDL, WEATHER_MEASURES, ddl_schema, schema_of
 from trackline.streaming.tables import overwrite_partitions, read_or_empty, read_stream, run_to_end, touched_values
 
 DAILY_COLUMNS = [*POSITION, "obs_date", *WEATHER_MEASURES]
-ACCEPTED_SCHEMA = T.StructType(schema_of("weather_daily").fields + [T.StructField("obs_month", T.DateType())])
+ACCEPTED_DDL = WEATHER_DAILY_DDL + ", obs_month date"
 
 
 def accept_new_rows(spark: SparkSession, batch: DataFrame, accepted_path: str) -> list:
@@ -28,7 +27,7 @@ def accept_new_rows(spark: SparkSession, batch: DataFrame, accepted_path: str) -
     months = touched_values(rows, "obs_month")
     if not months:
         return months
-    seen = read_or_empty(spark, accepted_path, ACCEPTED_SCHEMA).where(F.col("obs_month").isin(months))
+    seen = read_or_empty(spark, accepted_path, ddl_schema(ACCEPTED_DDL)).where(F.col("obs_month").isin(months))
     fresh = anti_join_null_safe(rows, seen, DAILY_COLUMNS + ["obs_month"]).checkpoint()
     fresh.write.mode("append").partitionBy("obs_month").parquet(accepted_path)
     return months
@@ -40,10 +39,10 @@ def stream_daily_dedup(
     """Pass each distinct daily row through once, appending accepted rows per micro-batch."""
     stream = read_stream(spark, source, schema_of("weather_daily"), max_files_per_trigger)
     run_to_end(stream, lambda batch, batch_id: accept_new_rows(spark, batch, accepted_path), checkpoint)
-    return read_or_empty(spark, accepted_path, ACCEPTED_SCHEMA).select(*DAILY_COLUMNS)
+    return read_or_empty(spark, accepted_path, ddl_schema(ACCEPTED_DDL)).select(*DAILY_COLUMNS)
 
 
-MONTHLY_SCHEMA = T.StructType.fromDDL(
+MONTHLY_DDL = (
     "station string, " + ", ".join(f"{m} double" for m in WEATHER_MEASURES) + ", month date"
 )
 
@@ -73,18 +72,18 @@ def stream_monthly_weather(
         months = accept_new_rows(spark, inside, accepted)
         if not months:
             return
-        daily = read_or_empty(spark, accepted, ACCEPTED_SCHEMA).where(F.col("obs_month").isin(months))
+        daily = read_or_empty(spark, accepted, ddl_schema(ACCEPTED_DDL)).where(F.col("obs_month").isin(months))
         fresh = monthly_for_stations(nan_to_null_all(daily.select(*DAILY_COLUMNS)), fixed).checkpoint()
-        overwrite_partitions(fresh.select(*MONTHLY_SCHEMA.fieldNames()), monthly, ["month"])
+        overwrite_partitions(fresh.select(*ddl_schema(MONTHLY_DDL).fieldNames()), monthly, ["month"])
 
     stream = read_stream(spark, source, schema_of("weather_daily"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    return read_or_empty(spark, monthly, MONTHLY_SCHEMA).select(*MONTHLY_COLUMNS)
+    return read_or_empty(spark, monthly, ddl_schema(MONTHLY_DDL)).select(*MONTHLY_COLUMNS)
 
 
 # Fetch attempts -------------------------------------------------------------------------
 
-STATUS_SCHEMA = T.StructType.fromDDL(
+STATUS_DDL = (
     "latitude double, longitude double, window_start date, window_end date, attempts bigint, "
     "last_status string, last_error_text string, last_attempt_at timestamp"
 )
@@ -122,10 +121,10 @@ def stream_fetch_status(
         ).write.mode("overwrite").parquet(table)
 
     run_to_end(stream, handle, checkpoint, output_mode="complete")
-    return read_or_empty(spark, table, STATUS_SCHEMA)
+    return read_or_empty(spark, table, ddl_schema(STATUS_DDL))
 
 
-WINDOW_SCHEMA = T.StructType.fromDDL("window_start timestamp, attempts bigint, failures bigint, rate_limited bigint")
+WINDOW_DDL = "window_start timestamp, attempts bigint, failures bigint, rate_limited bigint"
 
 
 def error_rate_stream(attempts: DataFrame, width: str = "1 hour") -> DataFrame:
@@ -154,7 +153,7 @@ def stream_error_rates(
         ).write.mode("overwrite").parquet(table)
 
     run_to_end(stream, handle, checkpoint, output_mode="complete")
-    return read_or_empty(spark, table, WINDOW_SCHEMA)
+    return read_or_empty(spark, table, ddl_schema(WINDOW_DDL))
 
 
 # Reference SQL (DuckDB, input tables as views) -------------------------------------------

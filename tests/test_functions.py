@@ -105,3 +105,31 @@ def test_name_key_is_idempotent(spark, texts):
     twice = once.select("k", name_key(F.col("k")).alias("kk")).collect()
     assert all(r["k"] == r["kk"] for r in twice)
     assert all(r["k"] is not None and r["k"] == r["k"].strip() and "  " not in r["k"] for r in twice)
+
+
+def python_key(text):
+    import re
+    import unicodedata
+
+    if text is None:
+        return None
+    decomposed = unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
+    return re.sub(r"[^A-Z0-9]+", " ", decomposed.upper()).strip()
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=st.characters(codec="utf-8"), max_size=15), min_size=1, max_size=10))
+def test_name_key_matches_unicode_normalisation(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(name_key(F.col("s"))).collect()]
+    assert got == [python_key(t) for t in texts]
+
+
+def test_name_key_on_every_decomposable_character(spark):
+    import unicodedata
+
+    chars = [chr(cp) for cp in range(0x80, 0x30000) if not 0xD800 <= cp <= 0xDFFF and unicodedata.decomposition(chr(cp))]
+    texts = ["".join(chars[i : i + 40]) for i in range(0, len(chars), 40)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(name_key(F.col("s"))).collect()]
+    assert got == [python_key(t) for t in texts]

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trackline.operators.dedup import assign_batches, chunk_by_order, keep_first, keep_most_complete
-from trackline.operators.joins import CardinalityError, apply_aliases, join_many_to_one
+from trackline.operators.joins import CardinalityError, apply_aliases, assert_unique_keys, join_many_to_one
 from trackline.operators.quality import missing_counts, require_columns, MissingInputError
 from trackline.operators.rollup import fallback_if_empty, monthly_rollup
 from trackline.plans.geography import most_complete_communes
@@ -49,8 +49,10 @@ def test_survivor_does_not_depend_on_partitioning(spark, parts):
 def test_join_fails_on_repeated_dimension_key_even_unmatched(spark):
     left = spark.createDataFrame([("a",)], "code string")
     dim = spark.createDataFrame([("b", 1), ("b", 2), ("a", 3)], "code2 string, v int")
+    with pytest.raises(Exception, match="repeat after deduplication"):
+        join_many_to_one(left, dim, ["code"], ["code2"]).collect()
     with pytest.raises(CardinalityError):
-        join_many_to_one(left, dim, ["code"], ["code2"])
+        assert_unique_keys(dim, ["code2"])
 
 
 def test_join_keeps_left_rows(spark):

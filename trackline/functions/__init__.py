@@ -17,9 +17,10 @@ from trackline.functions.dates import (
     series_length,
 )
 from trackline.functions.records import is_rate_limited, json_record, null_nans
-from trackline.functions.text import is_all_digits, name_key, nfkd, strip_whitespace
+from trackline.functions.text import ascii_residue, is_all_digits, name_key, strip_whitespace
 
 __all__ = [
+    "ascii_residue",
     "count_missing",
     "is_all_digits",
     "is_rate_limited",
@@ -32,7 +33,6 @@ __all__ = [
     "month_start",
     "name_key",
     "nan_to_null",
-    "nfkd",
     "null_nans",
     "pad_code",
     "period_month",

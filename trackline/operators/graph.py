@@ -17,9 +17,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
     """Label every node with the smallest node of its connected component.
 
     ``edges`` has columns ``src`` and ``dst`` (direction ignored); ``nodes`` has ``node``
-    and may add isolated nodes. Returns ``node`` and ``component``. Each round takes the
-    minimum label over a node's neighbours, then jumps each label to its own label's
-    label, which shortens chains quickly. Rounds stop when no label changes.
+    and may add isolated nodes. Returns ``node`` and ``component``. Each round is one job:
+    every node takes the minimum label among itself and its neighbours, then jumps to its
+    new label's label, which shortens chains quickly; the round's result, with a flag for
+    changed labels, is checkpointed. Rounds stop when no label changes.
     """
     checkpoint_root(edges.sparkSession)
     sym = (
@@ -34,17 +35,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_i
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.where(F.col("node").isNotNull()).distinct().withColumn("component", F.col("node")).checkpoint()
     for _ in range(max_iterations):
-        messages = sym.join(labels, sym.src == labels.node).select(F.col("dst").alias("node"), F.col("component"))
-        best = messages.unionByName(labels).groupBy("node").agg(F.min("component").alias("component"))
-        parent = best.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
-        jumped = best.join(parent, best.component == parent._p, "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component"))).alias("component")
+        offers = (
+            sym.join(labels, sym.src == labels.node)
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("component").alias("_offer"))
         )
-        jumped = jumped.checkpoint()
-        old = labels.select("node", F.col("component").alias("_old"))
-        changed = jumped.join(old, "node").where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        best = labels.join(offers, "node", "left").select(
+            "node",
+            F.col("component").alias("_old"),
+            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("_best"),
+        )
+        parent = best.select(F.col("node").alias("_p"), F.col("_best").alias("_pbest"))
+        jumped = best.join(parent, best._best == parent._p, "left").select(
+            "node",
+            F.least(F.col("_best"), F.coalesce(F.col("_pbest"), F.col("_best"))).alias("component"),
+            "_old",
+        )
+        step = jumped.withColumn("_changed", F.col("component") != F.col("_old")).drop("_old").checkpoint()
+        labels = step.drop("_changed")
+        if step.where(F.col("_changed")).isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
@@ -53,20 +62,21 @@ def hop_distances(edges: DataFrame, source, max_iterations: int = 10_000) -> Dat
     """Breadth-first hop counts from ``source`` along directed ``src -> dst`` edges.
 
     Returns ``node`` and ``hops`` for every node reachable from ``source``, the source
-    itself with 0. Each round expands the frontier by one hop and removes visited nodes.
+    itself with 0. Each round expands the frontier by one hop, drops nodes already
+    reached and checkpoints the new frontier; the reached nodes are the union of the
+    checkpointed frontiers, so the plan stays flat.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     directed = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
     directed = directed.checkpoint()
-    frontier = spark.range(1).select(F.lit(source).alias("node"))
-    visited = frontier.select("node", F.lit(0).alias("hops")).checkpoint()
-    frontier = visited.select("node")
+    frontier = spark.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")).checkpoint()
+    visited = frontier
     for hops in range(1, max_iterations + 1):
-        step = frontier.join(directed, frontier.node == directed.src).select(F.col("dst").alias("node")).distinct()
-        step = step.join(visited, "node", "left_anti").checkpoint()
-        if step.isEmpty():
+        reached = frontier.join(directed, frontier.node == directed.src).select(F.col("dst").alias("node")).distinct()
+        frontier = reached.join(visited.select("node"), "node", "left_anti").select("node", F.lit(hops).alias("hops"))
+        frontier = frontier.checkpoint()
+        if frontier.isEmpty():
             return visited
-        visited = visited.unionByName(step.select("node", F.lit(hops).alias("hops"))).checkpoint()
-        frontier = step
+        visited = visited.unionByName(frontier)
     raise RuntimeError(f"hop search did not finish in {max_iterations} rounds")

@@ -44,6 +44,18 @@ def assert_unique_keys(dim: DataFrame, keys: Sequence[str], name: str = "dimensi
         raise CardinalityError(f"{name} keys {list(keys)} repeat: {shown}")
 
 
+def checked_unique(dim: DataFrame, keys: Sequence[str], name: str = "dimension") -> DataFrame:
+    """``dim`` unchanged, failing when it runs if any non-null key occurs on two rows.
+
+    The check is part of the consuming job: the number of repeated keys is a scalar
+    subquery evaluated once, before the dimension is read for the join, so no separate
+    action is needed and the deduplicated dimension's shuffle can be reused.
+    """
+    repeated = duplicate_keys(dim, keys).select(F.count(F.lit(1))).scalar()
+    message = F.lit(f"{name} keys {list(keys)} repeat after deduplication")
+    return dim.where(F.when(repeated > 0, F.raise_error(message)).otherwise(F.lit(True)))
+
+
 def join_many_to_one(
     left: DataFrame,
     dim: DataFrame,
@@ -55,11 +67,12 @@ def join_many_to_one(
 ) -> DataFrame:
     """Join each left row to at most one dimension row, failing if a dimension key repeats.
 
-    The check covers the whole dimension, matched or not. The join itself is left to the
-    optimizer: small dimensions are broadcast by size, larger ones sort-merge joined.
+    The check covers the whole dimension, matched or not, and runs inside the join's own
+    job. The join itself is left to the optimizer: small dimensions are broadcast by size,
+    larger ones sort-merge joined.
     """
     if validate:
-        assert_unique_keys(dim, right_on, name)
+        dim = checked_unique(dim, right_on, name)
     cond: Column = F.lit(True)
     for lk, rk in zip(left_on, right_on):
         cond = cond & (left[lk] == dim[rk])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackline.functions.codes import pad_code
 from trackline.operators.cleaning import drop_incomplete
 from trackline.operators.dedup import keep_first, keep_most_complete
-from trackline.operators.joins import assert_unique_keys
+from trackline.operators.joins import checked_unique
 from trackline.operators.quality import duplicate_keys, missing_counts
 from trackline.plans import sql_text as sql
 from trackline.plans.stations import reference_from_tables
@@ -84,14 +84,14 @@ def geo_rows(reference: DataFrame) -> DataFrame:
 def info_geo_joined(reference: DataFrame, communes: DataFrame, departments: DataFrame, validate: bool = True) -> DataFrame:
     """Geo rows after both left joins, before incomplete rows are dropped.
 
-    The reference tables are deduplicated first; ``validate`` then checks eagerly that
-    no key repeats, so each geo row meets at most one commune and one department.
+    The reference tables are deduplicated first; ``validate`` makes the job fail if a
+    key still repeats, so each geo row meets at most one commune and one department.
     """
     com = most_complete_communes(communes)
     dep = first_departments(departments)
     if validate:
-        assert_unique_keys(com, ["com"], "communes")
-        assert_unique_keys(dep, ["department_code"], "departments")
+        com = checked_unique(com, ["com"], "communes")
+        dep = checked_unique(dep, ["department_code"], "departments")
     geo = geo_rows(reference)
     com_side = com.select(F.col("com").alias("_com"), F.col("dep").alias("_dep"))
     dep_cols = [c for c in dep.columns if c != "row_id"]

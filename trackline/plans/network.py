@@ -43,7 +43,10 @@ def label_nodes(punctuality: DataFrame) -> DataFrame:
         .where(F.col("label").isNotNull())
         .distinct()
     )
-    return labels.select(name_key(F.col("label")).alias("node")).distinct()
+    keyed = labels.select(name_key(F.col("label")).alias("node"))
+    # Counting labels per key (rather than a plain distinct) keeps the distinct labels
+    # below it, so each label is folded once, not once per line.
+    return keyed.groupBy("node").agg(F.count(F.lit(1)).alias("labels")).select("node")
 
 
 def network_components(punctuality: DataFrame) -> DataFrame:

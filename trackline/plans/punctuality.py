@@ -293,9 +293,13 @@ def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def punctuality_latest_revision(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest revision of each route-month, written as a table partitioned by period."""
-    latest = _latest(spark, source_dir)
+    lines = Tables(spark, source_dir).punctuality
+    # Range-cluster by period and route first: the window needs no further shuffle, and
+    # each task writes the files of a few adjacent months instead of one file per month.
+    clustered = lines.repartitionByRange("period", "departure_station", "arrival_station")
     cols = column_names("punctuality")
-    return write_parquet(latest.select(*cols), work_path(spark, "punctuality_latest"), partition_by=["period"]).select(*cols)
+    latest = latest_revision(clustered).select(*cols)
+    return write_parquet(latest, work_path(spark, "punctuality_latest"), partition_by=["period"]).select(*cols)
 
 
 def station_monthly_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,9 +26,16 @@ MONTHLY_COLUMNS = ["station", "month", *WEATHER_MEASURES]
 
 
 def window_bounds(punctuality: DataFrame) -> tuple[Column, Column]:
-    """Start and end of the weather window as scalar subqueries over the export."""
-    w = date_window(punctuality)
-    return w.select("start_date").scalar(), w.select("end_date").scalar()
+    """Start and end of the weather window, as literals.
+
+    The window is a one-row aggregate of the export (a partial min/max per task); taking
+    its two dates to the driver lets the date filter reach the Parquet scans of daily
+    weather, where row groups outside the window are skipped.
+    """
+    row = date_window(punctuality).first()
+    start = row["start_date"] if row else None
+    end = row["end_date"] if row else None
+    return F.lit(start).cast("date"), F.lit(end).cast("date")
 
 
 def observations_in_window(daily: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -44,10 +51,11 @@ def station_positions(stations: DataFrame) -> DataFrame:
 def monthly_for_stations(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """Station-month weather: rolled up per position and month, joined to labels, distinct.
 
-    A label with two positions keeps one row per position unless all nine values agree.
+    The rollup runs before the join (partial aggregates per task), so the join meets one
+    row per position and month; the station table is small and broadcast by size. A label
+    with two positions keeps one row per position unless all nine values agree.
     """
-    wanted = daily.join(station_positions(stations), POSITION, "left_semi")
-    per_position = monthly_rollup(wanted, POSITION)
+    per_position = monthly_rollup(daily, POSITION)
     joined = stations.join(per_position, POSITION)
     return joined.select(*MONTHLY_COLUMNS).distinct()
 

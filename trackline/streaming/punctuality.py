@@ -34,16 +34,51 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
 # Latest revision ----------------------------------------------------------------------
 
 
-def merge_latest_into(spark: SparkSession, lines: DataFrame, table: str) -> list:
-    """Merge lines into the latest-revision table; returns the periods it rewrote."""
-    schema = schema_of("punctuality")
-    incoming = latest_revision(lines).select(*schema.fieldNames())
+# Route buckets per month partition of the latest-revision table: a late revision
+# rewrites only its own bucket of its month.
+ROUTE_BUCKETS = 8
+
+
+def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("route_bucket", F.pmod(F.xxhash64(*ROUTE), F.lit(buckets)).cast("int"))
+
+
+def latest_table_schema():
+    return T.StructType(schema_of("punctuality").fields + [T.StructField("route_bucket", T.IntegerType())])
+
+
+def touched_latest(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Rows of the latest table in the (month, bucket) partitions that ``incoming`` touches.
+
+    Partition filters on the touched months and buckets prune the read; a semi-join keeps
+    exactly the touched combinations.
+    """
+    touched = incoming.select("period", "route_bucket").distinct()
+    periods = touched_values(touched, "period")
+    buckets = touched_values(touched, "route_bucket")
+    existing = read_or_empty(spark, table, latest_table_schema()).where(
+        F.col("period").isin(periods) & F.col("route_bucket").isin(buckets)
+    )
+    return existing.join(touched, ["period", "route_bucket"], "left_semi")
+
+
+def merge_latest_into(spark: SparkSession, lines: DataFrame, table: str, buckets: int = ROUTE_BUCKETS) -> list:
+    """Merge lines into the latest-revision table; returns the periods it rewrote.
+
+    The table is partitioned by period and route bucket; only touched partitions are read
+    and replaced.
+    """
+    cols = schema_of("punctuality").fieldNames()
+    incoming = _with_bucket(latest_revision(lines).select(*cols), buckets).checkpoint()
     periods = touched_values(incoming, "period")
     if not periods:
         return periods
-    existing = read_or_empty(spark, table, schema).where(F.col("period").isin(periods))
-    merged = latest_revision(existing.unionByName(incoming)).checkpoint()
-    overwrite_partitions(merged, table, ["period"])
+    existing = touched_latest(spark, table, incoming)
+    # Range-clustered by partition, so each task writes the files of a few adjacent
+    # partitions and the survivor window needs no further shuffle.
+    both = existing.unionByName(incoming).repartitionByRange("period", "route_bucket", "departure_station")
+    merged = latest_revision(both).checkpoint()
+    overwrite_partitions(merged, table, ["period", "route_bucket"])
     return periods
 
 
@@ -53,7 +88,7 @@ def stream_latest_revision(
     """Keep ``table`` holding the latest line of every route-month as lines stream in."""
     stream = read_stream(spark, source, schema_of("punctuality"), max_files_per_trigger)
     run_to_end(stream, lambda batch, batch_id: merge_latest_into(spark, batch, table), checkpoint)
-    return read_or_empty(spark, table, schema_of("punctuality"))
+    return read_or_empty(spark, table, latest_table_schema()).select(*schema_of("punctuality").fieldNames())
 
 
 # Station-month totals with retraction ---------------------------------------------------
@@ -98,10 +133,10 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 def batch_deltas(spark: SparkSession, lines: DataFrame, latest_table: str) -> DataFrame:
     """Per station-month change from a micro-batch: new winning lines added, replaced lines retracted."""
-    schema = schema_of("punctuality")
-    incoming = latest_revision(lines).select(*schema.fieldNames())
-    periods = touched_values(incoming, "period")
-    old = read_or_empty(spark, latest_table, schema).where(F.col("period").isin(periods))
+    cols = schema_of("punctuality").fieldNames()
+    incoming = _with_bucket(latest_revision(lines).select(*cols), ROUTE_BUCKETS).checkpoint()
+    old = touched_latest(spark, latest_table, incoming).select(*cols)
+    incoming = incoming.select(*cols)
     n, o = incoming.alias("n"), old.alias("o")
     joined = n.join(o, _null_safe_on(n, o, ROUTE_MONTH), "left")
     winners = joined.where(F.col("o.row_id").isNull() | (F.col("n.row_id") > F.col("o.row_id")))

@@ -59,28 +59,24 @@ def dense_rank_unique(df: DataFrame, order_col: str, col: str = "rank", block_si
     """1-based rank of each row by a unique integer column, without a one-partition window.
 
     Rows are grouped into value blocks of ``block_size`` consecutive ``order_col`` values,
-    so no block holds more than ``block_size`` rows. One window over the blocks gives each
-    row its rank inside the block and the block's size; the sizes (one row per block) get
-    a running offset, which is joined back. Both uses share the window's shuffle, so the
-    input is read once.
+    so no block holds more than ``block_size`` rows. Rows per block are counted from the
+    order column alone (a narrow read with partial aggregation, one row per block), a
+    running offset is taken over that small table, and each row's rank is its block's
+    offset plus its rank inside the block.
     """
-    block = Window.partitionBy("_block")
-    ranked = (
-        df.withColumn("_block", F.floor(F.col(order_col) / block_size))
-        .withColumn("_local", F.row_number().over(block.orderBy(order_col)))
-        .withColumn("_n", F.count(F.lit(1)).over(block))
-    )
-    sizes = ranked.groupBy("_block").agg(F.max("_n").alias("_n"))
-    offsets = sizes.select(
+    blocked = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
+    counts = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
         "_block",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    out = ranked.join(offsets, "_block")
-    return out.withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
-        "_block", "_offset", "_local", "_n"
+    local = F.row_number().over(Window.partitionBy("_block").orderBy(order_col))
+    ranked = blocked.withColumn("_local", local).join(offsets, "_block")
+    return ranked.withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
+        "_block", "_offset", "_local"
     )
 
 

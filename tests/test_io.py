@@ -124,3 +124,48 @@ def test_fetch_resumes_and_retries_failures(spark, tmp_path):
     assert third.count() == 0
     later = fetch_and_save(spark, stations, start, F.lit(dt.date(2024, 2, 29)), CountingFetcher(str(calls)), saved)
     assert later.count() == 23
+
+
+def test_inferred_scan_keeps_numbers_numeric_with_na(spark, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("a,b,c,d\n1,1.5,true,x\nNA,,False,\n3,n/a,NULL,0012\n", encoding="utf-8")
+    from trackline.sources.files import scan_csv_inferred
+
+    df = scan_csv_inferred(spark, str(path))
+    assert df.dtypes == [("a", "bigint"), ("b", "double"), ("c", "boolean"), ("d", "string")]
+    assert [tuple(r) for r in df.collect()] == [(1, 1.5, True, "x"), (None, None, False, None), (3, None, None, "0012")]
+
+
+def test_delimited_landing_keeps_codes_as_text(spark, tmp_path):
+    from trackline.plans.pipelines import land_delimited_sources
+
+    com = tmp_path / "communes.csv"
+    com.write_text("row_id,typecom,com,dep,reg,commune_name\n1,COM,01053,01,84,Bourg\n", encoding="utf-8")
+    dep = tmp_path / "departments.csv"
+    dep.write_text("row_id;department_code;department_name;region_code;region_name\n1;01;Ain;84;Rhône\n", encoding="utf-8")
+    out = land_delimited_sources(
+        spark, {"communes": (str(com), ","), "departments": (str(dep), ";")}, str(tmp_path / "landed")
+    )
+    assert sorted(tuple(r) for r in out.collect()) == [("communes", 1, 6), ("departments", 1, 5)]
+    landed = spark.read.parquet(str(tmp_path / "landed" / "communes"))
+    assert landed.first()["com"] == "01053"
+    with pytest.raises(FileNotFoundError):
+        land_delimited_sources(spark, {"communes": (str(tmp_path / "absent.csv"), ",")}, str(tmp_path / "x"))
+
+
+def test_write_batches_replaces_only_rewritten_batch(spark, tmp_path):
+    from trackline.sources.files import write_batches
+
+    path = str(tmp_path / "b")
+    write_batches(spark.createDataFrame([(1, "a"), (2, "b")], "batch_no int, v string"), path, "batch_no")
+    write_batches(spark.createDataFrame([(2, "c")], "batch_no int, v string"), path, "batch_no")
+    assert sorted((r["batch_no"], r["v"]) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_strict_date_parsing_fails_on_bad_text(spark):
+    from trackline.functions.dates import parse_date
+
+    good = spark.createDataFrame([("2024-02",), ("2024-02-29",)], "t string")
+    assert [str(r[0]) for r in good.select(parse_date(F.col("t"))).collect()] == ["2024-02-01", "2024-02-29"]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("not a date",)], "t string").select(parse_date(F.col("t"))).collect()

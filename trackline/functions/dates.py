@@ -34,3 +34,11 @@ def series_length(start_s: Column, end_s: Column, step_s: Column) -> Column:
 def local_date(epoch_s: Column, utc_offset_s: Column) -> Column:
     """Calendar date of an epoch instant shifted by a fixed UTC offset (no daylight saving)."""
     return F.to_date(F.timestamp_seconds(epoch_s + utc_offset_s).cast("timestamp_ntz"))
+
+
+def parse_date(text: Column, fmt: str | None = None) -> Column:
+    """Strict date parsing: text that is not a date fails the query (ANSI mode).
+
+    Without a format, ISO dates and 'yyyy-MM' months are accepted.
+    """
+    return F.to_date(text, fmt) if fmt else text.cast("date")

@@ -88,6 +88,39 @@ def land_sources(spark: SparkSession, source_dir: str, target_dir: str, names: S
     return shapes(landed)
 
 
+def land_delimited_sources(
+    spark: SparkSession, sources: Mapping[str, tuple[str, str]], target_dir: str
+) -> DataFrame:
+    """Land delimited sources (``name -> (path, separator)``) as typed tables.
+
+    Every source must exist before anything is written (one error lists all missing
+    ones). Known tables are read with their declared schema bound by header name, text
+    staying text; others are read as text. Returns each landed table's shape.
+    """
+    from trackline.sources.files import scan_csv
+    from trackline.schemas import TABLE_DDL
+
+    missing = []
+    for name, (path, _) in sources.items():
+        try:
+            spark.read.text(path).limit(0).collect()
+        except AnalysisException:
+            missing.append(f"{name} ({path})")
+    if missing:
+        raise FileNotFoundError("missing sources: " + ", ".join(missing))
+    landed = {}
+    for name, (path, sep) in sources.items():
+        raw = scan_csv(spark, path, sep=sep)
+        if name in TABLE_DDL:
+            declared = schema_of(name)
+            raw = raw.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields],
+                *[c for c in raw.columns if c not in declared.fieldNames()],
+            )
+        landed[name] = write_parquet(raw, f"{target_dir.rstrip('/')}/{name}")
+    return shapes(landed)
+
+
 def run_transform(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Check inputs, then write station_reference, stations_clean, info_geo and punctuality_clean.
 

@@ -56,16 +56,24 @@ def registry_with_keys(registry: DataFrame) -> DataFrame:
     )
 
 
+def match_by_name(labels: DataFrame, registry: DataFrame) -> DataFrame:
+    """Left join of keyed labels to keyed registry rows on the name key.
+
+    Misses stay with null registry columns; a key shared by several registry rows fans
+    the label out to each of them (the join is not validated, by design).
+    """
+    reg = registry.select(
+        F.col("name_key").alias("_key"), "registry_name", "position_text", "commune_code", "latitude", "longitude"
+    )
+    return labels.join(reg, labels.name_key == reg._key, "left").drop("_key")
+
+
 def station_reference(
     punctuality: DataFrame, registry: DataFrame, aliases: DataFrame, excluded: DataFrame
 ) -> DataFrame:
     """One row per kept label and registry row with the same key; unmatched labels once, with nulls."""
     labels = aliased_labels(kept_labels(punctuality, excluded), aliases)
-    reg = registry_with_keys(registry).select(
-        F.col("name_key").alias("_key"), "registry_name", "position_text", "commune_code", "latitude", "longitude"
-    )
-    joined = labels.join(reg, labels.name_key == reg._key, "left").drop("_key")
-    return joined.select(*REFERENCE_COLUMNS)
+    return match_by_name(labels, registry_with_keys(registry)).select(*REFERENCE_COLUMNS)
 
 
 def stations_clean(reference: DataFrame) -> DataFrame:

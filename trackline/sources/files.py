@@ -148,3 +148,60 @@ def scan_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
+
+
+# Text that pandas-style readers take as missing, in the order such readers list them.
+DEFAULT_NA_TOKENS = [
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+]
+
+
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", na_tokens=DEFAULT_NA_TOKENS) -> DataFrame:
+    """Read delimited text, null the missing-value tokens, then give each column a type.
+
+    Every column is read as text; one aggregation pass counts, per column, the values that
+    do not cast to bigint, to double and to boolean, and each column takes the narrowest
+    type all its values fit (text otherwise). A numeric column holding 'NA' stays numeric.
+    """
+    raw = scan_csv(spark, path, sep=sep)
+    cleaned = raw.select(*[F.when(~F.col(c).isin(*na_tokens), F.col(c)).alias(c) for c in raw.columns])
+    checks = []
+    for c in cleaned.columns:
+        v = F.col(c)
+        checks += [
+            F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"{c}\u0000bigint"),
+            F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0000double"),
+            F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"{c}\u0000boolean"),
+        ]
+    misses = cleaned.agg(*checks).first().asDict()
+    typed = []
+    for c in cleaned.columns:
+        kind = next((k for k in ("bigint", "double", "boolean") if misses[f"{c}\u0000{k}"] == 0), "string")
+        typed.append(F.col(c).cast(kind).alias(c) if kind != "string" else F.col(c))
+    return cleaned.select(*typed)
+
+
+def write_batches(df: DataFrame, path: str, batch_col: str) -> None:
+    """Save each batch as its own partition; rewriting a batch replaces only that batch.
+
+    A rerun that finds a batch saved can skip it; use a run or bucket key, not tiny batches.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import pytest
@@ -39,17 +38,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    if getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def rows_of(df) -> list:
-    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)

@@ -18,7 +18,7 @@ from trackline.sources.files import HeaderMismatchError, scan_export, write_expo
 from trackline.sources.sinks import FolderTransport, prepare_for_load, read_loaded, send_json_chunks
 from trackline.sources.tables import Tables
 
-from conftest import rows_of
+from table_compare import rows_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -17,7 +17,7 @@ from trackline.streaming.punctuality import (
 from trackline.streaming.registry import stream_station_reference
 from trackline.streaming.weather import stream_daily_dedup, stream_fetch_status
 
-from conftest import rows_of
+from table_compare import rows_of
 
 
 def land_in_chunks(df, folder: str, order_col: str, chunks: int) -> list:

@@ -1,4 +1,4 @@
-"""Table profiles and contracts: shapes, missing values, repeated keys, required columns."""
+"""Table profiles and input checks: shapes, missing values, repeated keys, required columns."""
 
 from __future__ import annotations
 

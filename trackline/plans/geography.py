@@ -151,7 +151,7 @@ def info_geo_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.select("column_name", "missing", rows.cast("bigint").alias("rows"))
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 PADDED_COMMUNES_CTE = f"""padded AS (
   SELECT row_id, {sql.pad_sql("com", 5)} AS com, {sql.pad_sql("dep", 2)} AS dep, {sql.pad_sql("reg", 2)} AS reg

@@ -71,7 +71,7 @@ def hub_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
     return reachability(Tables(spark, source_dir).punctuality)
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 _EDGES_CTE = f"""edges AS (
   SELECT DISTINCT {sql.name_key_sql("departure_station")} AS src, {sql.name_key_sql("arrival_station")} AS dst

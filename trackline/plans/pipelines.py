@@ -167,7 +167,7 @@ def transform_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_transform(spark, source_dir, work_path(spark, "processed"))
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 _COLUMN_COUNTS = {
     "punctuality": 27,

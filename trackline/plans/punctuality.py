@@ -398,7 +398,7 @@ def approx_top_departure_labels(spark: SparkSession, source_dir: str, share: flo
     )
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 _ROUTE = "departure_station, arrival_station, service"
 _FULL3 = "planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL"

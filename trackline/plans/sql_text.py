@@ -1,6 +1,6 @@
-"""DuckDB expressions shared by the reference SQL that states what each job returns.
+"""DuckDB expressions shared by the SQL statements of what each job returns.
 
-The reference SQL runs over the input tables registered as views under their own names.
+These statements run over the input tables registered as views under their own names.
 It is a second, independent statement of each job's result, used by the tests.
 """
 

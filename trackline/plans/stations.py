@@ -222,7 +222,7 @@ def registry_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return duplicate_groups(Tables(spark, source_dir).station_registry)
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 KEPT_DEPARTURE_LABELS_SQL = f"WITH {sql.KEPT_LABELS_CTE}\nSELECT station FROM kept"
 

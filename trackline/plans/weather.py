@@ -263,7 +263,7 @@ def fetch_failure_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return failed.select("attempt_id", "error_text", is_rate_limited(F.col("error_text")).alias("rate_limited"))
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 WEATHER_DATE_WINDOW_SQL = f"WITH {sql.WINDOW_CTE}\nSELECT start_date, end_date FROM win"
 

@@ -252,7 +252,7 @@ def stream_late_lines(
     )
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 LATE_LINE_DETECTION_SQL = """
 SELECT row_id, period, latest_seen_period FROM (

@@ -156,7 +156,7 @@ def stream_error_rates(
     return read_or_empty(spark, table, ddl_schema(WINDOW_DDL))
 
 
-# Reference SQL (DuckDB, input tables as views) -------------------------------------------
+# Expected results as DuckDB SQL, over the input tables as views -----------------------
 
 FETCH_LOG_STREAM_STATUS_SQL = """
 WITH attempts AS (SELECT DISTINCT * FROM fetch_log),

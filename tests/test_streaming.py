@@ -130,3 +130,25 @@ def test_registry_stream_in_any_order(spark, sf001, tmp_path):
     out = stream_station_reference(spark, src, labels, str(tmp_path / "ref"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
     expected = station_reference(t.punctuality, registry, t.station_aliases, t.excluded_stations)
     assert rows_of(out) == rows_of(expected)
+
+
+def test_late_lines_with_small_blocks_match_brute_force(spark):
+    from trackline.streaming.punctuality import late_in_batch
+
+    # Made-up lines for the test: one hot route over many blocks, null services, repeats.
+    rows = []
+    periods = ["2024-03", "2024-01", "2024-02", "2024-02", "2024-05", "2024-04", "2024-05", "2024-01"]
+    for i in range(200):
+        route = ("HOT", "B", None) if i % 3 else (f"S{i % 4}", "B", "National")
+        rows.append((i, periods[i % len(periods)], *route))
+    lines = spark.createDataFrame(rows, "row_id bigint, period string, departure_station string, arrival_station string, service string")
+    seen = spark.createDataFrame([("S1", "B", "National", "2024-04")], "departure_station string, arrival_station string, service string, max_period string")
+    got = sorted(tuple(r) for r in late_in_batch(lines, seen, block_size=7).collect())
+    best = {("S1", "B", "National"): "2024-04"}
+    expected = []
+    for rid, period, *route in rows:
+        key = tuple(route)
+        if key in best and best[key] >= period:
+            expected.append((rid, period, best[key]))
+        best[key] = max(best.get(key, period), period)
+    assert got == sorted(expected)

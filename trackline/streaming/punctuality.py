@@ -201,24 +201,36 @@ SEEN_DDL = (
 )
 
 
-def late_in_batch(lines: DataFrame, seen: DataFrame) -> DataFrame:
+def late_in_batch(lines: DataFrame, seen: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Lines whose route already had a line with the same or a later period.
 
     The latest period seen before a line is the larger of the route's state from earlier
-    micro-batches and the running maximum over the route's lower row_ids in this one.
+    micro-batches and the maximum over the route's lower row_ids in this one. That running
+    maximum is computed by blocks of ``block_size`` consecutive row_ids, so no window holds
+    more than one block of a route, however many lines the route has: the maximum per
+    route and block (one row per block), a running maximum over the route's earlier blocks,
+    and a running maximum inside each route-block.
     """
     usable = lines.where(
         F.col("period").isNotNull() & F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull()
-    ).select("row_id", "period", *ROUTE)
-    w = Window.partitionBy(*ROUTE).orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
-    running = usable.withColumn("_in_batch", F.max("period").over(w))
-    s = seen.alias("s")
+    ).select("row_id", "period", *ROUTE, F.floor(F.col("row_id") / block_size).alias("_block"))
+    per_block = usable.groupBy(*ROUTE, "_block").agg(F.max("period").alias("_block_max"))
+    earlier = Window.partitionBy(*ROUTE).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_block.select(*ROUTE, "_block", F.max("_block_max").over(earlier).alias("_before_block"))
+    inside = Window.partitionBy(*ROUTE, "_block").orderBy("row_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = usable.withColumn("_in_block", F.max("period").over(inside))
     r = running.alias("r")
-    joined = r.join(s, _null_safe_on(r, s, ROUTE), "left")
-    prior = F.greatest(F.col("r._in_batch"), F.col("s.max_period"))
-    return joined.select(F.col("r.row_id").alias("row_id"), F.col("r.period").alias("period"), prior.alias("latest_seen_period")).where(
-        F.col("latest_seen_period") >= F.col("period")
+    c = carried.alias("c")
+    with_blocks = r.join(c, _null_safe_on(r, c, ROUTE) & (F.col("r._block") == F.col("c._block")), "left").select(
+        "r.row_id", "r.period", *[F.col(f"r.{k}").alias(k) for k in ROUTE], "r._in_block", "c._before_block"
     )
+    s_ = seen.alias("s")
+    w = with_blocks.alias("w")
+    joined = w.join(s_, _null_safe_on(w, s_, ROUTE), "left")
+    prior = F.greatest(F.col("w._in_block"), F.col("w._before_block"), F.col("s.max_period"))
+    return joined.select(
+        F.col("w.row_id").alias("row_id"), F.col("w.period").alias("period"), prior.alias("latest_seen_period")
+    ).where(F.col("latest_seen_period") >= F.col("period"))
 
 
 def stream_late_lines(

@@ -169,3 +169,22 @@ def test_strict_date_parsing_fails_on_bad_text(spark):
     assert [str(r[0]) for r in good.select(parse_date(F.col("t"))).collect()] == ["2024-02-01", "2024-02-29"]
     with pytest.raises(Exception):
         spark.createDataFrame([("not a date",)], "t string").select(parse_date(F.col("t"))).collect()
+
+
+def test_export_records_round_trip_and_chunks(spark, odd):
+    from trackline.plans.punctuality import export_json_records
+
+    lines = Tables(spark, odd).punctuality
+    out = export_json_records(spark, odd)
+    renamed = [EXPORT_RENAMES.get(c, c) for c in lines.columns]
+    ddl = ", ".join(f"{n} {t}" for n, (_, t) in zip(renamed, lines.dtypes))
+    parsed = out.select("chunk_no", F.from_json("record", ddl).alias("r")).select("chunk_no", "r.*")
+    expected = lines.select(
+        *[(F.when(~F.isnan(c), F.col(c)) if t == "double" else F.col(c)).alias(EXPORT_RENAMES.get(c, c)) for c, t in lines.dtypes]
+    )
+    assert rows_of(parsed.drop("chunk_no")) == rows_of(expected)
+    ids = sorted(r[0] for r in lines.select("row_id").collect())
+    chunks = dict(out.select("row_id", "chunk_no").collect())
+    assert all(chunks[rid] == i // 500 + 1 for i, rid in enumerate(ids))
+    first = json.loads(out.first()["record"])
+    assert set(first) == set(renamed)

@@ -118,20 +118,24 @@ def info_geo_from_tables(t: Tables, validate: bool = True) -> DataFrame:
 
 
 def commune_codes_padded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every commune line with its commune, department and region codes as fixed-width text."""
     return padded_communes(Tables(spark, source_dir).communes).select("row_id", "com", "dep", "reg")
 
 
 def communes_most_complete(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per commune code: the fewest missing department and region codes, earliest on ties."""
     return most_complete_communes(Tables(spark, source_dir).communes)
 
 
 def departments_first(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One line per department code: the earliest line, kept whole."""
     return first_departments(Tables(spark, source_dir).departments).select(
         "department_code", "department_name", "region_code", "region_name", "row_id"
     )
 
 
 def duplicate_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commune and department codes occurring on more than one line after normalisation."""
     t = Tables(spark, source_dir)
     return repeated_reference_keys(t.communes, t.departments)
 

@@ -64,10 +64,12 @@ def reachability(punctuality: DataFrame, source: str = MAIN_HUB) -> DataFrame:
 
 
 def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connected parts of the network, routes taken as undirected links between folded names."""
     return network_components(Tables(spark, source_dir).punctuality)
 
 
 def hub_reachability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest route hops from the main hub to every station reachable along directed routes."""
     return reachability(Tables(spark, source_dir).punctuality)
 
 

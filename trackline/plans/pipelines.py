@@ -56,6 +56,7 @@ def table_columns(spark: SparkSession, source_dir: str, names: Sequence[str]) ->
 
 
 def input_presence(spark: SparkSession, source_dir: str, required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS) -> DataFrame:
+    """One row per required (table, column) with whether it is present."""
     return column_presence(spark, table_columns(spark, source_dir, list(required)), required)
 
 
@@ -155,15 +156,18 @@ def check_required_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and column counts of every input table."""
     t = Tables(spark, source_dir)
     return shapes({name: getattr(t, name) for name in ALL_TABLES})
 
 
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the four raw sources as typed tables and report each one's shape."""
     return land_sources(spark, source_dir, work_path(spark, "raw"))
 
 
 def transform_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The transform stage: check inputs, write the station and geography tables and the fact copy, report counts."""
     return run_transform(spark, source_dir, work_path(spark, "processed"))
 
 

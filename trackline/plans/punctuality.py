@@ -303,42 +303,52 @@ def punctuality_latest_revision(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def station_monthly_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trains, cancellations, late arrivals and late-arrival rate per departure label and month."""
     return station_monthly(_latest(spark, source_dir)).drop("_run_full")
 
 
 def route_yearly_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly trains, cancellations, late arrivals and train-weighted mean delay per route."""
     return route_yearly(_latest(spark, source_dir))
 
 
 def route_delay_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each route's yearly mean arrival delay from the calendar year before."""
     return year_over_year(route_yearly(_latest(spark, source_dir)))
 
 
 def station_rolling_12m_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing twelve-month train-weighted mean arrival delay per departure label."""
     return rolling_delay(_latest(spark, source_dir))
 
 
 def station_delay_rank_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels ranked each month by late-arrival rate among those running at least 100 trains."""
     return delay_rank(station_monthly(_latest(spark, source_dir)))
 
 
 def network_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Network-wide monthly totals of routes, trains, cancellations and late arrivals by delay band."""
     return network_summary(_latest(spark, source_dir))
 
 
 def label_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last month, lines and routes of every raw departure label, to trace renamed stations."""
     return label_first_last(Tables(spark, source_dir).punctuality)
 
 
 def route_activity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route, its first and last month and the calendar months without a line between them."""
     return activity_gaps(Tables(spark, source_dir).punctuality)
 
 
 def cancellation_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route-months whose cancellation rate is at least three population deviations above the route mean."""
     return cancellation_outliers(_latest(spark, source_dir))
 
 
 def worst_routes_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten routes with the highest late-arrival rate each year among routes running 1,000 trains."""
     return worst_routes(_latest(spark, source_dir))
 
 
@@ -351,10 +361,12 @@ def punctuality_row_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_json_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every punctuality line as a JSON record with the target column names, numbered in chunks of 500."""
     return export_records(Tables(spark, source_dir).punctuality)
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values (null, or NaN in double columns) per column of the punctuality export."""
     from trackline.operators.quality import missing_counts
 
     return missing_counts(Tables(spark, source_dir).punctuality)

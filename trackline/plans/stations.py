@@ -181,21 +181,25 @@ def build_stations_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kept_departure_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departure labels the station resolution works on: numeric and foreign labels removed."""
     t = Tables(spark, source_dir)
     return kept_labels(t.punctuality, t.excluded_stations)
 
 
 def label_aliases_applied(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each kept label with its hand-written correction applied once and its matching key."""
     t = Tables(spark, source_dir)
     return aliased_labels(kept_labels(t.punctuality, t.excluded_stations), t.station_aliases)
 
 
 def station_name_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct station name and label in the data with its matching key."""
     t = Tables(spark, source_dir)
     return name_keys_of_texts(t.punctuality, t.station_registry, t.station_aliases)
 
 
 def registry_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latitude and longitude parsed from each registry station's position text."""
     t = Tables(spark, source_dir)
     return t.station_registry.select(
         "station_id",
@@ -205,20 +209,24 @@ def registry_positions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmatched_departure_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept labels that match no registry station, with their number of export lines."""
     t = Tables(spark, source_dir)
     return unmatched_labels(reference_from_tables(t), t.punctuality)
 
 
 def ambiguous_station_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departure labels resolved to two or more distinct registry positions, with the largest coordinate gap."""
     return ambiguous_positions(stations_from_tables(Tables(spark, source_dir)))
 
 
 def registry_commune_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registry stations whose commune code is missing or names no commune."""
     t = Tables(spark, source_dir)
     return commune_orphans(t.station_registry, t.communes)
 
 
 def registry_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of registry rows linked by equal name keys or equal positions, transitively."""
     return duplicate_groups(Tables(spark, source_dir).station_registry)
 
 

@@ -130,6 +130,7 @@ def monthly_from_responses(t: Tables) -> DataFrame:
 
 
 def weather_date_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weather window: first day of the earliest month to the last day of the latest month."""
     return date_window(Tables(spark, source_dir).punctuality)
 
 
@@ -148,6 +149,7 @@ def weather_monthly_from_responses(spark: SparkSession, source_dir: str) -> Data
 
 
 def weather_series_expand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per valid raw weather response and local day, with its nine measures."""
     return expand_series(Tables(spark, source_dir).weather_responses)
 
 
@@ -160,6 +162,7 @@ def weather_response_quarantine(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def weather_pending_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station positions whose weather for the current window is not yet saved."""
     t = Tables(spark, source_dir)
     start, end = window_bounds(t.punctuality)
     plan = station_positions(stations_from_tables(t))
@@ -174,12 +177,14 @@ def request_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_request_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every station position to fetch with the window, variable list and time zone."""
     t = Tables(spark, source_dir)
     start, end = window_bounds(t.punctuality)
     return request_plan(stations_from_tables(t), start, end)
 
 
 def station_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily observations inside the date window attached to each resolved station by position."""
     t = Tables(spark, source_dir)
     start, end = window_bounds(t.punctuality)
     obs = observations_in_window(t.weather_daily, start, end)
@@ -187,6 +192,7 @@ def station_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stations_without_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resolved station positions with no landed daily weather inside the date window."""
     t = Tables(spark, source_dir)
     start, end = window_bounds(t.punctuality)
     seen = t.weather_daily.where(F.col("obs_date").between(start, end)).select(*POSITION)

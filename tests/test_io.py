@@ -188,3 +188,18 @@ def test_export_records_round_trip_and_chunks(spark, odd):
     assert all(chunks[rid] == i // 500 + 1 for i, rid in enumerate(ids))
     first = json.loads(out.first()["record"])
     assert set(first) == set(renamed)
+
+
+def test_required_inputs_error_names_every_violation(spark, sf001, tmp_path):
+    from trackline.operators.quality import MissingInputError
+    from trackline.plans.pipelines import check_inputs
+
+    folder = tmp_path / "src"
+    t = Tables(spark, sf001)
+    t.punctuality.drop("period").limit(5).write.parquet(str(folder / "punctuality.parquet"))
+    t.communes.limit(5).write.parquet(str(folder / "communes.parquet"))
+    with pytest.raises(MissingInputError) as err:
+        check_inputs(spark, str(folder))
+    message = str(err.value)
+    assert "punctuality.period" in message
+    assert "table station_registry" in message and "table departments" in message

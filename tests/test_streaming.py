@@ -152,3 +152,20 @@ def test_late_lines_with_small_blocks_match_brute_force(spark):
             expected.append((rid, period, best[key]))
         best[key] = max(best.get(key, period), period)
     assert got == sorted(expected)
+
+
+def test_monthly_weather_stream_rewrites_months_of_late_rows(spark, sf001, tmp_path):
+    from trackline.plans.stations import stations_from_tables
+    from trackline.plans.weather import monthly_from_daily, window_bounds
+    from trackline.streaming.weather import stream_monthly_weather
+
+    t = Tables(spark, sf001)
+    daily = t.weather_daily
+    src, work, ckpt = str(tmp_path / "src"), str(tmp_path / "work"), str(tmp_path / "ckpt")
+    start, end = window_bounds(t.punctuality)
+    stations = stations_from_tables(t)
+    append(daily.where(F.dayofmonth("obs_date") > 10), src)
+    stream_monthly_weather(spark, src, stations, start, end, work, ckpt, max_files_per_trigger=1)
+    append(daily.where(F.dayofmonth("obs_date") <= 10), src)
+    out = stream_monthly_weather(spark, src, stations, start, end, work, ckpt, max_files_per_trigger=1)
+    assert rows_of(out) == rows_of(monthly_from_daily(t))

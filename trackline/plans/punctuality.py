@@ -354,9 +354,10 @@ def worst_routes_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def punctuality_row_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing lines with their reasons; they are written whole to a quarantine table."""
-    _, failing = split_row_checks(Tables(spark, source_dir).punctuality)
+    passing, failing = split_row_checks(Tables(spark, source_dir).punctuality)
     path = work_path(spark, "punctuality_quarantine")
     failing.write.mode("overwrite").parquet(path)
+    passing.write.mode("overwrite").parquet(work_path(spark, "punctuality_checked"))
     return spark.read.parquet(path).select("row_id", "reasons")
 
 

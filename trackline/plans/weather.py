@@ -158,6 +158,8 @@ def weather_response_quarantine(spark: SparkSession, source_dir: str) -> DataFra
     t = Tables(spark, source_dir)
     path = work_path(spark, "weather_response_quarantine")
     rejected_arrays(t.weather_responses).write.mode("overwrite").parquet(path)
+    valid = response_validity(t.weather_responses).where(F.col("valid")).drop("expected_length", "valid")
+    valid.write.mode("overwrite").parquet(work_path(spark, "weather_responses_valid"))
     return spark.read.parquet(path)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trackline.functions.records import json_record, null_nans
 from trackline.operators.cleaning import rename_columns
 from trackline.schemas import MAX_IDENTIFIER_BYTES, UPLOAD_CHUNK_SIZE
+from trackline.session import checkpoint_root
 
 
 class LoadError(RuntimeError):
@@ -92,6 +93,7 @@ def send_json_chunks(df: DataFrame, table: str, transport, chunk_size: int = UPL
     Returns one row per partition with the rows and chunks it sent. The send runs once,
     here; the returned statistics are materialised in the checkpoint folder.
     """
+    checkpoint_root(df.sparkSession)
     records = df.select(json_record(df).alias("record"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

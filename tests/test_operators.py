@@ -145,3 +145,18 @@ def test_fallback_if_empty(spark):
     fresh = spark.createDataFrame([(2,)], "v int")
     assert [r[0] for r in fallback_if_empty(empty, saved).collect()] == [1]
     assert [r[0] for r in fallback_if_empty(fresh, saved).collect()] == [2]
+
+
+def test_local_dates_do_not_depend_on_session_time_zone(spark):
+    from trackline.functions.dates import local_date
+
+    df = spark.createDataFrame([(1706569200 + 86400 * 2, 3600), (-1, 0), (1706569199, 3600)], "t bigint, o bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = [str(r[0]) for r in df.select(local_date(F.col("t"), F.col("o"))).collect()]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        east = [str(r[0]) for r in df.select(local_date(F.col("t"), F.col("o"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert west == east == ["2024-02-01", "1969-12-31", "2024-01-29"]

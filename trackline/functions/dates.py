@@ -32,8 +32,12 @@ def series_length(start_s: Column, end_s: Column, step_s: Column) -> Column:
 
 
 def local_date(epoch_s: Column, utc_offset_s: Column) -> Column:
-    """Calendar date of an epoch instant shifted by a fixed UTC offset (no daylight saving)."""
-    return F.to_date(F.timestamp_seconds(epoch_s + utc_offset_s).cast("timestamp_ntz"))
+    """Calendar date of an epoch instant shifted by a fixed UTC offset (no daylight saving).
+
+    Pure day arithmetic, so the result does not depend on the session time zone.
+    """
+    days = F.floor((epoch_s + utc_offset_s) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def parse_date(text: Column, fmt: str | None = None) -> Column:

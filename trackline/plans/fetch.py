@@ -32,7 +32,7 @@ def fetch_and_save(
     fetcher,
     saved_path: str,
     batch_size: int = REQUEST_BATCH_SIZE,
-    batches_per_wave: int = 8,
+    batches_per_wave: int = 32,
 ) -> DataFrame:
     """Fetch pending positions in batches and append each wave of batches to ``saved_path``.
 

@@ -45,7 +45,7 @@ def write_parquet(
     """Write a table and return it read back with the same column order."""
     columns = df.columns
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = out.write.mode(mode)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

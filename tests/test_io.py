@@ -203,3 +203,19 @@ def test_required_inputs_error_names_every_violation(spark, sf001, tmp_path):
     message = str(err.value)
     assert "punctuality.period" in message
     assert "table station_registry" in message and "table departments" in message
+
+
+def test_publish_tables_sends_every_row_in_small_chunks(spark, sf001, tmp_path):
+    from trackline.plans.publish import TARGET_TABLES, publish_tables, tables_to_publish
+
+    folder = str(tmp_path / "published")
+    stats = {r["table_name"]: r for r in publish_tables(spark, sf001, FolderTransport(folder)).collect()}
+    assert list(stats) == TARGET_TABLES
+    expected = {name: df.count() for name, df in tables_to_publish(Tables(spark, sf001)).items()}
+    for name in TARGET_TABLES:
+        files = glob.glob(f"{folder}/{name}/*.json")
+        sizes = [len(json.load(open(f))) for f in files]
+        assert sum(sizes) == expected[name] == stats[name]["rows"]
+        assert max(sizes) <= 500 and len(files) == stats[name]["chunks"]
+    fact = json.load(open(glob.glob(f"{folder}/regularite_liaisons/*.json")[0]))[0]
+    assert "prct_retard_cause_voyageurs" in fact and "pct_delay_cause_passenger_handling" not in fact

@@ -80,8 +80,9 @@ def test_split_position(spark, text, lat, lon):
 
 
 def test_numeric_labels(spark):
-    df = spark.createDataFrame([("123",), ("1.5",), ("-3",), ("87 12",), ("٣٤",), ("A1",)], "s string")
-    assert [r[0] for r in df.select(is_all_digits(F.col("s"))).collect()] == [True, False, False, False, True, False]
+    df = spark.createDataFrame([("123",), ("1.5",), ("-3",), ("87 12",), ("٣٤",), ("A1",), ("²½",), ("123 ",)], "s string")
+    got = [r[0] for r in df.select(is_all_digits(F.col("s"))).collect()]
+    assert got == [True, False, False, False, True, False, True, False]
 
 
 def test_month_end_and_period(spark):
@@ -133,3 +134,15 @@ def test_name_key_on_every_decomposable_character(spark):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(name_key(F.col("s"))).collect()]
     assert got == [python_key(t) for t in texts]
+
+
+def test_conform_and_incomplete_rows(spark):
+    from trackline.operators.cleaning import conform_columns, drop_incomplete, nan_to_null_all
+
+    df = spark.createDataFrame(
+        [("1053.0", " 2.5 ", 1.0), ("nan", "x", float("nan")), ("2A004", None, 2.0)], "code string, num string, v double"
+    )
+    out = conform_columns(df, {"code": 5, "absent": 2}, numeric=["num", "missing"]).collect()
+    assert [(r["code"], r["num"]) for r in out] == [("01053", 2.5), (None, None), ("2A004", None)]
+    assert [r["v"] for r in nan_to_null_all(df).collect()] == [1.0, None, 2.0]
+    assert [r["code"] for r in drop_incomplete(df).collect()] == ["1053.0"]

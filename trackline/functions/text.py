@@ -18,8 +18,12 @@ def strip_whitespace(col: Column) -> Column:
 
 
 def is_all_digits(col: Column) -> Column:
-    """True when the text is one or more Unicode decimal digits and nothing else."""
-    return col.rlike(r"\A\p{Nd}+\z")
+    """True when the text is one or more Unicode numeric characters and nothing else.
+
+    Numeric characters include decimal digits in any script, superscripts and fractions
+    such as '²' and '½', and Roman numerals; '1.5', '-3' and '87 12' are not numeric.
+    """
+    return col.rlike(r"\A\p{N}+\z")
 
 
 @functools.cache

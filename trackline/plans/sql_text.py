@@ -90,7 +90,7 @@ MONTHLY_AGG_SQL = ", ".join(
 KEPT_LABELS_CTE = f"""kept AS (
   SELECT DISTINCT departure_station AS station FROM punctuality
   WHERE departure_station IS NOT NULL
-    AND NOT regexp_full_match(departure_station, '[0-9]+')
+    AND NOT regexp_full_match(departure_station, '\\pN+')
     AND departure_station NOT IN (SELECT station FROM excluded_stations WHERE station IS NOT NULL)
 ),
 aliased AS (

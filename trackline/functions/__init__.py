@@ -13,6 +13,7 @@ from trackline.functions.dates import (
     local_date,
     month_end,
     month_start,
+    parse_date,
     period_month,
     series_length,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "nan_to_null",
     "null_nans",
     "pad_code",
+    "parse_date",
     "period_month",
     "series_length",
     "strip_whitespace",

@@ -63,11 +63,12 @@ def test_hops_match_breadth_first_search(spark):
 
 def test_distinct_routes_estimate_within_five_percent(spark, sf001):
     lines = Tables(spark, sf001).punctuality
+    labelled = F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull()
     exact = {
         r[0]: r[1]
-        for r in lines.where(F.col("period").isNotNull() & F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
+        for r in lines.where(F.col("period").isNotNull())
         .groupBy("period")
-        .agg(F.count_distinct(F.struct("departure_station", "arrival_station", "service")))
+        .agg(F.count_distinct(F.when(labelled, F.struct("departure_station", "arrival_station", "service"))))
         .collect()
     }
     est = dict(punctuality.approx_distinct_routes_per_month(spark, sf001).collect())

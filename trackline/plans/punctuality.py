@@ -375,11 +375,10 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_routes_per_month(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct routes per month with HyperLogLog++ (relative standard deviation ``rsd``)."""
-    lines = Tables(spark, source_dir).punctuality.where(
-        F.col("period").isNotNull() & F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull()
-    )
+    lines = Tables(spark, source_dir).punctuality.where(F.col("period").isNotNull())
+    labelled = F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull()
     return lines.groupBy("period").agg(
-        F.approx_count_distinct(F.struct(*ROUTE), rsd).cast("double").alias("routes_estimate")
+        F.approx_count_distinct(F.when(labelled, F.struct(*ROUTE)), rsd).cast("double").alias("routes_estimate")
     )
 
 

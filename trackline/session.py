@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    # The jobs run unattended; no web UI is started unless asked for.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -71,7 +71,7 @@ def test_aliases_apply_once_and_exactly(spark):
 
 def test_batches_of_ten(spark):
     df = spark.range(23).withColumnRenamed("id", "x")
-    sizes = assign_batches(df, [F.col("x")], 10).groupBy("batch_no").count().orderBy("batch_no").collect()
+    sizes = assign_batches(df, ["x"], 10).groupBy("batch_no").count().orderBy("batch_no").collect()
     assert [(r[0], r[1]) for r in sizes] == [(1, 10), (2, 10), (3, 3)]
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackline.session import checkpoint_root
+
 
 def distinct_labels(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     """Distinct non-null values of one column."""
@@ -44,15 +46,33 @@ def keep_most_complete(
     return keep_top(df, keys, [missing.asc(), F.col(order_col).asc()])
 
 
-def assign_batches(df: DataFrame, order: Sequence[Column], size: int, col: str = "batch_no") -> DataFrame:
-    """Number rows in ``order`` and cut them into consecutive batches of ``size`` from 1.
+def rank_by_range(df: DataFrame, order: Sequence[str], col: str = "rank") -> DataFrame:
+    """1-based rank of each row in ascending ``order`` (total within the data), computed in parallel.
 
-    The ranking needs one global order; use it on bounded inputs such as distinct
-    positions, not on fact tables.
+    Rows are range-partitioned on ``order`` and materialised in the checkpoint folder, so
+    each partition holds one contiguous key range and keeps its id. Rows per partition are
+    counted (one row per partition), a running offset is taken over that small table, and
+    each row's rank is its partition's offset plus its rank inside the partition.
     """
-    w = Window.orderBy(*order)
-    rank = F.row_number().over(w)
-    return df.withColumn(col, F.floor((rank - 1) / size).cast("bigint") + 1)
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    ranked = ranged.withColumn("_local", local).join(offsets, "_part")
+    return ranked.withColumn(col, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_offset", "_local")
+
+
+def assign_batches(df: DataFrame, order: Sequence[str], size: int, col: str = "batch_no") -> DataFrame:
+    """Number rows in ascending ``order`` and cut them into consecutive batches of ``size`` from 1."""
+    ranked = rank_by_range(df, order, "_rank")
+    return ranked.withColumn(col, F.floor((F.col("_rank") - 1) / size).cast("bigint") + 1).drop("_rank")
 
 
 def dense_rank_unique(df: DataFrame, order_col: str, col: str = "rank", block_size: int = 1 << 20) -> DataFrame:

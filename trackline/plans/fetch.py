@@ -44,7 +44,7 @@ def fetch_and_save(
     run_id = uuid.uuid4().hex
     saved = read_or_empty(spark, saved_path, ddl_schema(SAVED_DDL))
     todo = pending_requests(request_plan(stations, start, end), saved)
-    batched = assign_batches(todo, [F.col("latitude").asc(), F.col("longitude").asc()], batch_size).checkpoint()
+    batched = assign_batches(todo, ["latitude", "longitude"], batch_size).checkpoint()
     last = batched.select(F.max("batch_no")).first()[0] or 0
     for first in range(1, last + 1, batches_per_wave):
         wave = batched.where(F.col("batch_no").between(first, first + batches_per_wave - 1))

@@ -175,7 +175,7 @@ def weather_pending_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 def request_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct positions cut into consecutive batches of ten by latitude, then longitude."""
     positions = station_positions(stations_from_tables(Tables(spark, source_dir)))
-    return assign_batches(positions, [F.col("latitude").asc(), F.col("longitude").asc()], REQUEST_BATCH_SIZE)
+    return assign_batches(positions, ["latitude", "longitude"], REQUEST_BATCH_SIZE)
 
 
 def weather_request_plan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def test_inferred_scan_keeps_numbers_numeric_with_na(spark, tmp_path):
 
 
 def test_delimited_landing_keeps_codes_as_text(spark, tmp_path):
-    from trackline.plans.pipelines import land_delimited_sources
+    from trackline.plans.stages import land_delimited_sources
 
     com = tmp_path / "communes.csv"
     com.write_text("row_id,typecom,com,dep,reg,commune_name\n1,COM,01053,01,84,Bourg\n", encoding="utf-8")
@@ -192,7 +192,7 @@ def test_export_records_round_trip_and_chunks(spark, odd):
 
 def test_required_inputs_error_names_every_violation(spark, sf001, tmp_path):
     from trackline.operators.quality import MissingInputError
-    from trackline.plans.pipelines import check_inputs
+    from trackline.plans.stages import check_inputs
 
     folder = tmp_path / "src"
     t = Tables(spark, sf001)

@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trackline.plans import analysis, fetch, geography, models, network, pipelines, publish, punctuality, stations, weather
+from trackline.plans import analysis, fetch, geography, models, network, publish, stages, punctuality, stations, weather
 from trackline.streaming import jobs as streaming_jobs
 
-MODULES = [stations, geography, weather, punctuality, analysis, network, pipelines, publish, models, streaming_jobs]
+MODULES = [stations, geography, weather, punctuality, analysis, network, stages, publish, models, streaming_jobs]
 
 
 def available_jobs() -> dict:

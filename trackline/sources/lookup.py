@@ -9,13 +9,20 @@ Spark has no cluster-wide rate limit: the number of partitions bounds concurrent
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from trackline.schemas import WEATHER_MEASURES
 
+# Executor-side code of this package is shipped with each task (pickled by value), so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules["trackline"])
+
 RESPONSE_SCHEMA = (
     "batch_no bigint, latitude double, longitude double, start_date date, end_date date, "
     "status string, error_text string, timezone string, utc_offset_s bigint, start_s bigint, end_s bigint, "

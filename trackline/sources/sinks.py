@@ -7,6 +7,8 @@ task sends its chunks again, so targets should tolerate repeats or be cleared fi
 
 from __future__ import annotations
 
+import sys
+
 import os
 import urllib.error
 import urllib.request
@@ -14,10 +16,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.functions.records import json_record, null_nans
+
+# Executor-side code of this package is shipped with each task (pickled by value), so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules["trackline"])
 from trackline.operators.cleaning import rename_columns
 from trackline.schemas import MAX_IDENTIFIER_BYTES, UPLOAD_CHUNK_SIZE
 from trackline.session import checkpoint_root

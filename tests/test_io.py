@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
-import math
 import sys
 
 import pytest
@@ -13,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from trackline.plans.fetch import fetch_and_save
-from trackline.schemas import EXPORT_RENAMES, WEATHER_MEASURES, schema_of
+from trackline.schemas import EXPORT_RENAMES, schema_of
 from trackline.sources.files import HeaderMismatchError, scan_export, write_export_csv
 from trackline.sources.sinks import FolderTransport, prepare_for_load, read_loaded, send_json_chunks
 from trackline.sources.tables import Tables

@@ -169,3 +169,14 @@ def test_monthly_weather_stream_rewrites_months_of_late_rows(spark, sf001, tmp_p
     append(daily.where(F.dayofmonth("obs_date") <= 10), src)
     out = stream_monthly_weather(spark, src, stations, start, end, work, ckpt, max_files_per_trigger=1)
     assert rows_of(out) == rows_of(monthly_from_daily(t))
+
+
+def test_daily_dedup_restart_emits_nothing_twice(spark, odd, tmp_path):
+    daily = Tables(spark, odd).weather_daily
+    src, acc, ckpt = str(tmp_path / "src"), str(tmp_path / "acc"), str(tmp_path / "ckpt")
+    append(daily.where(F.month("obs_date") <= 6), src)
+    first = stream_daily_dedup(spark, src, acc, ckpt, max_files_per_trigger=1).count()
+    append(daily, src)
+    out = stream_daily_dedup(spark, src, acc, ckpt, max_files_per_trigger=1)
+    assert first == daily.where(F.month("obs_date") <= 6).distinct().count()
+    assert rows_of(out) == rows_of(daily.distinct())

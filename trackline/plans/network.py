@@ -63,6 +63,48 @@ def reachability(punctuality: DataFrame, source: str = MAIN_HUB) -> DataFrame:
     return hops.select(F.col("node").alias("name_key"), F.col("hops").cast("int"))
 
 
+def delay_propagation(latest: DataFrame) -> DataFrame:
+    """Per folded station name and month: late arrivals coming in beside late departures going out.
+
+    Lines are aggregated per (label, month) on each side first; only the distinct labels
+    are folded and joined back, so the fold never runs per line.
+    """
+    month = F.try_to_date(F.col("period"), "yyyy-MM")
+    arr_ok = F.col("planned_trains").isNotNull() & F.col("cancelled_trains").isNotNull() & F.col("late_arrivals").isNotNull()
+    dep_ok = F.col("planned_trains").isNotNull() & F.col("cancelled_trains").isNotNull() & F.col("late_departures").isNotNull()
+    run = F.col("planned_trains") - F.col("cancelled_trains")
+    inbound = latest.groupBy(F.col("arrival_station").alias("label"), month.alias("month")).agg(
+        F.sum(F.when(arr_ok, F.col("late_arrivals"))).alias("late_in"), F.sum(F.when(arr_ok, run)).alias("run_in")
+    )
+    outbound = latest.groupBy(F.col("departure_station").alias("label"), month.alias("month")).agg(
+        F.sum(F.when(dep_ok, F.col("late_departures"))).alias("late_out"), F.sum(F.when(dep_ok, run)).alias("run_out")
+    )
+    labels = inbound.select("label").unionByName(outbound.select("label")).distinct()
+    keys = labels.select("label", name_key(F.col("label")).alias("name_key"))
+    ins = inbound.join(keys, "label").groupBy("name_key", "month").agg(
+        F.sum("late_in").alias("late_in"), F.sum("run_in").alias("run_in")
+    )
+    outs = outbound.join(keys, "label").groupBy("name_key", "month").agg(
+        F.sum("late_out").alias("late_out"), F.sum("run_out").alias("run_out")
+    )
+    both = ins.join(outs, ["name_key", "month"]).where(F.col("month").isNotNull())
+    return both.select(
+        "name_key",
+        "month",
+        F.col("late_in").cast("bigint").alias("late_arrivals_in"),
+        F.when(F.col("run_in") > 0, F.col("late_in") / F.col("run_in")).alias("arrival_late_rate"),
+        F.col("late_out").cast("bigint").alias("late_departures_out"),
+        F.when(F.col("run_out") > 0, F.col("late_out") / F.col("run_out")).alias("departure_late_rate"),
+    )
+
+
+def station_delay_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per station and month, late arrivals coming in beside late departures going out, to see whether delays propagate."""
+    from trackline.plans.punctuality import latest_revision
+
+    return delay_propagation(latest_revision(Tables(spark, source_dir).punctuality))
+
+
 def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected parts of the network, routes taken as undirected links between folded names."""
     return network_components(Tables(spark, source_dir).punctuality)
@@ -103,3 +145,31 @@ walk(node, comp) AS (
 ),
 comps AS (SELECT node, min(comp) AS component_id FROM walk GROUP BY node)
 SELECT node AS name_key, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM comps"""
+
+STATION_DELAY_PROPAGATION_SQL = f"""WITH {sql.LATEST_CTE},
+sides AS (
+  SELECT {sql.name_key_sql("arrival_station")} AS name_key, {sql.month_sql("period")} AS month,
+         CASE WHEN planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL AND late_arrivals IS NOT NULL
+              THEN late_arrivals END AS late_in,
+         CASE WHEN planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL AND late_arrivals IS NOT NULL
+              THEN planned_trains - cancelled_trains END AS run_in,
+         NULL::BIGINT AS late_out, NULL::BIGINT AS run_out, 1 AS side
+  FROM latest
+  UNION ALL
+  SELECT {sql.name_key_sql("departure_station")}, {sql.month_sql("period")}, NULL, NULL,
+         CASE WHEN planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL AND late_departures IS NOT NULL
+              THEN late_departures END,
+         CASE WHEN planned_trains IS NOT NULL AND cancelled_trains IS NOT NULL AND late_departures IS NOT NULL
+              THEN planned_trains - cancelled_trains END, 2
+  FROM latest
+),
+agg AS (
+  SELECT name_key, month, sum(late_in) AS late_in, sum(run_in) AS run_in, sum(late_out) AS late_out,
+         sum(run_out) AS run_out, bool_or(side = 1) AS has_in, bool_or(side = 2) AS has_out
+  FROM sides WHERE month IS NOT NULL GROUP BY ALL
+)
+SELECT name_key, month, CAST(late_in AS BIGINT) AS late_arrivals_in,
+       CASE WHEN run_in > 0 THEN late_in / run_in END AS arrival_late_rate,
+       CAST(late_out AS BIGINT) AS late_departures_out,
+       CASE WHEN run_out > 0 THEN late_out / run_out END AS departure_late_rate
+FROM agg WHERE has_in AND has_out"""

@@ -1,70 +1,85 @@
 """Graph traversal over edge tables: connected components and shortest hop counts.
 
-Both algorithms iterate joins of a node table with an edge table until nothing changes.
-Each iteration's result is checkpointed to the shared checkpoint folder, which keeps
-the plan short and lets a lost executor be recovered from the last iteration.
+Both algorithms iterate joins until nothing changes, to any depth. Each iteration's result
+is checkpointed to the shared checkpoint folder, which keeps the plan short and lets a lost
+executor be recovered from the last iteration.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackline.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``edges`` has columns ``src`` and ``dst`` (direction ignored); ``nodes`` has ``node``
-    and may add isolated nodes. Returns ``node`` and ``component``. Each round is one job:
-    every node takes the minimum label among itself and its neighbours, then jumps to its
-    new label's label, which shortens chains quickly; the round's result, with a flag for
-    changed labels, is checkpointed. Rounds stop when no label changes.
+    and may add isolated nodes. Returns ``node`` and ``component``.
+
+    Alternates two steps that re-attach nodes to smaller ones without changing the
+    components: every larger neighbour of a node moves to the smallest node around it, then
+    every smaller neighbour does. Depth shrinks by a factor each time, so a chain of any
+    length needs a number of rounds that grows only with its logarithm. It ends when all
+    components are stars around their smallest node.
     """
     checkpoint_root(edges.sparkSession)
-    sym = (
-        edges.select(F.col("src"), F.col("dst"))
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    all_nodes = sym.select(F.col("src").alias("node"))
+    present = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = _distinct_links(present.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))).checkpoint()
+    before = None
+    while (state := _digest(links)) != before:
+        before = state
+        links = _smaller_to_minimum(_larger_to_minimum(links))
+    member_of = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    roots = member_of.select(F.col("component").alias("node"), "component").distinct()
+    labels = member_of.unionByName(roots)
+    singles = present.select(F.col("src").alias("node")).unionByName(present.select(F.col("dst").alias("node")))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = all_nodes.where(F.col("node").isNotNull()).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offers = (
-            sym.join(labels, sym.src == labels.node)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        best = labels.join(offers, "node", "left").select(
-            "node",
-            F.col("component").alias("_old"),
-            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("_best"),
-        )
-        parent = best.select(F.col("node").alias("_p"), F.col("_best").alias("_pbest"))
-        jumped = best.join(parent, best._best == parent._p, "left").select(
-            "node",
-            F.least(F.col("_best"), F.coalesce(F.col("_pbest"), F.col("_best"))).alias("component"),
-            "_old",
-        )
-        step = jumped.withColumn("_changed", F.col("component") != F.col("_old")).drop("_old").checkpoint()
-        labels = step.drop("_changed")
-        if step.where(F.col("_changed")).isEmpty():
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
-
-
-def hop_distances(edges: DataFrame, source, max_iterations: int = 10_000) -> DataFrame:
+        singles = singles.unionByName(nodes.select("node"))
+    singles = singles.where(F.col("node").isNotNull()).distinct()
+    return singles.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.where(F.col("high") != F.col("low")).distinct()
+
+
+def _digest(links: DataFrame) -> tuple:
+    """Count and order-free hash of the links: equal states mean nothing changed."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+
+def _minima(links: DataFrame) -> DataFrame:
+    """The smallest smaller neighbour of every node that has one."""
+    return links.groupBy(F.col("high").alias("centre")).agg(F.min("low").alias("least"))
+
+
+def _larger_to_minimum(links: DataFrame) -> DataFrame:
+    """Attach every node's larger neighbours to the smallest node among it and its neighbours."""
+    minima = _minima(links)
+    moved = links.join(minima, links.low == minima.centre, "left")
+    return _distinct_links(moved.select("high", F.coalesce("least", "low").alias("low"))).checkpoint()
+
+
+def _smaller_to_minimum(links: DataFrame) -> DataFrame:
+    """Attach every node's smaller neighbours, and the node itself, to the smallest of them."""
+    minima = _minima(links)
+    moved = links.join(minima, links.high == minima.centre).select(F.col("low").alias("high"), F.col("least").alias("low"))
+    own = minima.select(F.col("centre").alias("high"), F.col("least").alias("low"))
+    return _distinct_links(moved.unionByName(own)).checkpoint()
+
+
+def hop_distances(edges: DataFrame, source) -> DataFrame:
     """Breadth-first hop counts from ``source`` along directed ``src -> dst`` edges.
 
     Returns ``node`` and ``hops`` for every node reachable from ``source``, the source
     itself with 0. Each round expands the frontier by one hop, drops nodes already
     reached and checkpoints the new frontier; the reached nodes are the union of the
-    checkpointed frontiers, so the plan stays flat.
+    checkpointed frontiers, so the plan stays flat. The search ends when no new node is reached.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -72,11 +87,10 @@ def hop_distances(edges: DataFrame, source, max_iterations: int = 10_000) -> Dat
     directed = directed.checkpoint()
     frontier = spark.range(1).select(F.lit(source).alias("node"), F.lit(0).alias("hops")).checkpoint()
     visited = frontier
-    for hops in range(1, max_iterations + 1):
+    for hops in itertools.count(1):
         reached = frontier.join(directed, frontier.node == directed.src).select(F.col("dst").alias("node")).distinct()
         frontier = reached.join(visited.select("node"), "node", "left_anti").select("node", F.lit(hops).alias("hops"))
         frontier = frontier.checkpoint()
         if frontier.isEmpty():
             return visited
         visited = visited.unionByName(frontier)
-    raise RuntimeError(f"hop search did not finish in {max_iterations} rounds")

@@ -29,3 +29,11 @@ def save(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_by_size(texts: DataFrame, facts: DataFrame, key: str, most_rows: int = 1_000_000) -> DataFrame:
+    """Inner join of ``texts`` with narrow rows: they are sent to all tasks up to ``most_rows``.
+
+    Beyond that both sides are shuffled, texts included.
+    """
+    return texts.join(F.broadcast(facts) if facts.count() <= most_rows else facts, key)

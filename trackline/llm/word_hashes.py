@@ -41,9 +41,20 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     Text ``i`` is ``data[offsets[i]:offsets[i + 1]]``; the second result has one more entry
     than there are texts.
     """
+    hashes, bounds = hash_words_and_stems(data, offsets, separators, ())
+    return hashes[0], bounds
+
+
+def hash_words_and_stems(
+    data: np.ndarray, offsets: np.ndarray, separators: bytes, stems: tuple[int, ...]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """As ``hash_words``, followed by hashes of each word's first bytes, for each number in ``stems``.
+
+    A stem's hash differs from that of the same bytes as a word; words no longer than the stem have 0.
+    """
     n = len(data)
     if n == 0:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return [np.empty(0, np.uint64)] * (1 + len(stems)), np.zeros(len(offsets), np.int64)
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     word = inside[data]
@@ -54,14 +65,23 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = WHITE_
     starts = np.flatnonzero(start)
     bounds = np.searchsorted(starts, offsets)
     if len(starts) == 0:
-        return np.empty(0, np.uint64), bounds
+        return [np.empty(0, np.uint64)] * (1 + len(stems)), bounds
     first = starts[0]
     spans = np.diff(np.append(starts, n))
     place = np.arange(first, n) - np.repeat(starts, spans)
     with np.errstate(over="ignore"):
         values = _BYTE_KEYS[data[first:]] * keys(int(spans.max()), 23)[place]
         values[~word[first:]] = 0
-        return mix(np.add.reduceat(values, starts - first)), bounds
+        hashes = [mix(np.add.reduceat(values, starts - first))]
+        for size in stems:
+            longer = np.append(word, np.zeros(size, bool))
+            longer = np.logical_and.reduce([longer[starts + k] for k in range(1, size + 1)])
+            longer &= np.searchsorted(offsets, starts, side="right") == np.searchsorted(offsets, starts + size, side="right")
+            stem = np.zeros(len(starts), np.uint64)
+            at = starts[longer] - first
+            stem[longer] = mix(sum(values[at + k] for k in range(size)) + np.uint64(size))
+            hashes.append(stem)
+        return hashes, bounds
 
 
 def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

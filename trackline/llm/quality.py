@@ -134,8 +134,10 @@ def _weigher(ratios: np.ndarray):
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 grams, ends, repeats, bounds = _grams(data, offsets)
-                weight = sums(ratios[grams] + ALLOWANCE, ends) + sums(ratios[repeats] + ALLOWANCE, bounds)
-                weight = np.clip(weight, LOWEST, 0)
+                # Letters in good order do not make up for words repeated over and over.
+                weight = np.minimum(sums(ratios[grams] + ALLOWANCE, ends), 0)
+                weight += np.minimum(sums(ratios[repeats] + ALLOWANCE, bounds), 0)
+                weight = np.maximum(weight, LOWEST)
                 ids = batch.column("doc_id").slice(row, len(weight))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(weight)], ["doc_id", "log_weight"])
 

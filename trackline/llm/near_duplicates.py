@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.llm.blocks import pair_blocks
-from trackline.llm.tables import read_texts, save, texts_of
+from trackline.llm.tables import read_texts, save, sent_if_small, texts_of
 from trackline.llm.word_hashes import hash_words, keys, mix, text_slices, window_hashes
 from trackline.operators.graph import connected_components
 
@@ -55,7 +55,7 @@ def document_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     groups = save(_comparison_groups(classes), "comparison-groups")
     links = save(
-        groups.join(texts, F.col("representative") == F.col("doc_id"))
+        texts.join(sent_if_small(groups), F.col("representative") == F.col("doc_id"))
         .select("node", "block_a", "block_b", "doc_id", "text")
         .groupBy("node", "block_a", "block_b")
         .applyInArrow(_linker(percent), "src long, dst long"),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import join_by_size, read_texts, save, texts_of
+from trackline.llm.tables import read_texts, save, sent_if_small, texts_of
 from trackline.llm.word_hashes import hash_words, text_slices
 from trackline.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def resample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ids = labels.where("quality = 1").select("doc_id").distinct()
     ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
     texts = texts_of(docs)
-    return resampled(texts, join_by_size(texts, ids, "doc_id"))
+    return resampled(texts, texts.join(sent_if_small(save(ids, "good-ids")), "doc_id"))
 
 
 def largest_bound(df: DataFrame, column: str, count: int, parts: int = 1000) -> float:

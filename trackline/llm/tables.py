@@ -31,9 +31,9 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_by_size(texts: DataFrame, facts: DataFrame, key: str, most_rows: int = 1_000_000) -> DataFrame:
-    """Inner join of ``texts`` with narrow rows: they are sent to all tasks up to ``most_rows``.
+def sent_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark narrow ``rows`` to be sent whole to all tasks, if there are ``most_rows`` at most.
 
-    Beyond that both sides are shuffled, texts included.
+    Joining them to texts then moves no text. Beyond that both sides are shuffled.
     """
-    return texts.join(F.broadcast(facts) if facts.count() <= most_rows else facts, key)
+    return F.broadcast(rows) if rows.count() <= most_rows else rows

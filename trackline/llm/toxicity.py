@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackline.llm.tables import join_by_size, read_texts, save, texts_of
+from trackline.llm.tables import read_texts, save, sent_if_small, texts_of
 from trackline.llm.word_hashes import hash_words_and_stems, text_slices
 from trackline.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     texts = read_texts(spark, source_dir)
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic").where(~held_out).distinct()
-    scores = toxicity_scores(texts, join_by_size(texts, labels, "doc_id"))
+    scores = toxicity_scores(texts, texts.join(sent_if_small(save(labels, "labels")), "doc_id"))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 

@@ -17,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from trackline.session import work_path
 
 END_ID = 2
 NO_ID = np.iinfo(np.int64).min
-CACHED_WORDS = 1 << 18
+# Distinct words a Python worker remembers with their ids, about 200 bytes each.
+CACHED_WORDS = 3 << 18
 
 
 def default_tokenizer() -> str:
@@ -94,6 +96,17 @@ def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int, by_word: bool):
+    """Encoder and integer type for a tokenizer file; kept between the tasks of a worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    dtype = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    return word_encoder(tokenizer, dtype, by_word), dtype
+
+
 def word_encoder(tokenizer, dtype: str, by_word: bool):
     """A function from a text to its ids as bytes of ``dtype``."""
 
@@ -119,12 +132,8 @@ def word_encoder(tokenizer, dtype: str, by_word: bool):
 
 def _writer(folder: str, tokenizer_file: str, end_id: int, by_word: bool):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        dtype = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        encode, end, width = word_encoder(tokenizer, dtype, by_word), np.array([end_id], dtype).tobytes(), int(dtype[2])
+        encode, dtype = _encoder(tokenizer_file, end_id, by_word)
+        end, width = np.array([end_id], dtype).tobytes(), int(dtype[2])
         part = TaskContext.get().partitionId()
         system, base = _locate(folder)
         system.create_dir(base, recursive=True)

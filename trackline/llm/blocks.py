@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def pair_blocks(members: DataFrame, group: str, member: str, size: Column, limit: int) -> DataFrame:
     """Deal each group's members into blocks and give every pair of blocks a group of its own.
 
-    ``size`` is the group's member count. The result repeats each member once per block of
+    ``size`` is the number of its members, or more where some need more room. The result repeats each member once per block of
     its group and adds ``block_a`` <= ``block_b``: members with equal ``group``, ``block_a``
     and ``block_b`` are to be compared. About ``2 * limit`` members meet at once at most,
     every pair of the group meets somewhere, and ``own_block`` tells which side a member is on.

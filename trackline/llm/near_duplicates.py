@@ -29,7 +29,9 @@ SHINGLE_WORDS = 5
 TREES = 10
 EXTRA_HASHES = 12
 LEVELS = 3
-NODE_LIMIT = 400
+# The most classes compared at once in a block; one with many shingles counts for several.
+NODE_LIMIT = 1000
+SHINGLES_PER_UNIT = 2000
 
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, minhashes array<long>"
 
@@ -50,7 +52,11 @@ def document_components(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = save(
         sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("representative"), F.first("minhashes").alias("minhashes")),
+        .agg(
+            F.min("doc_id").alias("representative"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("minhashes").alias("minhashes"),
+        ),
         "shingle-classes",
     )
     groups = save(_comparison_groups(classes), "comparison-groups")
@@ -121,13 +127,16 @@ def _comparison_groups(classes: DataFrame) -> DataFrame:
     starts = [
         F.xxhash64(F.lit(tree), minhash(F.lit(2 * tree + 1)), minhash(F.lit(2 * tree + 2))) for tree in range(TREES)
     ]
-    members = classes.select("representative", "minhashes", F.explode(F.array(*starts)).alias("node"))
+    units = F.greatest(F.lit(1.0), F.col("n_shingles") / SHINGLES_PER_UNIT).alias("units")
+    # Only ids descend the trees; the few that must branch further fetch their min-hashes again.
+    members = classes.select("representative", units, F.explode(F.array(*starts)).alias("node"))
     finished = []
     for level in range(LEVELS + 1):
         sizes = save(
             members.groupBy("node")
-            .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("representative")).alias("same"))
-            .where("size > 1"),
+            .agg(F.sum("units").alias("size"), F.bit_xor(F.xxhash64("representative")).alias("same"), F.count("*").alias("n"))
+            .where("n > 1")
+            .drop("n"),
             "node-sizes",
         )
         placed = members.join(sizes, "node")
@@ -140,8 +149,8 @@ def _comparison_groups(classes: DataFrame) -> DataFrame:
             F.xxhash64("node", F.lit(way), minhash(2 * TREES + 1 + F.pmod(F.xxhash64("node", F.lit(way)), F.lit(EXTRA_HASHES)).cast("int")))
             for way in range(2)
         ]
-        large = placed.where(F.col("size") > NODE_LIMIT)
-        members = save(large.select("representative", "minhashes", F.explode(F.array(*branches)).alias("node")), "branches")
+        large = placed.where(F.col("size") > NODE_LIMIT).join(classes.select("representative", "minhashes"), "representative")
+        members = save(large.select("representative", "units", F.explode(F.array(*branches)).alias("node")), "branches")
     together = finished[0]
     for more in finished[1:]:
         together = together.unionByName(more)

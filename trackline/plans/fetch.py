@@ -33,17 +33,22 @@ def fetch_and_save(
     saved_path: str,
     batch_size: int = REQUEST_BATCH_SIZE,
     batches_per_wave: int = 32,
+    answered: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch pending positions in batches and append each wave of batches to ``saved_path``.
 
-    Positions already answered for this window are skipped, so a stopped run resumes
+    Positions already answered for this window, below ``saved_path`` or among the
+    ``latitude`` and ``longitude`` of ``answered``, are skipped, so a stopped run resumes
     where it left off; failed batches are saved as error rows and stay pending. Returns
     this run's rows with each failure marked rate-limited or not.
     """
     checkpoint_root(spark)
     run_id = uuid.uuid4().hex
     saved = read_or_empty(spark, saved_path, ddl_schema(SAVED_DDL))
-    todo = pending_requests(request_plan(stations, start, end), saved)
+    plan = request_plan(stations, start, end)
+    if answered is not None:
+        plan = plan.join(answered, ["latitude", "longitude"], "left_anti")
+    todo = pending_requests(plan, saved)
     batched = assign_batches(todo, ["latitude", "longitude"], batch_size).checkpoint()
     last = batched.select(F.max("batch_no")).first()[0] or 0
     for first in range(1, last + 1, batches_per_wave):

@@ -59,3 +59,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     app = spark.sparkContext.applicationId
     run = _RUN_IDS.setdefault(app, f"{app}-{uuid.uuid4().hex[:8]}")
     return "/".join([checkpoint_root(spark), "trackline", run, *parts])
+
+
+def state_path(spark: SparkSession, *parts: str) -> str:
+    """Where a job keeps what its next run continues from.
+
+    Below the folder named by ``spark.trackline.stateDir``, which outlives the session; when
+    that is unset, below this application's own folder, and the next session starts anew.
+    """
+    root = spark.conf.get("spark.trackline.stateDir", None)
+    return "/".join([root.rstrip("/"), *parts]) if root else work_path(spark, *parts)

@@ -191,7 +191,8 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",", na_tokens=
         v = F.col(c)
         checks += [
             F.count_if(v.isNotNull() & v.try_cast("bigint").isNull()).alias(f"{c}\u0000bigint"),
-            F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias(f"{c}\u0000double"),
+            # The cast takes a type suffix as in "1d"; in a file that is a code, not a number.
+            F.count_if(v.isNotNull() & (v.try_cast("double").isNull() | v.rlike(r"[0-9.][dDfF]\s*$"))).alias(f"{c}\u0000double"),
             F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"{c}\u0000boolean"),
         ]
     misses = cleaned.agg(*checks).first().asDict()

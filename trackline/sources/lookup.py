@@ -52,7 +52,8 @@ def batched_lookup(requests: DataFrame, fetcher, partitions: int | None = None)
     """One response or error row per request, fetched ``batch_no`` by ``batch_no``.
 
     ``requests`` has batch_no, latitude, longitude, start_date, end_date, timezone and
-    variables. Rows of one batch go to one task and one fetcher call.
+    variables. Rows of one batch go to one task and one fetcher call. An exception in place
+    of a position's response makes an error row of that position alone.
     """
     spread = requests.repartition(partitions, "batch_no") if partitions else requests.repartition("batch_no")
     ordered = spread.sortWithinPartitions("batch_no", "latitude", "longitude")
@@ -69,7 +70,10 @@ def batched_lookup(requests: DataFrame, fetcher, partitions: int | None = None)
             try:
                 responses = fetcher.fetch(positions, first["start_date"], first["end_date"], first["variables"], first["timezone"])
                 for m, resp in zip(members, responses):
-                    out.append({**_base(batch_no, m), "status": "ok", "error_text": None, **resp})
+                    if isinstance(resp, Exception):
+                        out.append({**_base(batch_no, m), "status": "error", "error_text": str(resp)})
+                    else:
+                        out.append({**_base(batch_no, m), "status": "ok", "error_text": None, **resp})
                 if len(responses) != len(members):
                     raise ValueError(f"{len(responses)} responses for {len(members)} positions")
             except Exception as exc:

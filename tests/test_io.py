@@ -218,3 +218,46 @@ def test_publish_tables_sends_every_row_in_small_chunks(spark, sf001, tmp_path):
         assert max(sizes) <= 500 and len(files) == stats[name]["chunks"]
     fact = json.load(open(glob.glob(f"{folder}/regularite_liaisons/*.json")[0]))[0]
     assert "prct_retard_cause_voyageurs" in fact and "pct_delay_cause_passenger_handling" not in fact
+
+
+def test_drop_folder_keeps_every_record_in_small_chunks(spark, tmp_path):
+    from trackline.sources.sinks import write_json_chunks
+
+    df = spark.range(0, 2350, numPartitions=2).selectExpr("id", "if(id % 7 = 0, null, concat('é', id)) AS name")
+    stats = write_json_chunks(df, "t", str(tmp_path), chunk_size=500).collect()
+    assert sorted((r["table_name"], r["rows"], r["chunks"]) for r in stats) == [("t", 1175, 3)] * 2
+    written = spark.read.parquet(str(tmp_path / "t"))
+    assert written.groupBy("partition", "chunk").count().agg({"count": "max"}).first()[0] == 500
+    back = written.selectExpr("from_json(record, 'id long, name string') AS r").select("r.*")
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_rest_transport_posts_records_and_names_what_was_refused(monkeypatch):
+    import io
+    import json
+    import urllib.error
+
+    import pytest
+
+    from trackline.sources import sinks
+
+    posted = []
+
+    def accept(request, timeout):
+        posted.append(request)
+        return io.BytesIO(b"")
+
+    # A made-up address and key; nothing is sent.
+    transport = sinks.RestTransport("https://db.example/", "made-up-key")
+    monkeypatch.setattr(sinks.urllib.request, "urlopen", accept)
+    transport.send("stations", 1, ['{"a": 1}', '{"a": null}'])
+    assert posted[0].full_url == "https://db.example/rest/v1/stations" and posted[0].get_method() == "POST"
+    assert json.loads(posted[0].data) == [{"a": 1}, {"a": None}]
+    assert posted[0].get_header("Apikey") == "made-up-key"
+
+    def refuse(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 409, "Conflict", {}, io.BytesIO(b"duplicate key"))
+
+    monkeypatch.setattr(sinks.urllib.request, "urlopen", refuse)
+    with pytest.raises(sinks.LoadError, match="stations chunk 7: 409 duplicate key"):
+        transport.send("stations", 7, ["{}"])

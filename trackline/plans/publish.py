@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,21 +12,21 @@ from pyspark.sql import functions as F
 from trackline.plans.geography import info_geo_from_tables
 from trackline.plans.stations import stations_from_tables
 from trackline.plans.weather import monthly_from_daily
-from trackline.schemas import EXPORT_RENAMES, UPLOAD_CHUNK_SIZE
+from trackline.schemas import EXPORT_RENAMES
 from trackline.session import work_path
-from trackline.sources.sinks import FolderTransport, prepare_for_load, send_json_chunks
+from trackline.sources.sinks import prepare_for_load, send_json_chunks, write_json_chunks
 from trackline.sources.tables import Tables
 
 # Target table names, in load order.
 TARGET_TABLES = ["regularite_liaisons", "weather_monthly", "info_geo", "stations_clean"]
 
 
-def publish(tables: Mapping[str, DataFrame], transport, chunk_size: int = UPLOAD_CHUNK_SIZE) -> DataFrame:
-    """Append each table in order through ``transport``; returns rows and chunks sent per table."""
+def publish(tables: Mapping[str, DataFrame], send: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Append each table in order through ``send``; returns rows and chunks sent per table."""
     sent = []
     for name, df in tables.items():
         ready = prepare_for_load(df, EXPORT_RENAMES)
-        stats = send_json_chunks(ready, name, transport, chunk_size)
+        stats = send(ready, name)
         sent.append(
             stats.groupBy("table_name").agg(
                 F.sum("rows").cast("bigint").alias("rows"),
@@ -50,7 +52,10 @@ def tables_to_publish(t: Tables) -> dict[str, DataFrame]:
 def publish_tables(spark: SparkSession, source_dir: str, transport=None) -> DataFrame:
     """Load the fact table, monthly weather, info_geo and stations_clean in chunks of 500 rows.
 
-    Without a transport, chunks go to a drop folder below the run's work folder.
+    Without a transport, chunks go to a new drop folder below the run's work folder.
     """
-    transport = transport or FolderTransport(work_path(spark, "published"))
-    return publish(tables_to_publish(Tables(spark, source_dir)), transport)
+    if transport:
+        send = partial(send_json_chunks, transport=transport)
+    else:
+        send = partial(write_json_chunks, folder=work_path(spark, "published", uuid.uuid4().hex))
+    return publish(tables_to_publish(Tables(spark, source_dir)), send)

@@ -130,6 +130,26 @@ def send_json_chunks(df: DataFrame, table: str, transport, chunk_size: int = UPL
     return stats.checkpoint()
 
 
+def write_json_chunks(df: DataFrame, table: str, folder: str, chunk_size: int = UPLOAD_CHUNK_SIZE) -> DataFrame:
+    """Write every row as a JSON record to ``folder/table``, numbered by the chunk it belongs to.
+
+    A drop folder for a later load: columns ``partition``, ``chunk`` and ``record``, with at most
+    ``chunk_size`` records to a chunk and many chunks to a file. ``folder`` may be in any
+    store Spark writes to. Returns the same statistics as ``send_json_chunks``.
+    """
+    # The id's upper bits number the partition, its lower 33 bits the row within it.
+    numbered = df.select(json_record(df).alias("record"), F.monotonically_increasing_id().alias("_place"))
+    row = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    chunks = numbered.select(
+        F.shiftright("_place", 33).cast("int").alias("partition"), F.floor(row / chunk_size).alias("chunk"), "record"
+    )
+    chunks.write.parquet(f"{folder}/{table}")
+    written = df.sparkSession.read.schema(chunks.schema).parquet(f"{folder}/{table}")
+    return written.groupBy(F.lit(table).alias("table_name"), "partition").agg(
+        F.count("*").alias("rows"), (F.max("chunk") + 1).alias("chunks")
+    )
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, batch_size: int = UPLOAD_CHUNK_SIZE) -> None:
     """Append rows to a database table over JDBC, ``batch_size`` rows per insert batch."""
     df.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=dict(properties or {}))
@@ -149,4 +169,5 @@ __all__ = [
     "read_loaded",
     "send_json_chunks",
     "write_jdbc",
+    "write_json_chunks",
 ]

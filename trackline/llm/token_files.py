@@ -111,7 +111,7 @@ def word_encoder(tokenizer, dtype: str, by_word: bool):
     """A function from a text to its ids as bytes of ``dtype``."""
 
     def encoded(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     if not by_word:
         return lambda text: encoded([text])[0]
@@ -119,13 +119,15 @@ def word_encoder(tokenizer, dtype: str, by_word: bool):
 
     def by_words(text: str) -> bytes:
         words = text.encode().split()  # at ASCII white space only
-        new = list(set(words).difference(known))
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
+        found = list(map(known.get, words))
+        if None in found:
+            new = list({word for word, ids in zip(words, found, strict=True) if ids is None})
+            fresh = dict(zip(new, encoded([w.decode() for w in new]), strict=True))
+            found = [fresh[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
+            if len(known) + len(fresh) > CACHED_WORDS:
                 known.clear()
-                new = list(set(words))
-            known.update(zip(new, encoded([w.decode() for w in new]), strict=True))
-        return b"".join(map(known.__getitem__, words))
+            known.update(fresh)
+        return b"".join(found)
 
     return by_words
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from trackline.plans.punctuality import latest_revision, station_monthly
 from trackline.plans.stations import aliased_labels, kept_labels, station_reference
 from trackline.schemas import schema_of
 from trackline.sources.tables import Tables
+from trackline.streaming import tables
 from trackline.streaming.punctuality import (
+    SEEN_DDL,
+    late_in_batch,
     merge_latest_into,
+    read_latest,
     stream_late_lines,
     stream_latest_revision,
     stream_station_totals,
@@ -55,10 +61,61 @@ def test_latest_revision_stream_with_restart(spark, sf001, tmp_path):
 def test_merge_is_idempotent(spark, sf001, tmp_path):
     lines = Tables(spark, sf001).punctuality.limit(3000)
     table = str(tmp_path / "t")
-    merge_latest_into(spark, lines, table)
-    once = rows_of(spark.read.schema(schema_of("punctuality")).parquet(table))
-    merge_latest_into(spark, lines, table)
-    assert rows_of(spark.read.schema(schema_of("punctuality")).parquet(table)) == once
+    columns = schema_of("punctuality").fieldNames()
+    merge_latest_into(spark, lines, table, 0)
+    once = rows_of(read_latest(spark, table).select(*columns))
+    assert once == rows_of(latest_revision(lines))
+    for version in (0, 1):
+        merge_latest_into(spark, lines, table, version)
+        assert rows_of(read_latest(spark, table).select(*columns)) == once
+
+
+# Made-up lines for the tests below: revisions across files, and periods that name no month.
+LINES = [
+    [(1, "2024-01", "A", "B", 10), (2, "", "A", "B", 4), (3, "soon", "A", "C", 5)],
+    [(4, "2024-01", "A", "B", 20), (5, "2024-02", "A", "B", 30), (6, "soon", "A", "C", 7)],
+    [(7, "2024-01", "A", "C", 1), (8, "2024-02", "A", "B", 40), (9, "2024-01", "A", "B", 2)],
+]
+
+
+def land_made_up_lines(spark, folder):
+    schema = schema_of("punctuality")
+    for rows in LINES:
+        given = spark.createDataFrame(
+            rows, "row_id long, period string, departure_station string, arrival_station string, planned_trains long"
+        )
+        missing = [F.lit(None).alias(f.name) for f in schema if f.name not in given.columns]
+        append(given.select("*", *missing).select(*[F.col(f.name).cast(f.dataType) for f in schema]), folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def late_lines_at_once(lines):
+    seen = lines.sparkSession.createDataFrame([], SEEN_DDL)
+    return late_in_batch(lines, seen)
+
+
+@pytest.mark.parametrize(
+    "job, at_once",
+    [
+        (stream_station_totals, lambda lines: station_monthly(latest_revision(lines)).drop("_run_full")),
+        (stream_late_lines, late_lines_at_once),
+    ],
+)
+def test_a_stop_before_state_is_marked_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, job, at_once):
+    lines = land_made_up_lines(spark, str(tmp_path / "src"))
+    calls, real = [], tables.mark_current
+
+    def stops_once(*args):
+        calls.append(1)
+        if len(calls) == 2:
+            raise OSError("stopped")
+        real(*args)
+
+    monkeypatch.setattr(tables, "mark_current", stops_once)
+    folders = [str(tmp_path / name) for name in ("src", "work", "ckpt")]
+    with pytest.raises(StreamingQueryException):
+        job(spark, *folders, max_files_per_trigger=1)
+    assert rows_of(job(spark, *folders, max_files_per_trigger=1)) == rows_of(at_once(lines))
 
 
 def test_station_totals_retract_replaced_lines(spark, sf001, tmp_path):
@@ -133,8 +190,6 @@ def test_registry_stream_in_any_order(spark, sf001, tmp_path):
 
 
 def test_late_lines_with_small_blocks_match_brute_force(spark):
-    from trackline.streaming.punctuality import late_in_batch
-
     # Made-up lines for the test: one hot route over many blocks, null services, repeats.
     rows = []
     periods = ["2024-03", "2024-01", "2024-02", "2024-02", "2024-05", "2024-04", "2024-05", "2024-01"]

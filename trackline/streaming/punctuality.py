@@ -1,8 +1,8 @@
 """Punctuality lines as a stream: latest revisions, station-month totals with retraction, late lines.
 
-Each job merges micro-batches into tables partitioned by month. A micro-batch whose
-output is already stored (it ran, but its completion was not recorded before a stop)
-is not computed again; only the idempotent merges after it are repeated.
+Each job merges micro-batches into tables partitioned by month. State is versioned by
+micro-batch, so one that is repeated after a stop starts from the same state and writes the
+same rows.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from trackline.functions.dates import period_month
 from trackline.plans.punctuality import latest_revision
 from trackline.schemas import ROUTE, ROUTE_MONTH, ddl_schema, schema_of
 from trackline.streaming.tables import (
-    batch_done,
+    FILES_PER_BATCH,
+    one_of,
     overwrite_partitions,
+    read_current,
     read_or_empty,
     read_stream,
     run_to_end,
     touched_values,
+    write_version,
 )
 
 
@@ -37,58 +40,60 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
 # Route buckets per month partition of the latest-revision table: a late revision
 # rewrites only its own bucket of its month.
 ROUTE_BUCKETS = 8
+LATEST_PARTITIONS = ["period_month", "route_bucket"]
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("route_bucket", F.pmod(F.xxhash64(*ROUTE), F.lit(buckets)).cast("int"))
+def _with_partition(df: DataFrame) -> DataFrame:
+    """Add the partition of each line; periods that name no month share one."""
+    month = F.coalesce(F.date_format(period_month(F.col("period")), "yyyy-MM"), F.lit("none"))
+    bucket = F.pmod(F.xxhash64(*ROUTE), F.lit(ROUTE_BUCKETS)).cast("int")
+    return df.withColumns({"period_month": month, "route_bucket": bucket})
 
 
 def latest_table_schema():
-    return T.StructType(schema_of("punctuality").fields + [T.StructField("route_bucket", T.IntegerType())])
+    partition = [T.StructField("period_month", T.StringType()), T.StructField("route_bucket", T.IntegerType())]
+    return T.StructType(schema_of("punctuality").fields + partition)
 
 
-def touched_latest(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The latest-revision table with its partition columns, as of now or ``before`` a micro-batch."""
+    return read_current(spark, table, latest_table_schema(), LATEST_PARTITIONS, before)
+
+
+def touched_latest(spark: SparkSession, table: str, incoming: DataFrame, before: int) -> DataFrame:
     """Rows of the latest table in the (month, bucket) partitions that ``incoming`` touches.
 
     Partition filters on the touched months and buckets prune the read; a semi-join keeps
     exactly the touched combinations.
     """
-    touched = incoming.select("period", "route_bucket").distinct()
-    periods = touched_values(touched, "period")
-    buckets = touched_values(touched, "route_bucket")
-    existing = read_or_empty(spark, table, latest_table_schema()).where(
-        F.col("period").isin(periods) & F.col("route_bucket").isin(buckets)
-    )
-    return existing.join(touched, ["period", "route_bucket"], "left_semi")
+    touched = incoming.select(*LATEST_PARTITIONS).distinct()
+    existing = read_latest(spark, table, before)
+    for c in LATEST_PARTITIONS:
+        existing = existing.where(one_of(c, touched_values(touched, c)))
+    return existing.join(touched, LATEST_PARTITIONS, "left_semi")
 
 
-def merge_latest_into(spark: SparkSession, lines: DataFrame, table: str, buckets: int = ROUTE_BUCKETS) -> list:
-    """Merge lines into the latest-revision table; returns the periods it rewrote.
+def merge_latest_into(spark: SparkSession, lines: DataFrame, table: str, version: int) -> None:
+    """Merge the lines of micro-batch ``version`` into the latest-revision table.
 
-    The table is partitioned by period and route bucket; only touched partitions are read
-    and replaced.
+    The table is partitioned by month and route bucket; only touched partitions are read and
+    written anew. Merging a version again gives the same table.
     """
     cols = schema_of("punctuality").fieldNames()
-    incoming = _with_bucket(latest_revision(lines).select(*cols), buckets).checkpoint()
-    periods = touched_values(incoming, "period")
-    if not periods:
-        return periods
-    existing = touched_latest(spark, table, incoming)
-    # Range-clustered by partition, so each task writes the files of a few adjacent
-    # partitions and the survivor window needs no further shuffle.
-    both = existing.unionByName(incoming).repartitionByRange("period", "route_bucket", "departure_station")
-    merged = latest_revision(both).checkpoint()
-    overwrite_partitions(merged, table, ["period", "route_bucket"])
-    return periods
+    incoming = _with_partition(latest_revision(lines).select(*cols)).checkpoint()
+    existing = touched_latest(spark, table, incoming, version)
+    # Clustered by partition, so each task writes the files of a few partitions.
+    merged = latest_revision(existing.unionByName(incoming)).repartition(*LATEST_PARTITIONS).checkpoint()
+    write_version(merged, table, version, LATEST_PARTITIONS)
 
 
 def stream_latest_revision(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``table`` holding the latest line of every route-month as lines stream in."""
     stream = read_stream(spark, source, schema_of("punctuality"), max_files_per_trigger)
-    run_to_end(stream, lambda batch, batch_id: merge_latest_into(spark, batch, table), checkpoint)
-    return read_or_empty(spark, table, latest_table_schema()).select(*schema_of("punctuality").fieldNames())
+    run_to_end(stream, lambda batch, batch_id: merge_latest_into(spark, batch, table, batch_id), checkpoint)
+    return read_latest(spark, table).select(*schema_of("punctuality").fieldNames())
 
 
 # Station-month totals with retraction ---------------------------------------------------
@@ -131,11 +136,11 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def batch_deltas(spark: SparkSession, lines: DataFrame, latest_table: str) -> DataFrame:
-    """Per station-month change from a micro-batch: new winning lines added, replaced lines retracted."""
+def batch_deltas(spark: SparkSession, lines: DataFrame, latest_table: str, version: int) -> DataFrame:
+    """Per station-month change from micro-batch ``version``: new winning lines added, replaced lines retracted."""
     cols = schema_of("punctuality").fieldNames()
-    incoming = _with_bucket(latest_revision(lines).select(*cols), ROUTE_BUCKETS).checkpoint()
-    old = touched_latest(spark, latest_table, incoming).select(*cols)
+    incoming = _with_partition(latest_revision(lines).select(*cols)).checkpoint()
+    old = touched_latest(spark, latest_table, incoming, version).select(*cols)
     incoming = incoming.select(*cols)
     n, o = incoming.alias("n"), old.alias("o")
     joined = n.join(o, _null_safe_on(n, o, ROUTE_MONTH), "left")
@@ -165,7 +170,7 @@ def stream_station_totals(
     source: str,
     work_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep per-station monthly totals current; a revision retracts the line it replaces.
 
@@ -175,14 +180,13 @@ def stream_station_totals(
     latest, deltas_path, totals = f"{work_dir}/latest", f"{work_dir}/deltas", f"{work_dir}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch_done(spark, deltas_path, ddl_schema(DELTA_DDL), batch_id):
-            delta = batch_deltas(spark, batch, latest).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            delta = delta.checkpoint()
-            overwrite_partitions(delta.select(*ddl_schema(DELTA_DDL).fieldNames()), deltas_path, ["month", "batch_id"])
-        merge_latest_into(spark, batch, latest)
-        months = touched_values(read_or_empty(spark, deltas_path, ddl_schema(DELTA_DDL)).where(F.col("batch_id") == batch_id), "month")
+        delta = batch_deltas(spark, batch, latest, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        delta = delta.checkpoint()
+        overwrite_partitions(delta.select(*ddl_schema(DELTA_DDL).fieldNames()), deltas_path, ["month", "batch_id"])
+        merge_latest_into(spark, batch, latest, batch_id)
+        months = touched_values(delta, "month")
         if months:
-            affected = read_or_empty(spark, deltas_path, ddl_schema(DELTA_DDL)).where(F.col("month").isin(months))
+            affected = read_or_empty(spark, deltas_path, ddl_schema(DELTA_DDL)).where(one_of("month", months))
             fresh = totals_from_deltas(affected).checkpoint()
             overwrite_partitions(fresh.select(*ddl_schema(TOTALS_DDL).fieldNames()), totals, ["month"])
 
@@ -239,29 +243,26 @@ def stream_late_lines(
     """Flag lines arriving after a line of their route with the same or a later month.
 
     State per route (the latest period seen) lives in ``work_dir/seen``; flagged lines are
-    written per micro-batch to ``work_dir/late``.
+    written per micro-batch to ``work_dir/late``. All waiting files form one micro-batch
+    unless limited, since lines are judged in the order of ``row_id`` within a micro-batch.
     """
     late_path, seen_path = f"{work_dir}/late", f"{work_dir}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_or_empty(spark, seen_path, ddl_schema(SEEN_DDL))
-        if not batch_done(spark, late_path, ddl_schema(LATE_DDL), batch_id):
-            late = late_in_batch(batch, seen).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            marker = spark.createDataFrame([(None, None, None, batch_id)], ddl_schema(LATE_DDL))
-            overwrite_partitions(late.unionByName(marker), late_path, ["batch_id"])
+        seen = read_current(spark, seen_path, ddl_schema(SEEN_DDL), before=batch_id)
+        late = late_in_batch(batch, seen).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        overwrite_partitions(late, late_path, ["batch_id"])
         batch_max = (
             batch.where(F.col("period").isNotNull() & F.col("departure_station").isNotNull() & F.col("arrival_station").isNotNull())
             .groupBy(*ROUTE)
             .agg(F.max("period").alias("max_period"))
         )
         merged = seen.unionByName(batch_max).groupBy(*ROUTE).agg(F.max("max_period").alias("max_period")).checkpoint()
-        merged.write.mode("overwrite").parquet(seen_path)
+        write_version(merged, seen_path, batch_id)
 
     stream = read_stream(spark, source, schema_of("punctuality"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    return read_or_empty(spark, late_path, ddl_schema(LATE_DDL)).where(F.col("row_id").isNotNull()).select(
-        "row_id", "period", "latest_seen_period"
-    )
+    return read_or_empty(spark, late_path, ddl_schema(LATE_DDL)).select("row_id", "period", "latest_seen_period")
 
 
 # Expected results as DuckDB SQL, over the input tables as views -----------------------

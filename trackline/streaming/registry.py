@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackline.plans.stations import REFERENCE_COLUMNS, registry_with_keys
 from trackline.schemas import ddl_schema, schema_of
-from trackline.streaming.tables import read_or_empty, read_stream, run_to_end
+from trackline.streaming.tables import FILES_PER_BATCH, read_current, read_stream, run_to_end, write_version
 
 RESOLVED_DDL = (
     "station string, match_name string, name_key string, registry_name string, position_text string, "
@@ -47,7 +47,7 @@ def stream_station_reference(
     labels: DataFrame,
     table: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep label-to-registry resolution in ``table`` as registry rows arrive.
 
@@ -57,14 +57,14 @@ def stream_station_reference(
     fixed = labels.select("station", "match_name", "name_key").checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = read_or_empty(spark, table, ddl_schema(RESOLVED_DDL))
+        current = read_current(spark, table, ddl_schema(RESOLVED_DDL), before=batch_id)
         if current.isEmpty():
             current = unmatched_rows(fixed)
-        resolve_batch(current, fixed, batch).checkpoint().write.mode("overwrite").parquet(table)
+        write_version(resolve_batch(current, fixed, batch).checkpoint(), table, batch_id)
 
     stream = read_stream(spark, registry_source, schema_of("station_registry"), max_files_per_trigger)
     run_to_end(stream, handle, checkpoint)
-    out = read_or_empty(spark, table, ddl_schema(RESOLVED_DDL))
+    out = read_current(spark, table, ddl_schema(RESOLVED_DDL))
     if out.isEmpty():
         out = unmatched_rows(fixed)
     return out.select(*REFERENCE_COLUMNS)

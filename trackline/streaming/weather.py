@@ -10,7 +10,15 @@ from trackline.operators.cleaning import nan_to_null_all
 from trackline.operators.joins import anti_join_null_safe
 from trackline.plans.weather import MONTHLY_COLUMNS, POSITION, monthly_for_stations
 from trackline.schemas import WEATHER_DAILY_DDL, WEATHER_MEASURES, ddl_schema, schema_of
-from trackline.streaming.tables import overwrite_partitions, read_or_empty, read_stream, run_to_end, touched_values
+from trackline.streaming.tables import (
+    FILES_PER_BATCH,
+    one_of,
+    overwrite_partitions,
+    read_or_empty,
+    read_stream,
+    run_to_end,
+    touched_values,
+)
 
 DAILY_COLUMNS = [*POSITION, "obs_date", *WEATHER_MEASURES]
 ACCEPTED_DDL = WEATHER_DAILY_DDL + ", obs_month date"
@@ -27,14 +35,14 @@ def accept_new_rows(spark: SparkSession, batch: DataFrame, accepted_path: str) -
     months = touched_values(rows, "obs_month")
     if not months:
         return months
-    seen = read_or_empty(spark, accepted_path, ddl_schema(ACCEPTED_DDL)).where(F.col("obs_month").isin(months))
+    seen = read_or_empty(spark, accepted_path, ddl_schema(ACCEPTED_DDL)).where(one_of("obs_month", months))
     fresh = anti_join_null_safe(rows, seen, DAILY_COLUMNS + ["obs_month"]).checkpoint()
     fresh.write.mode("append").partitionBy("obs_month").parquet(accepted_path)
     return months
 
 
 def stream_daily_dedup(
-    spark: SparkSession, source: str, accepted_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, accepted_path: str, checkpoint: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Pass each distinct daily row through once, appending accepted rows per micro-batch."""
     stream = read_stream(spark, source, schema_of("weather_daily"), max_files_per_trigger)
@@ -55,7 +63,7 @@ def stream_monthly_weather(
     end,
     work_dir: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep station-month weather current as daily rows land; late rows rewrite their months.
 
@@ -72,7 +80,7 @@ def stream_monthly_weather(
         months = accept_new_rows(spark, inside, accepted)
         if not months:
             return
-        daily = read_or_empty(spark, accepted, ddl_schema(ACCEPTED_DDL)).where(F.col("obs_month").isin(months))
+        daily = read_or_empty(spark, accepted, ddl_schema(ACCEPTED_DDL)).where(one_of("obs_month", months))
         fresh = monthly_for_stations(nan_to_null_all(daily.select(*DAILY_COLUMNS)), fixed).checkpoint()
         overwrite_partitions(fresh.select(*ddl_schema(MONTHLY_DDL).fieldNames()), monthly, ["month"])
 
@@ -103,7 +111,7 @@ def fetch_status_stream(attempts: DataFrame) -> DataFrame:
 
 
 def stream_fetch_status(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Maintain the current fetch status per request; the table is replaced by each update."""
     stream = fetch_status_stream(read_stream(spark, source, schema_of("fetch_log"), max_files_per_trigger))
@@ -139,7 +147,7 @@ def error_rate_stream(attempts: DataFrame, width: str = "1 hour") -> DataFrame:
 
 
 def stream_error_rates(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Hourly attempt and failure counts; late attempts update their own window."""
     stream = error_rate_stream(read_stream(spark, source, schema_of("fetch_log"), max_files_per_trigger))

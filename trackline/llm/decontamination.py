@@ -1,6 +1,7 @@
 """Benchmark passages in documents, found by SimHash over item-sized windows.
 
-Documents are cut into overlapping windows whose sizes follow those of the benchmark items.
+Documents are cut into overlapping windows whose sizes follow those of the benchmark items,
+and those of the longest runs of words that stay whole in every passage similar enough.
 The 64-bit SimHash of a window's words is looked up among the fingerprints of the items'
 windows: of four 16-bit blocks, one at least is equal whenever two fingerprints differ in
 ``RADIUS`` = 3 bits or fewer, so no fingerprint within the radius is missed. Where a window
@@ -23,7 +24,8 @@ from trackline.sources.tables import read_table
 
 RADIUS = 3
 SHINGLE_WORDS = 5
-# Window sizes in words. An item uses the largest that fits into it at every alignment.
+# Window sizes in words. An item uses the largest that fits into it at every alignment, and the
+# largest that fits into what changes leave of it.
 SIZES = (4, 8, 16, 32, 64)
 # Items looked up in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 2_000
@@ -44,7 +46,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     found = None
     for slot in range(-(-max(1, items.count()) // ITEMS_PER_PASS)):
         part = items.where(F.col("slot") == slot).select("item_id", "text").orderBy("item_id").toPandas()
-        index = ItemIndex(part["item_id"].tolist(), part["text"].tolist())
+        index = ItemIndex(part["item_id"].tolist(), part["text"].tolist(), min_similarity)
         rows = texts_of(docs).mapInArrow(_searcher(index, min_similarity), "doc_id long, item_id long, similarity double")
         found = rows if found is None else found.unionByName(rows)
     return found.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"))
@@ -59,6 +61,24 @@ def stride(size: int) -> int:
     return max(1, size // 4)
 
 
+def fitting_size(n_words: int) -> int:
+    """The largest window that lies within every run of ``n_words`` words, however it is aligned."""
+    return max((s for s in SIZES if s + stride(s) - 1 <= n_words), default=1)
+
+
+def untouched_words(n_words: int, min_similarity: float) -> int:
+    """Words in a row that a passage shares at least with an item of ``n_words`` it is similar to.
+
+    A changed word inside the item costs ``SHINGLE_WORDS`` runs and parts the others in two;
+    near an end it costs fewer and parts nothing.
+    """
+    runs = n_words - SHINGLE_WORDS + 1
+    if runs < 1:
+        return n_words
+    lost = int(runs * (1 - min_similarity) / (1 + min_similarity) + 1e-9)
+    return -(-(runs - lost) // (lost // SHINGLE_WORDS + 1)) + SHINGLE_WORDS - 1
+
+
 def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """SimHash of the ``size`` words from each start: bit by bit, the majority of their hashes."""
     step = stride(size)
@@ -75,21 +95,21 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
 class ItemIndex:
     """Fingerprints of the benchmark items' windows in four tables, and the items' word runs."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], min_similarity: float):
         self.ids, self.items, prints, owners, places, self.sizes = [], [], [], [], [], []
         for number, text in zip(ids, texts, strict=True):
             data = np.frombuffer(text.encode(), np.uint8)
             words, _ = hash_words(data, np.array([0, len(data)]))
             if not len(words):
                 continue
-            size = max((s for s in SIZES if s + stride(s) - 1 <= len(words)), default=1)
-            # Every alignment of the item with the documents' windows is covered by its own start.
-            for start in range(len(words) - size + 1):
-                part = words[start : start + size]
-                prints.append(fingerprints(part, np.zeros(1, np.int64), size)[0])
-                owners.append(len(self.items))
-                places.append(start)
-                self.sizes.append(size)
+            for size in {fitting_size(len(words)), fitting_size(untouched_words(len(words), min_similarity))}:
+                # Every alignment of the item with the documents' windows is covered by its own start.
+                for start in range(len(words) - size + 1):
+                    part = words[start : start + size]
+                    prints.append(fingerprints(part, np.zeros(1, np.int64), size)[0])
+                    owners.append(len(self.items))
+                    places.append(start)
+                    self.sizes.append(size)
             self.ids.append(number)
             self.items.append(words)
         self.prints, self.owners = np.array(prints, np.uint64), np.array(owners, np.int64)

@@ -10,29 +10,99 @@ from collections.abc import Iterator
 
 # Given names by gender and script; each is replaced by another of its own row.
 GIVEN_NAMES = {
-    ("f", "latin"): "Alice Anna Carla Clara Emma Eva Hannah Ines Julia Laura Lucia Maria Marie Mary Nina Olivia Paula Rosa Sarah Sophie".split(),
-    ("m", "latin"): "Adam Carlos Daniel David Felix Hans Hugo Jack James John Jose Karl Louis Lucas Mark Max Oscar Paul Peter Thomas".split(),
-    ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Надежда Нина Ольга Татьяна".split(),
-    ("m", "cyrillic"): "Алексей Андрей Борис Виктор Дмитрий Иван Михаил Николай Павел Сергей".split(),
+    ("f", "latin"): """
+        Abigail Adela Adele Agathe Agnes Aisha Alba Alexandra Alice Alicia Alina Aline Amalia Amanda Amber Amelia Amelie Amy
+        Amélie Ana Anastasia Anaïs Andrea Angela Angelika Anja Anke Ann Anna Anne Annette Annika Antje Antonia Ashley Astrid
+        Aurora Aurélie Ava Barbara Beate Beatrice Beatriz Bettina Betty Birgit Brenda Brigitte Britta Camila Camille Carina
+        Carla Carmen Carol Carolina Caroline Catalina Catherine Celia Chantal Charlotte Chiara Chloe Chloé Christa Christiane
+        Christina Christine Cindy Claire Clara Claudia Clémence Concepción Consuelo Cornelia Cristina Cynthia Cécile Céline
+        Dagmar Daniela Deborah Debra Denise Diana Diane Dolores Donna Doris Dorothea Dorothy Edith Eleanor Elena Elisa
+        Elisabeth Elise Elizabeth Elke Ella Ellen Elsa Emilia Emily Emma Erika Estelle Esther Eugenia Eva Evelyn Fabienne
+        Fatima Fernanda Florence Franziska Françoise Frida Friederike Gabriela Gabriele Gabrielle Geneviève Gertrud Gisela
+        Gloria Grace Greta Guadalupe Gudrun Hanna Hannah Hannelore Heather Heidi Heike Helen Helena Helene Helga Henriette
+        Hilda Hildegard Hélène Ida Ilse Ines Inge Ingrid Inés Irene Iris Irma Isabel Isabella Isabelle Jacqueline Jana Jane
+        Janet Janice Jasmin Jeanne Jennifer Jessica Jill Joan Joana Johanna Josefa Josephine Joséphine Joyce Juana Judith Judy
+        Julia Julie Juliette Jutta Karen Karin Karla Katharina Katherine Kathleen Kathrin Katja Katrin Kelly Kerstin Kim
+        Kimberly Kristin Lara Laura Laure Lauren Lea Lena Leonie Leticia Lieselotte Lina Linda Lisa Lola Lorena Louise Lourdes
+        Lucia Lucie Lucy Lucía Luisa Luise Lydia Léa Madeleine Magdalena Manon Manuela Margaret Margarete Margarita Margaux
+        Margot Maria Marie Marina Marion Marlene Marta Martha Martina Martine Mary María Mathilde Megan Melanie Melissa
+        Mercedes Mia Michaela Michelle Miriam Monica Monika Monique Montserrat Mélanie Mónica Nadia Nadine Nancy Natalia
+        Natalie Nathalie Nicole Nina Noelia Nora Odile Olga Olivia Pamela Patricia Paula Pauline Petra Pilar Priya Rachel
+        Ramona Raquel Rebecca Regina Renata Renate Rita Rocío Rosa Rosario Rosemarie Ruth Sabine Sabrina Samantha Sandra Sara
+        Sarah Silke Silvia Simone Sofia Sofía Solène Sonia Sonja Sophie Stefanie Stella Stephanie Stéphanie Susan Susana
+        Susanne Suzanne Svenja Sylvia Sylvie Tamara Tanja Teresa Theresa Thérèse Tina Ursula Ute Valentina Valeria Valérie
+        Vanessa Vera Veronika Verónica Victoria Viktoria Virginia Virginie Véronique Waltraud Wendy Yolanda Yvonne Zoe Zoé
+        Élise Élodie Émilie
+    """.split(),
+    ("m", "latin"): """
+        Aaron Achim Adam Adrian Adrien Ahmed Alain Alan Albert Alberto Alejandro Alex Alexander Alexandre Alfonso Alfred
+        Alfredo Ali Alvaro Anders Andreas Andrew André Andrés Angelo Anthony Antoine Anton Antonio Armin Arnaud Arne Arthur
+        Arturo Axel Baptiste Bastian Ben Benjamin Benoît Bernard Bernd Bernhard Bertrand Björn Boris Bradley Brandon Brian
+        Bruce Bruno Bryan Camilo Carl Carlos Carsten Charles Christian Christoph Christophe Christopher Claude Clemens Clément
+        Colin Craig Cristian Cédric Damien Daniel Daniele David Dennis Derek Detlef Didier Diego Dieter Dietmar Dirk Dominik
+        Dominique Donald Douglas Dylan Edgar Eduardo Edward Emil Emilio Emmanuel Enrique Eric Erich Erik Ernesto Ernst Esteban
+        Ethan Eugen Fabian Fabien Federico Felipe Felix Fernando Florian Francis Francisco Franck Frank Franz François Fred
+        Friedrich Fritz Frédéric Gabriel Gary Gaspard Geoffrey Georg George Georges Gerald Gerardo Gerd Gerhard Gilles
+        Giovanni Gonzalo Gordon Gregor Gregory Grégoire Guido Guillaume Guillermo Gunther Gustav Gustavo Gérard Günter Günther
+        Hans Harald Harold Harry Hartmut Hassan Hector Heiko Heiner Heinrich Heinz Helmut Henri Henrik Henry Herbert Hermann
+        Hervé Holger Horst Hubert Hugo Héctor Ian Ibrahim Ignacio Ingo Isaac Ivan Iván Jack Jacob Jacques Jaime Jakob James
+        Jan Jason Javier Jean Jeffrey Jens Jeremy Jesús Joachim Joaquín Joe Joel Johann Johannes John Jonas Jonathan Jordan
+        Jorge Jose Josef Joseph Joshua José Joël Juan Jules Julian Julien Julio Justin Jérôme Jörg Jürgen Kai Karim Karl
+        Karsten Keith Kenneth Kevin Kilian Klaus Konrad Konstantin Kurt Kyle Larry Lars Laurent Lawrence Leo Leon Leonard
+        Leonardo Liam Logan Lorenzo Lothar Louis Luc Luca Lucas Lucien Ludwig Luis Lukas Lutz Léo Manfred Manuel Marc Marcel
+        Marco Marcos Marcus Mario Mark Markus Martin Marvin Mateo Mathieu Mathis Matteo Matthew Matthias Matthieu Maurice Max
+        Maxime Maximilian Michael Michel Miguel Mohamed Mohammed Moritz Nathan Nicholas Nico Nicolas Nicolás Niklas Nikolaus
+        Nils Noah Norbert Olaf Oliver Olivier Omar Oscar Otto Pablo Pascal Patrick Paul Pedro Peter Philip Philipp Philippe
+        Pierre Quentin Rafael Rainer Ralf Ralph Ramón Raphaël Raymond Raúl Reinhard René Ricardo Richard Robert Roberto
+        Rodrigo Roger Roland Rolf Romain Roman Ronald Rubén Rudolf Russell Ryan Rémi Rüdiger Salvador Samuel Santiago Scott
+        Sean Sebastian Sebastián Serge Sergio Siegfried Simon Stefan Stephan Stephen Steve Steven Stuart Stéphane Sven Sylvain
+        Sébastien Theo Theodor Thibault Thierry Thomas Thorsten Théo Tim Timothy Tobias Tom Tomás Torsten Travis Udo Ulrich
+        Uwe Valentin Vicente Victor Vincent Volker Walter Werner Wilhelm William Wolfgang Xavier Yann Yannick Yves Zachary
+        Álvaro Étienne
+    """.split(),
+    ("f", "cyrillic"): """
+        Александра Алина Алла Анастасия Ангелина Анна Антонина Валентина Валерия Вера Вероника Виктория Галина Дарья Диана
+        Евгения Екатерина Елена Елизавета Жанна Зинаида Зоя Инна Ирина Кира Кристина Ксения Лариса Лидия Любовь Людмила
+        Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Раиса Светлана София Софья Тамара Татьяна
+        Ульяна Юлия Яна
+    """.split(),
+    ("m", "cyrillic"): """
+        Александр Алексей Анатолий Андрей Антон Аркадий Артур Артём Богдан Борис Вадим Валентин Валерий Василий Виктор Виталий
+        Владимир Владислав Всеволод Вячеслав Геннадий Георгий Глеб Григорий Даниил Денис Дмитрий Евгений Егор Захар Иван Игорь
+        Илья Кирилл Константин Леонид Максим Марк Матвей Михаил Никита Николай Олег Павел Пётр Роман Руслан Семён Сергей
+        Станислав Степан Тимофей Фёдор Юрий Яков Ярослав
+    """.split(),
 }
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
+TITLES = set("Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split())
 _KIND_OF_NAME = {name: f"given_{g}_{s}" for (g, s), names in GIVEN_NAMES.items() for name in names}
 _SYLLABLES = {
     "latin": "bar ben cor dal den far gar hol kar lan len lin mar mel nor per ral rin san sel tam ter tor val ver wal wen win".split(),
     "cyrillic": "бар вал вер гор дан зар кар кол лан лев мар мир нар пол род сав сел тар тим фед".split(),
 }
 
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-яё]+"
+# A capitalised word; starting with the letter itself lets the search skip all others quickly.
+_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-Я](?<!\w.)[a-zß-öø-ÿа-яё]+\b"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _CARD = re.compile(r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)")
+_GAP = r"[ \u00a0\u202f.-]"
 _PHONE = re.compile(
-    r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|(?<![\d.-])\d{3}-\d{3}-\d{4})(?![.-]?\d)"
+    "(?:"
+    # With the country's code: +1 (212) 555-0123, +33 6 12 34 56 78, 0049 170 1234567.
+    rf"(?:\+|(?<![\w.,-])00(?=[1-9](?:{_GAP}?\d){{8}}))\d{{1,3}}{_GAP}?(?:\(\d{{1,4}}\){_GAP}?)?(?:\d{_GAP})?\d{{2,4}}(?:{_GAP}?\d{{2,4}}){{1,4}}"
+    # Three, three and four digits: (212) 555-0123, 212-555-0123.
+    rf"|\(\d{{3}}\)[ ]?\d{{3}}[ .-]\d{{4}}|(?<![\w.,-])\d{{3}}(?P<a>{_GAP})\d{{3}}(?P=a)\d{{4}}"
+    # Pairs after a zero: 06 12 34 56 78.
+    rf"|(?<![\w.,-])0[1-9](?P<b>{_GAP}?)\d\d(?:(?P=b)\d\d){{3}}"
+    # An area code with a zero: 0170 1234567, (030) 123456, 030/12 34 56, 01701234567.
+    r"|(?<![\w.,-])(?=(?:[ ()/-]{0,3}\d){9})(?:\(0[1-9]\d{1,3}\)[ ]?|0[1-9]\d{1,3}(?:[ ]?[/-][ ]?|[ ]))\d{2,8}(?:[ -]\d{2,4}){0,3}"
+    r"|(?<![\w.,-])0[1-9]\d{9}"
+    # Nine digits without a zero: 612 345 678, 612 34 56 78.
+    r"|(?<![\w.,-])(?<!\d[ ])[6-9]\d\d(?P<c>[ -])(?:\d{3}(?P=c)\d{3}|\d\d(?P=c)\d\d(?P=c)\d\d)(?![ ]\d)"
+    r")(?![.-]?\d)"
 )
 _IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
-_NAME = re.compile(
-    rf"\b(?:(?:{'|'.join(TITLES)})\.?[ ](?P<titled>{_CAPITALISED}(?:[ ]{_CAPITALISED})?)"
-    rf"|(?P<named>(?:{'|'.join(_KIND_OF_NAME)})[ ]{_CAPITALISED}))\b"
-)
+_WORD = re.compile(_CAPITALISED)
+_WORDS = re.compile(rf"({_CAPITALISED})(?=(\.?[ ])({_CAPITALISED})(?:[ ]({_CAPITALISED}))?)")
 
 Mention = tuple[int, int, str, str]
 
@@ -43,26 +113,38 @@ def passes_luhn(digits: str) -> bool:
 
 
 def mentions(text: str) -> Iterator[Mention]:
-    """Start, end, kind and canonical value of each mention, without overlaps."""
+    """Start, end, kind and canonical value of each mention, without overlaps.
+
+    A name shows by a title before it, or as a given name and the word after it; then each of
+    its words is a mention wherever the text has it.
+    """
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
     for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
         for m in pattern.finditer(text):
             found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
-    for m in _NAME.finditer(text):
-        at = m.start("titled") if m["titled"] else m.start("named")
-        for word in (m["titled"] or m["named"]).split(" "):
-            script = "cyrillic" if word[0] >= "А" else "latin"
-            found.append((at, at + len(word), _KIND_OF_NAME.get(word, f"surname_{script}"), word))
-            at += len(word) + 1
+    if names := _names(text):
+        found += [(m.start(), m.end(), names[m[0]], m[0]) for m in _WORD.finditer(text) if m[0] in names]
     end = 0
-    for mention in sorted(found):
+    # Of mentions that start together the longest counts: an address, not the name it begins with.
+    for mention in sorted(found, key=lambda m: (m[0], -m[1], m[2])):
         if mention[0] >= end:
             yield mention
             end = mention[1]
 
 
+def _names(text: str) -> dict[str, str]:
+    """The words of all names in a text, with their kinds."""
+    words = set()
+    for first, gap, second, third in _WORDS.findall(text):
+        if first in TITLES:
+            words |= {second, third}
+        elif first in _KIND_OF_NAME and gap == " ":
+            words |= {first, second}
+    return {w: _KIND_OF_NAME.get(w, f"surname_{'cyrillic' if w[0] >= 'А' else 'latin'}") for w in words - TITLES - {""}}
+
+
 def surrogate(kind: str, value: str, attempt: int, secret: bytes) -> str:
     """A value of the same kind, fixed by the secret; further attempts give other values."""
     chance = random.Random(hmac.digest(secret, f"{kind}\0{value}\0{attempt}".encode(), hashlib.sha256))
@@ -77,7 +159,8 @@ def surrogate(kind: str, value: str, attempt: int, secret: bytes) -> str:
         last = next(d for d in "0123456789" if passes_luhn(body + d))
         return body + (last if passes_luhn(value) else str((int(last) + 1) % 10))
     if kind == "phone":
-        return value[: len(value) - 9] + "".join(chance.choices("0123456789", k=min(9, len(value))))
+        kept = max(1, len(value) - 9)
+        return value[:kept] + "".join(chance.choices("0123456789", k=len(value) - kept))
     if kind.startswith("given"):
         # A keyed rotation of the shuffled row: names stay apart and none keeps its own.
         _, gender, script = kind.split("_")

@@ -2,13 +2,16 @@
 
 Three patterns find assignments, access keys and hexadecimal keys. The values assigned in the
 corpus are examples from which a probabilistic automaton of their format is inferred; every
-other long string of letters and digits is scored by its likelihood under it.
+other string of eight characters or more is scored by its likelihood under it, and is reported
+unless it is likelier to be a plain word or number.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +26,12 @@ ASSIGNED = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
+PLAIN = re.compile(r"([A-Za-z]*)([0-9]*)")
 KINDS = ("assign", "access", "hex", "format")
 EXAMPLES = 400
+# Of longer examples, the beginning is learned.
+EXAMPLE_LENGTH = 200
 # Share of the examples that score below the acceptance threshold.
 REJECTED_EXAMPLES = 0.02
 
@@ -63,9 +69,10 @@ def _examples(texts: DataFrame) -> DataFrame:
     named = lower.contains(NAMES[0])
     for name in NAMES[1:]:
         named |= lower.contains(name)
-    value = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_=-]{20,})"""
+    value = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_=-]{8,})"""
     values = texts.where(named).select(F.explode(F.regexp_extract_all("text", F.lit(value), F.lit(1))).alias("value"))
-    return values.where(F.length("value") <= 200).distinct().orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
+    values = values.select(F.substring("value", 1, EXAMPLE_LENGTH).alias("value"))
+    return values.distinct().orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -78,21 +85,25 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def _long_spans(text: str, automaton: FormatAutomaton | None, threshold: float, known: list[Span]) -> list[Span]:
+def plain_likelihood(text: str) -> float:
+    """Mean log-probability per character of a word, a number or a word and its number; else minus infinity."""
+    parts = PLAIN.fullmatch(text)
+    return -(len(parts[1]) * math.log(26) + len(parts[2]) * math.log(10)) / len(text) if parts else -math.inf
+
+
+def _other_spans(text: str, in_format: Callable[[str], bool] | None, known: list[Span]) -> list[Span]:
     """Hexadecimal keys, and strings in the learned format that no known span overlaps."""
-    if max(map(len, text.split()), default=0) < 20:
-        return []
-    keys = [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 32]
-    if automaton is None:
+    strings = list(STRING.finditer(text))
+    keys = []
+    if any(m.end() - m.start() >= 32 for m in strings):
+        keys = [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 32]
+    if in_format is None:
         return keys
     taken = known + keys
     return keys + [
         (m.start(), 3, m.end())
-        for m in LONG.finditer(text)
-        if any(c.isdigit() for c in m[0])
-        and any(c.isalpha() for c in m[0])
-        and all(m.end() <= start or end <= m.start() for start, _, end in taken)
-        and automaton.likelihood(m[0]) >= threshold
+        for m in strings
+        if in_format(m[0]) and all(m.end() <= start or end <= m.start() for start, _, end in taken)
     ]
 
 
@@ -102,17 +113,22 @@ def _scanner(examples: list[str]):
         automaton = FormatAutomaton(examples)
         threshold = sorted(map(automaton.likelihood, examples))[int(REJECTED_EXAMPLES * len(examples))]
 
+    def judge(string: str) -> bool:
+        return automaton.likelihood(string) >= max(threshold, plain_likelihood(string))
+
     def written(spans: list[Span]) -> str:
         return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Most strings are words that come again and again.
+        in_format = functools.lru_cache(1 << 17)(judge) if automaton else None
         for batch in batches:
             counts: list[list[int]] = [[], [], [], []]
             base, every = [], []
             for value in batch.column("text"):
                 text = value.as_py()
                 known = pattern_spans(text)
-                spans = sorted(known + _long_spans(text, automaton, threshold, known))
+                spans = sorted(known + _other_spans(text, in_format, known))
                 for kind in range(4):
                     counts[kind].append(sum(s[1] == kind for s in spans))
                 base.append(written([s for s in spans if s[1] < 3]))

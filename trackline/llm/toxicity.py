@@ -3,7 +3,7 @@
 Two models, of toxic and of ordinary text, give each word a probability. As in Kneser-Ney
 smoothing, words count by the different words they follow rather than by how often copies
 repeat them, a discount is taken from each count, and the freed mass goes to a backoff
-distribution, here shared by both classes. Words whose rates differ between the classes by
+distribution, here shared by both classes. Words whose uses differ between the classes by
 no more than chance are left to the backoff, where they say nothing about the class. A word
 too rare to be known counts as its first letters, which related words share. The score
 compares the two log-likelihoods per word.
@@ -44,14 +44,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     examples = labelled.where(F.col("toxic").isin(0, 1)).select(
         F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text")
     )
-    counted = examples.mapInArrow(_count_words, "word long, toxic int, uses long, follows long")
-    words = save(
-        counted.groupBy("word").agg(
-            *[F.sum(F.when(F.col("toxic") == c, F.col("uses")).otherwise(0)).alias(f"uses_{c}") for c in (0, 1)],
-            *[F.bit_or(F.when(F.col("toxic") == c, F.col("follows")).otherwise(0)).alias(f"follows_{c}") for c in (0, 1)],
-        ),
-        "word-counts",
-    )
+    words = save(word_counts(examples), "word-counts")
     weights = _class_weights(words)
     threshold, slope = _calibrated(examples, weights)
     rated = texts_of(docs).mapInArrow(_rater(weights), "doc_id long, evidence double")
@@ -68,8 +61,21 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each word by class, and the words it follows as marks in 64 slots."""
+def word_counts(examples: DataFrame) -> DataFrame:
+    """``uses`` of each word, and ``contexts``: the different words it follows; ``_0`` and ``_1`` by class."""
+    pairs = (
+        examples.mapInArrow(_count_pairs, "word long, previous long, toxic int, uses long")
+        .groupBy("word", "previous")
+        .agg(*[F.sum(F.when(F.col("toxic") == c, F.col("uses")).otherwise(0)).alias(f"uses_{c}") for c in (0, 1)])
+    )
+    return pairs.groupBy("word").agg(
+        *[F.sum(f"uses_{c}").alias(f"uses_{c}") for c in (0, 1)],
+        *[F.count_if(F.col(f"uses_{c}") > 0).alias(f"contexts_{c}") for c in (0, 1)],
+    )
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of each word after each other word, by class."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
@@ -78,59 +84,50 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             previous = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
             previous[bounds[:-1][bounds[:-1] < len(words)]] = 0
-            slot = np.uint64(1) << (previous >> np.uint64(58))
             classes = np.repeat(toxic[row : row + len(bounds) - 1], np.diff(bounds))
             for c, expressions in itertools.product((0, 1), (words, *stems)):
                 chosen = (classes == c) & (expressions != 0)
-                order = np.argsort(expressions[chosen], kind="stable")
-                own = expressions[chosen][order]
+                own, before = expressions[chosen], previous[chosen]
                 if not len(own):
                     continue
-                starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+                order = np.lexsort((before, own))
+                own, before = own[order], before[order]
+                starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (before[1:] != before[:-1])]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(own[starts].view(np.int64)),
+                        pa.array(before[starts].view(np.int64)),
                         pa.array(np.full(len(starts), c, np.int32)),
                         pa.array(np.diff(np.append(starts, len(own)))),
-                        pa.array(np.bitwise_or.reduceat(slot[chosen][order], starts).view(np.int64)),
                     ],
-                    ["word", "toxic", "uses", "follows"],
+                    ["word", "previous", "toxic", "uses"],
                 )
 
 
-def _contexts(uses: str, follows: str):
-    """Different words a word follows, estimated from filled slots; all uses once they are full."""
-    filled = F.bit_count(follows)
-    estimate = -64 * F.log(1 - F.least(filled, F.lit(60)) / 64)
-    return F.when(filled < 60, F.least(F.col(uses).cast("double"), estimate)).otherwise(F.col(uses).cast("double"))
-
-
 def _class_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of class-dependent words and their log-likelihood ratios, toxic to ordinary."""
-    counted = words.select(
-        "word", _contexts("uses_0", "follows_0").alias("ordinary"), _contexts("uses_1", "follows_1").alias("toxic")
-    )
+    counted = words.select("word", *[F.col(c).cast("double").alias(c) for c in words.columns if c != "word"])
+    ordinary, toxic = F.col("contexts_0"), F.col("contexts_1")
     totals = counted.agg(
-        F.sum("ordinary"), F.sum("toxic"), F.count_if(F.col("ordinary") > 0), F.count_if(F.col("toxic") > 0), F.count("*")
+        F.sum(ordinary), F.sum(toxic), F.count_if(ordinary > 0), F.count_if(toxic > 0), F.count("*"), F.sum("uses_0"), F.sum("uses_1")
     ).first()
     if not totals[0] or not totals[1]:
         return np.empty(0, np.int64), np.empty(0)
-    n_ordinary, n_toxic, kinds_ordinary, kinds_toxic, kinds = map(float, totals)
-    both = F.col("ordinary") + F.col("toxic")
-    expected = both * n_toxic / (n_toxic + n_ordinary)
-    rest = both - expected
+    n_ordinary, n_toxic, kinds_ordinary, kinds_toxic, kinds, uses_ordinary, uses_toxic = map(float, totals)
+    uses = F.col("uses_0") + F.col("uses_1")
+    expected = uses * uses_toxic / (uses_toxic + uses_ordinary)
 
     def surprise(seen, due):
         return F.when(seen > 0, seen * F.log(seen / due)).otherwise(0.0)
 
     # Likelihood-ratio statistic; by chance, about one word of all passes the first level.
-    evidence = 2 * (surprise(F.col("toxic"), expected) + surprise(F.col("ordinary"), rest))
-    backoff = both / (n_toxic + n_ordinary)
+    evidence = 2 * (surprise(F.col("uses_1"), expected) + surprise(F.col("uses_0"), uses - expected))
+    backoff = (ordinary + toxic) / (n_toxic + n_ordinary)
 
     def probability(count, total, kinds_of_class):
         return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds_of_class * backoff) / total
 
-    ratio = F.log(probability(F.col("toxic"), n_toxic, kinds_toxic) / probability(F.col("ordinary"), n_ordinary, kinds_ordinary))
+    ratio = F.log(probability(toxic, n_toxic, kinds_toxic) / probability(ordinary, n_ordinary, kinds_ordinary))
     rated = save(counted.select("word", ratio.alias("ratio"), evidence.alias("evidence")), "word-evidence")
     level = 2 * np.log(kinds + 1)
     while rated.where(F.col("evidence") > level).count() > MODEL_WORDS:

@@ -99,6 +99,10 @@ FETCH_LOG_DDL = (
     "window_start date, window_end date, status string, error_text string, attempted_at timestamp"
 )
 
+REGISTRY_SNAPSHOTS_DDL = (
+    "row_id bigint, valid_from date, station_id bigint, registry_name string, position_text string, commune_code string"
+)
+
 TABLE_DDL = {
     "punctuality": PUNCTUALITY_DDL,
     "station_registry": STATION_REGISTRY_DDL,
@@ -109,6 +113,7 @@ TABLE_DDL = {
     "weather_daily": WEATHER_DAILY_DDL,
     "weather_responses": WEATHER_RESPONSES_DDL,
     "fetch_log": FETCH_LOG_DDL,
+    "registry_snapshots": REGISTRY_SNAPSHOTS_DDL,
 }
 
 ROUTE = ["departure_station", "arrival_station", "service"]

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
 import sys
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from trackline.plans.fetch import fetch_and_save
+from trackline.plans import fetch
 from trackline.schemas import EXPORT_RENAMES, schema_of
-from trackline.sources.files import HeaderMismatchError, scan_export, write_export_csv
+from trackline.sources.chunked import TargetFolder, append_in_chunks, loaded_chunks
+from trackline.sources.files import HeaderMismatchError, scan_export, write_csv, write_export_csv
 from trackline.sources.sinks import FolderTransport, prepare_for_load, read_loaded, send_json_chunks
 from trackline.sources.tables import Tables
 
@@ -107,22 +109,106 @@ def test_fetch_resumes_and_retries_failures(spark, tmp_path):
     stations = spark.createDataFrame(
         [(f"S{i}", 40.0 + i, 2.0) for i in range(23)] + [("S0 bis", 40.0, 2.0)], "station string, latitude double, longitude double"
     )
-    start, end = F.lit(dt.date(2024, 1, 1)), F.lit(dt.date(2024, 1, 31))
     calls = tmp_path / "calls"
     calls.mkdir()
     saved = str(tmp_path / "saved")
-    first = fetch_and_save(spark, stations, start, end, CountingFetcher(str(calls), fail=((51.0, 2.0),)), saved, batches_per_wave=2)
+
+    def run(run_no: int, fail: tuple = (), end=dt.date(2024, 1, 31)):
+        requests = fetch.plan_batches(stations, F.lit(dt.date(2024, 1, 1)), F.lit(end)).cache()
+        fetch.fetch_batches(requests, fetch.ask_service(CountingFetcher(str(calls), fail)), saved, run_no)
+        return fetch.saved_answers(spark, saved).where(F.col("run_no") == run_no)
+
+    first = run(1, fail=((51.0, 2.0),))
     got = {(r["batch_no"], r["status"]) for r in first.collect()}
     assert {b for b, _ in got} == {1, 2, 3}
     assert (2, "error") in got and all(s == "ok" for b, s in got if b != 2)
-    assert all(r["rate_limited"] for r in first.where("status = 'error'").collect())
-    assert first.where("status = 'ok'").select(F.min("days")).first()[0] == 31
-    second = fetch_and_save(spark, stations, start, end, CountingFetcher(str(calls)), saved)
+    assert all("429" in r["error_text"] for r in first.where("status = 'error'").collect())
+    assert fetch.asked_positions(first).where("status = 'ok'").select(F.min("days")).first()[0] == 31
+    # The service was asked once for each batch.
+    assert len(list(calls.iterdir())) == 3
+    second = run(2)
     assert second.count() == 10 and {r["status"] for r in second.collect()} == {"ok"}
-    third = fetch_and_save(spark, stations, start, end, CountingFetcher(str(calls)), saved)
-    assert third.count() == 0
-    later = fetch_and_save(spark, stations, start, F.lit(dt.date(2024, 2, 29)), CountingFetcher(str(calls)), saved)
-    assert later.count() == 23
+    assert run(3).count() == 0
+    assert run(4, end=dt.date(2024, 2, 29)).count() == 23
+
+
+def test_damaged_answers_are_asked_for_again(spark, tmp_path):
+    from trackline.sources.files import unreadable_files
+
+    stations = spark.createDataFrame([(f"S{i}", 40.0 + i, 2.0) for i in range(25)], "station string, latitude double, longitude double")
+    day = dt.date(2024, 1, 1)
+    daily = spark.createDataFrame(
+        [(40.0 + i, 2.0, day + dt.timedelta(k), *[1.0] * 9) for i in range(25) if i != 3 for k in (-1, 0, 0, 1)], schema_of("weather_daily")
+    )
+    requests = fetch.plan_batches(stations, F.lit(day), F.lit(dt.date(2024, 1, 31))).cache()
+    ask, folder = fetch.ask_landed(requests, daily), str(tmp_path / "stage")
+    fetch.fetch_batches(requests, ask, folder, run_no=1, last_batch=2)
+    (damaged,) = glob.glob(f"{folder}/answers/run_no=1/batch_no=2/*.parquet")
+    with open(damaged, "r+b") as file:
+        file.truncate(100)
+    assert [r["file_path"].rsplit("/")[-1] for r in unreadable_files(spark, f"{folder}/answers").collect()] == [damaged.rsplit("/")[-1]]
+    fetch.fetch_batches(requests, ask, folder, run_no=2)
+    asked = fetch.asked_positions(fetch.saved_answers(spark, folder)).where("run_no = 2")
+    got = {r["latitude"] - 40: (r["batch_no"], r["status"], r["days"]) for r in asked.collect()}
+    assert got == {3: (1, "error", 0)} | {i: (2 if i < 20 else 3, "ok", 2) for i in range(10, 25)}
+
+
+def test_weather_stage_in_two_runs_equals_one(spark, sf001, tmp_path):
+    from trackline.plans.weather import request_batches, weather_monthly_from_daily
+
+    asked = fetch.weather_stage_resumed(spark, sf001, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "weather_monthly"))
+    assert rows_of(written) == rows_of(weather_monthly_from_daily(spark, sf001))
+    batches = {(r["latitude"], r["longitude"]): r["batch_no"] for r in request_batches(spark, sf001).collect()}
+    with_data = {(r[0], r[1]) for r in Tables(spark, sf001).weather_daily.select("latitude", "longitude").distinct().collect()}
+    half = max(batches.values()) // 2
+    expected = {(1, p, b, "ok" if p in with_data else "error") for p, b in batches.items() if b <= half}
+    expected |= {(2, p, b, "ok" if p in with_data else "error") for p, b in batches.items() if b > half or p not in with_data}
+    assert {(r["run_no"], (r["latitude"], r["longitude"]), r["batch_no"], r["status"]) for r in asked.collect()} == expected
+
+
+def test_refresh_loads_every_row_once(spark, odd, tmp_path):
+    from trackline.plans.publish import TARGET_TABLES, refresh_all_tables, tables_to_publish
+
+    report = refresh_all_tables(spark, odd, str(tmp_path)).collect()
+    assert [r["table_name"] for r in sorted(report, key=lambda r: r["load_order"])] == TARGET_TABLES
+    expected = {name: df.collect() for name, df in tables_to_publish(Tables(spark, odd)).items()}
+    for r in report:
+        rows = expected[r["table_name"]]
+        assert r["row_count"] == len(rows) and r["chunks"] == -(-len(rows) // 500)
+        assert r["missing_values"] == sum(v is None or v != v for row in rows for v in row)
+
+
+class RefusingFolder(TargetFolder):
+    """A target for the test that refuses the third chunk until its marker file exists."""
+
+    def __init__(self, folder: str, marker: str):
+        super().__init__(folder)
+        self.marker = marker
+
+    def send(self, out, chunk_no, records):
+        if chunk_no == 3 and not os.path.exists(self.marker):
+            raise OSError("disk full")
+        super().send(out, chunk_no, records)
+
+
+def test_a_failed_chunk_is_named_and_leaves_the_target_as_it_was(spark, tmp_path):
+    df = spark.range(2350).selectExpr("id", "if(id % 7 = 0, double('nan'), id / 2) AS half", "concat('é\u2028', id) AS name")
+    target = RefusingFolder(str(tmp_path / "target"), str(tmp_path / "marker"))
+    append_in_chunks(df.where("id < 700"), target, "t", ["id"])
+    with pytest.raises(Exception, match="t chunk 3: disk full"):
+        append_in_chunks(df, target, "t", ["id"])
+    assert loaded_chunks(spark, target, "t").count() == 2
+    assert len(glob.glob(f"{tmp_path}/target/t/loads/*")) == 1
+    (tmp_path / "marker").write_text("")
+    append_in_chunks(df, target, "t", ["id"])
+    append_in_chunks(df.limit(0), target, "empty", ["id"])
+    assert loaded_chunks(spark, target, "empty").count() == 0
+    chunks = [json.loads(r["records"]) for r in loaded_chunks(spark, target, "t").collect()]
+    assert sorted(map(len, chunks)) == [200, 350, 500, 500, 500, 500, 500]
+    rows = [(r["id"], r["half"], r["name"]) for c in chunks for r in c]
+    once = [(i, None if i % 7 == 0 else i / 2, f"é\u2028{i}") for i in range(2350)]
+    assert sorted(rows, key=repr) == sorted(once + once[:700], key=repr)
 
 
 def test_inferred_scan_keeps_numbers_numeric_with_na(spark, tmp_path):
@@ -145,13 +231,27 @@ def test_delimited_landing_keeps_codes_as_text(spark, tmp_path):
     out = land_delimited_sources(
         spark, {"communes": (str(com), ","), "departments": (str(dep), ";")}, str(tmp_path / "landed")
     )
-    assert sorted(tuple(r) for r in out.collect()) == [("communes", 1, 6), ("departments", 1, 5)]
+    assert {name: (df.count(), len(df.columns)) for name, df in out.items()} == {"communes": (1, 6), "departments": (1, 5)}
     landed = spark.read.parquet(str(tmp_path / "landed" / "communes"))
     assert landed.first()["com"] == "01053"
     with pytest.raises(FileNotFoundError):
         land_delimited_sources(spark, {"communes": (str(tmp_path / "absent.csv"), ",")}, str(tmp_path / "x"))
 
 
+def test_delimited_landing_keeps_line_breaks_and_undeclared_columns(spark, tmp_path):
+    from trackline.plans.stages import profile_delimited_sources
+
+    # Made-up texts with every kind of line break, quotes and outer spaces.
+    texts = ["a\nb", "a\r\nb", "\r", "a\x0b\x0c\x85\u2028b", ' "x"; ', "\t01", None]
+    folder = tmp_path / "departments"
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "surface int, department_name string"), str(folder))
+    got = profile_delimited_sources(spark, {"departments": (str(folder), ",")}, str(tmp_path / "landed"))
+    assert rows_of(got) == sorted([("departments", "department_name", 7, 1, sum(len(t) for t in texts if t)), ("departments", "surface", 7, 0, 7)], key=repr)
+    landed = spark.read.parquet(str(tmp_path / "landed" / "departments"))
+    assert landed.dtypes == [("department_name", "string"), ("surface", "string")]
+    assert {int(r["surface"]): r["department_name"] for r in landed.collect()} == dict(enumerate(texts))
+
+
 def test_write_batches_replaces_only_rewritten_batch(spark, tmp_path):
     from trackline.sources.files import write_batches
 

@@ -27,6 +27,29 @@ def missing_counts(df: DataFrame, count_nan: bool = True) -> DataFrame:
     )
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: the table's rows, the column's nulls, and the characters of its texts.
+
+    ``characters`` counts Unicode code points, 0 where a text column has none; it is null for other types. A single
+    aggregation pass covers all columns.
+    """
+    figures = []
+    for f in df.schema.fields:
+        text = isinstance(f.dataType, T.StringType)
+        characters = F.coalesce(F.sum(F.char_length(F.col(f.name))), F.lit(0)) if text else F.lit(None)
+        figures.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.count_if(F.col(f.name).isNull()).alias("missing"),
+                characters.cast("bigint").alias("characters"),
+            )
+        )
+    wide = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*figures).alias("_columns"))
+    return wide.select(F.lit(table_name).alias("table_name"), "row_count", F.inline("_columns")).select(
+        "table_name", "column_name", "row_count", "missing", "characters"
+    )
+
+
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name, row_count and column_count."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(

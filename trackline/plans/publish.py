@@ -4,22 +4,32 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.plans.geography import info_geo_from_tables
+from trackline.plans.stages import REQUIRED_COLUMNS, check_inputs, land_sources, write_transformed
 from trackline.plans.stations import stations_from_tables
-from trackline.plans.weather import monthly_from_daily
+from trackline.plans.weather import monthly_for_stations, monthly_from_daily, observations_in_window, window_bounds
 from trackline.schemas import EXPORT_RENAMES
 from trackline.session import work_path
+from trackline.sources.chunked import TargetFolder, append_in_chunks, loaded_chunks
+from trackline.sources.files import write_sorted_parquet
 from trackline.sources.sinks import prepare_for_load, send_json_chunks, write_json_chunks
 from trackline.sources.tables import Tables
 
 # Target table names, in load order.
 TARGET_TABLES = ["regularite_liaisons", "weather_monthly", "info_geo", "stations_clean"]
 
+# What a refresh needs besides the columns of the transform stage.
+REFRESH_COLUMNS = REQUIRED_COLUMNS | {
+    "station_aliases": ["station", "match_name"],
+    "excluded_stations": ["station"],
+    "weather_daily": ["latitude", "longitude", "obs_date"],
+}
+
 
 def publish(tables: Mapping[str, DataFrame], send: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Append each table in order through ``send``; returns rows and chunks sent per table."""
@@ -59,3 +69,42 @@ def publish_tables(spark: SparkSession, source_dir: str, transport=None) -> Data
     else:
         send = partial(write_json_chunks, folder=work_path(spark, "published", uuid.uuid4().hex))
     return publish(tables_to_publish(Tables(spark, source_dir)), send)
+
+
+def loaded_figures(spark: SparkSession, target: TargetFolder, name: str, df: DataFrame) -> DataFrame:
+    """What a target table holds: its rows, their nulls over all columns, and the chunks they came in."""
+    ready = prepare_for_load(df, EXPORT_RENAMES)
+    schema = ", ".join(f"`{column}` {kind}" for column, kind in ready.dtypes)
+    chunks = loaded_chunks(spark, target, name).select(F.from_json("records", f"array<struct<{schema}>>").alias("rows"))
+
+    def missing(row):
+        return sum((row[c].isNull().cast("bigint") for c in ready.columns), F.lit(0).cast("bigint"))
+
+    nulls = F.aggregate("rows", F.lit(0).cast("bigint"), lambda total, row: total + missing(row))
+    figures = {"row_count": F.sum(F.size("rows")), "missing_values": F.sum(nulls), "chunks": F.count(F.lit(1))}
+    return chunks.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(c) for c, v in figures.items()])
+
+
+def refresh_all_tables(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Run all stages, each on what the one before wrote, and load the four published tables.
+
+    Inputs are checked before any work. Returns what each target table holds, read back from it.
+    """
+    check_inputs(spark, source_dir, REFRESH_COLUMNS)
+    folder = folder or work_path(spark, "refresh", uuid.uuid4().hex)
+    t = Tables(spark, source_dir, **land_sources(spark, source_dir, f"{folder}/raw"))
+    made = write_transformed(t, f"{folder}/processed")
+    daily = observations_in_window(t.weather_daily, *window_bounds(made["punctuality_clean"]))
+    monthly = monthly_for_stations(daily, made["stations_clean"])
+    by_month = ["station", "month"]
+    monthly = write_sorted_parquet(monthly, f"{folder}/processed/weather_monthly", by_month)
+
+    place = ["station", "latitude", "longitude"]
+    tables = [(made["punctuality_clean"], ["row_id"]), (monthly, by_month), (made["info_geo"], place), (made["stations_clean"], place)]
+    target = TargetFolder(f"{folder}/published")
+    reports = []
+    for load_order, (name, (df, order)) in enumerate(zip(TARGET_TABLES, tables, strict=True), 1):
+        append_in_chunks(df, target, name, order, EXPORT_RENAMES)
+        figures = loaded_figures(spark, target, name, df)
+        reports.append(figures.select(F.lit(load_order).alias("load_order"), F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)

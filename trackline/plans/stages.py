@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.operators.cleaning import drop_incomplete
-from trackline.operators.quality import column_presence, missing_counts, require_columns, table_shape
+from trackline.operators.quality import column_presence, column_profile, missing_counts, require_columns, table_shape
 from trackline.plans.analysis import GEO_SQL_CTE as INFO_GEO_SQL_BODY
 from trackline.plans.geography import INFO_GEO_COLUMNS, info_geo_joined
 from trackline.plans.stations import reference_from_tables, stations_clean
-from trackline.schemas import schema_of
-from trackline.sources.files import write_parquet
+from trackline.schemas import TABLE_DDL, schema_of
+from trackline.sources.files import scan_csv, write_parquet
 from trackline.sources.tables import Tables, table_path
 from trackline.session import work_path
 
@@ -73,34 +74,31 @@ def shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def land_sources(spark: SparkSession, source_dir: str, target_dir: str, names: Sequence[str] = RAW_SOURCES) -> DataFrame:
+def land_sources(
+    spark: SparkSession, source_dir: str, target_dir: str, names: Sequence[str] = RAW_SOURCES
+) -> dict[str, DataFrame]:
     """Read each source by its declared schema and land it as a table, overwriting the copy.
 
-    Every source is checked before anything is written. Returns each landed table's shape.
+    Every source is checked before anything is written. Columns that the schema does not
+    declare are kept as they are. Returns the landed tables by name.
     """
     found = table_columns(spark, source_dir, names)
     missing = [n for n in names if found[n] is None]
     if missing:
         raise FileNotFoundError("missing sources: " + ", ".join(missing))
-    landed = {}
-    for name in names:
-        df = spark.read.schema(schema_of(name)).parquet(table_path(source_dir, name))
-        landed[name] = write_parquet(df, f"{target_dir.rstrip('/')}/{name}")
-    return shapes(landed)
+    sources = {name: spark.read.parquet(table_path(source_dir, name)) for name in names}
+    return _landed(sources, target_dir)
 
 
 def land_delimited_sources(
     spark: SparkSession, sources: Mapping[str, tuple[str, str]], target_dir: str
-) -> DataFrame:
+) -> dict[str, DataFrame]:
     """Land delimited sources (``name -> (path, separator)``) as typed tables.
 
     Every source must exist before anything is written (one error lists all missing
     ones). Known tables are read with their declared schema bound by header name, text
-    staying text; others are read as text. Returns each landed table's shape.
+    staying text; all other columns are kept as text. Returns the landed tables by name.
     """
-    from trackline.sources.files import scan_csv
-    from trackline.schemas import TABLE_DDL
-
     missing = []
     for name, (path, _) in sources.items():
         try:
@@ -109,27 +107,41 @@ def land_delimited_sources(
             missing.append(f"{name} ({path})")
     if missing:
         raise FileNotFoundError("missing sources: " + ", ".join(missing))
+    return _landed({name: scan_csv(spark, path, sep=sep) for name, (path, sep) in sources.items()}, target_dir)
+
+
+def profile_delimited_sources(spark: SparkSession, sources: Mapping[str, tuple[str, str]], target_dir: str) -> DataFrame:
+    """Land delimited sources, then profile every landed column: rows, nulls and characters of text."""
+    landed = land_delimited_sources(spark, sources, target_dir)
+    return functools.reduce(DataFrame.unionByName, [column_profile(df, name) for name, df in landed.items()])
+
+
+def _landed(sources: Mapping[str, DataFrame], target_dir: str) -> dict[str, DataFrame]:
+    """Write each source with its declared columns first, in their types, then all others."""
     landed = {}
-    for name, (path, sep) in sources.items():
-        raw = scan_csv(spark, path, sep=sep)
-        if name in TABLE_DDL:
-            declared = schema_of(name)
-            raw = raw.select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in declared.fields],
-                *[c for c in raw.columns if c not in declared.fieldNames()],
-            )
-        landed[name] = write_parquet(raw, f"{target_dir.rstrip('/')}/{name}")
-    return shapes(landed)
+    for name, df in sources.items():
+        declared = schema_of(name).fields if name in TABLE_DDL else []
+        known = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared if f.name in df.columns]
+        others = [c for c in df.columns if c not in {f.name for f in declared}]
+        landed[name] = write_parquet(df.select(*known, *others), f"{target_dir.rstrip('/')}/{name}")
+    return landed
 
 
 def run_transform(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
     """Check inputs, then write station_reference, stations_clean, info_geo and punctuality_clean.
 
-    Missing values per info_geo column, before and after incomplete rows are dropped, are
-    written beside the tables as info_geo_missing. Returns the row count of each table.
+    Returns the row count of each table.
     """
     check_inputs(spark, source_dir)
-    t = Tables(spark, source_dir)
+    return shapes(write_transformed(Tables(spark, source_dir), target_dir)).select("table_name", "row_count")
+
+
+def write_transformed(t: Tables, target_dir: str) -> dict[str, DataFrame]:
+    """Write the station and geography tables and the fact copy; returns them by name.
+
+    Missing values per info_geo column, before and after incomplete rows are dropped, are
+    written beside the tables as info_geo_missing.
+    """
     base = target_dir.rstrip("/")
     reference = write_parquet(reference_from_tables(t), f"{base}/station_reference")
     clean = write_parquet(stations_clean(reference), f"{base}/stations_clean")
@@ -142,8 +154,7 @@ def run_transform(spark: SparkSession, source_dir: str, target_dir: str) -> Data
     )
     write_parquet(profile, f"{base}/info_geo_missing")
     fact = write_parquet(t.punctuality, f"{base}/punctuality_clean")
-    written = {"station_reference": reference, "stations_clean": clean, "info_geo": geo, "punctuality_clean": fact}
-    return shapes(written).select("table_name", "row_count")
+    return {"station_reference": reference, "stations_clean": clean, "info_geo": geo, "punctuality_clean": fact}
 
 
 # Jobs -----------------------------------------------------------------------------------
@@ -163,7 +174,7 @@ def table_shapes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the four raw sources as typed tables and report each one's shape."""
-    return land_sources(spark, source_dir, work_path(spark, "raw"))
+    return shapes(land_sources(spark, source_dir, work_path(spark, "raw")))
 
 
 def transform_all(spark: SparkSession, source_dir: str) -> DataFrame:

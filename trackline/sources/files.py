@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,9 +144,29 @@ def scan_export(
 
 
 def scan_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every saved batch below ``path``; no saved batch gives an empty table."""
+    """Read every saved batch below ``path``; no saved batch gives an empty table.
+
+    Files that can't be read, as after a crash or a damaged disk, are left out.
+    """
+    return _or_empty(spark, lambda: spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path), schema)
+
+
+def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet files below ``path`` that ``scan_batches`` leaves out, as ``file_path``."""
+    name = F.col("_metadata.file_path").alias("file_path")
+
+    def listed() -> DataFrame:
+        below = spark.read.option("recursiveFileLookup", "true").option("ignoreCorruptFiles", "true")
+        every = below.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select(name)
+        return every.join(below.schema("_any int").parquet(path).select(name).distinct(), "file_path", "left_anti")
+
+    return _or_empty(spark, listed, T.StructType([T.StructField("file_path", T.StringType())]))
+
+
+def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType) -> DataFrame:
+    """What ``read`` returns, or an empty table where its path does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)

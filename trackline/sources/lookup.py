@@ -92,8 +92,3 @@ def _base(batch_no: int, m: dict) -> dict:
         "end_date": m["end_date"],
         "timezone": m["timezone"],
     }
-
-
-# Columns that identify a request: a saved response answers only the same position, window
-# and time zone (the variable list is fixed).
-REQUEST_KEY = ["latitude", "longitude", "start_date", "end_date", "timezone"]

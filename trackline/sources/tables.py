@@ -23,11 +23,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessors for the input tables below ``source_dir``."""
+    """Lazy accessors for the input tables below ``source_dir``; those given as ``landed`` replace them."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, **landed: DataFrame):
         self.spark = spark
         self.source_dir = source_dir
+        self.__dict__.update(landed)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -77,10 +77,12 @@ class FormatAutomaton:
                     self.next[a][symbol] = child
 
     def likelihood(self, text: str) -> float:
-        """Mean natural log-probability per character; unseen continuations cost about 7."""
+        """Mean natural log-probability per character, with that of ending there; unseen continuations cost about 7."""
         state, total = 0, 0.0
         for character, symbol in zip(text, symbols(text), strict=True):
             seen = self.counts[state]
             total += math.log((seen[symbol] + 1e-3) / (sum(seen.values()) + 1)) - math.log(_CLASS_SIZES.get(symbol, 1))
             state = self.next[state].get(symbol, 0)
-        return total / max(1, len(text))
+        last = self.counts[state]
+        total += math.log((last[_END] + 1e-3) / (sum(last.values()) + 1))
+        return total / (len(text) + 1)

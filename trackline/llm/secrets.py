@@ -27,11 +27,12 @@ ASSIGNED = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
-PLAIN = re.compile(r"([A-Za-z]*)([0-9]*)")
+# Words, numbers and words with a number, alone or joined as in paths and names.
+PLAIN = re.compile(r"[A-Za-z]*[0-9]*(?:[+/_=-]+[A-Za-z]*[0-9]*)*")
 KINDS = ("assign", "access", "hex", "format")
 EXAMPLES = 400
-# Of longer examples, the beginning is learned.
-EXAMPLE_LENGTH = 200
+# Longer values are no examples; shorter ones are learned whole.
+LONGEST_EXAMPLE = 256
 # Share of the examples that score below the acceptance threshold.
 REJECTED_EXAMPLES = 0.02
 
@@ -47,8 +48,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     by commas; and ``base_spans``, the same without those found by format. Null and empty
     texts have no spans. A corpus without assigned values has no format to learn.
 
-    The format is learned from at most ``EXAMPLES`` distinct values, those with the smallest
-    hashes; it is applied to every string of every document.
+    The format is learned from at most ``EXAMPLES`` distinct values of up to ``LONGEST_EXAMPLE``
+    characters, those with the smallest hashes; it is applied to every string of every document, in
+    time proportional to its length.
     """
     texts = texts_of(docs)
     examples = [row.value for row in _examples(texts).collect()]
@@ -71,8 +73,7 @@ def _examples(texts: DataFrame) -> DataFrame:
         named |= lower.contains(name)
     value = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_=-]{8,})"""
     values = texts.where(named).select(F.explode(F.regexp_extract_all("text", F.lit(value), F.lit(1))).alias("value"))
-    values = values.select(F.substring("value", 1, EXAMPLE_LENGTH).alias("value"))
-    return values.distinct().orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
+    return values.where(F.length("value") <= LONGEST_EXAMPLE).distinct().orderBy(F.xxhash64("value"), "value").limit(EXAMPLES)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -86,9 +87,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def plain_likelihood(text: str) -> float:
-    """Mean log-probability per character of a word, a number or a word and its number; else minus infinity."""
-    parts = PLAIN.fullmatch(text)
-    return -(len(parts[1]) * math.log(26) + len(parts[2]) * math.log(10)) / len(text) if parts else -math.inf
+    """Mean log-probability per character of plain words and numbers, joined or not; else minus infinity."""
+    if not PLAIN.fullmatch(text):
+        return -math.inf
+    letters, digits = sum(map(str.isalpha, text)), sum(map(str.isdigit, text))
+    return -(letters * math.log(26) + digits * math.log(10) + (len(text) - letters - digits) * math.log(5)) / len(text)
 
 
 def _other_spans(text: str, in_format: Callable[[str], bool] | None, known: list[Span]) -> list[Span]:
@@ -99,12 +102,15 @@ def _other_spans(text: str, in_format: Callable[[str], bool] | None, known: list
         keys = [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 32]
     if in_format is None:
         return keys
-    taken = known + keys
-    return keys + [
-        (m.start(), 3, m.end())
-        for m in strings
-        if in_format(m[0]) and all(m.end() <= start or end <= m.start() for start, _, end in taken)
-    ]
+    taken = iter(sorted(known + keys))
+    span, covered, found = next(taken, None), 0, []
+    # Both lists are in order of their starts, so one pass over them compares all.
+    for m in strings:
+        while span and span[0] < m.end():
+            covered, span = max(covered, span[2]), next(taken, None)
+        if covered <= m.start() and in_format(m[0]):
+            found.append((m.start(), 3, m.end()))
+    return keys + found
 
 
 def _scanner(examples: list[str]):

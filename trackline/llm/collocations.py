@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackline.llm.counting import combined
 from trackline.llm.tables import save
 from trackline.llm.word_hashes import hash_words, keys, mix, text_slices
 from trackline.sources.tables import read_table
@@ -31,7 +32,6 @@ GROUP_SUFFIXES, LARGE_PREFIX = 1 << 17, 1 << 14
 # Marked prefixes are told to the tasks as bits of their hashes: 16 MB whatever the corpus. Two
 # prefixes that share a bit cost some more suffixes, never a count.
 MARK_BITS = 27
-COMBINED_ROWS = 1 << 21
 
 
 def collocations(docs: DataFrame, least_count: int = 100, top: int = 2000) -> DataFrame:
@@ -122,35 +122,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def _added_up(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-    """One row per hash of all parts (hashes, uses, further columns), with the sum of its uses."""
-    hashes, uses = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    return ordered[starts], np.add.reduceat(uses[order], starts), pa.concat_tables([p[2] for p in parts]).take(order[starts])
-
-
-def _combined(parts: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """Add up equal hashes over many texts before they are sent, ``COMBINED_ROWS`` rows at a time."""
-    waiting, rows = [], 0
-    for part in parts:
-        waiting.append(part)
-        rows += len(part[0])
-        if rows >= COMBINED_ROWS:
-            waiting = [_added_up(waiting)]
-            rows = len(waiting[0][0])
-            if rows >= COMBINED_ROWS // 2:
-                yield from _with_counts(*waiting.pop())
-                rows = 0
-    if rows:
-        yield from _with_counts(*_added_up(waiting))
-
-
-def _with_counts(_, uses: np.ndarray, table: pa.Table) -> Iterator[pa.RecordBatch]:
-    yield from table.append_column("uses", pa.array(uses)).combine_chunks().to_batches(max_chunksize=1 << 16)
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each prefix of two words occurs."""
 
@@ -160,7 +131,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found = prefixes[joined]
                 yield found, np.ones(len(found), np.int64), pa.table({"prefix": found.view(np.int64)})
 
-    return _combined(parts())
+    return combined(parts())
 
 
 def _suffixes(marks, groups: int):
@@ -192,7 +163,7 @@ def _suffixes(marks, groups: int):
                 }
                 yield distinct, uses, pa.table(columns)
 
-    return lambda batches: _combined(parts(batches))
+    return lambda batches: combined(parts(batches))
 
 
 def _phrases(data: np.ndarray, starts: np.ndarray, first: np.ndarray, length: np.ndarray) -> pa.Array:

@@ -32,6 +32,7 @@ GROUP_SUFFIXES, LARGE_PREFIX = 1 << 17, 1 << 14
 # Marked prefixes are told to the tasks as bits of their hashes: 16 MB whatever the corpus. Two
 # prefixes that share a bit cost some more suffixes, never a count.
 MARK_BITS = 27
+SLICE_BYTES = 1 << 20
 
 
 def collocations(docs: DataFrame, least_count: int = 100, top: int = 2000) -> DataFrame:
@@ -100,7 +101,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.nd
     for lang in pc.unique(batch.column("lang")).to_pylist():
         texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
         seed = np.uint64(zlib.crc32(lang.encode()))
-        for _, data, offsets in text_slices(texts):
+        for _, data, offsets in text_slices(texts, SLICE_BYTES):
             words, _ = hash_words(data, offsets, SEPARATORS)
             if not len(words):
                 continue

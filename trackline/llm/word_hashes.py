@@ -109,8 +109,8 @@ def window_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
         return mix(result + np.minimum(counts[owner], size).astype(np.uint64)), out_bounds
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about ``SLICE_BYTES``: first row, bytes, offsets.
+def text_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a text column into runs of rows of about ``slice_bytes``: first row, bytes, offsets.
 
     One longer text forms a run of its own, so memory is bounded by the longest text.
     """
@@ -125,7 +125,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nda
         data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.empty(0, np.uint8)
         at = 0
         while at < len(chunk):
-            end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[at] + slice_bytes, side="right")) - 1
             end = min(max(end, at + 1), len(chunk))
             yield base + at, data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
             at = end

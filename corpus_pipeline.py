@@ -1,12 +1,13 @@
 """Preparing a corpus for training: filter, deduplicate, decontaminate, mix, write token files.
 
 Each stage takes the documents that the one before it kept and returns documents with the
-same columns; the last one returns the index of the token files it wrote.
+same columns; the last one returns the index of the token files it wrote. Documents without an
+id are judged like all others; those of equal text share their fate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.llm.decontamination import contaminated
@@ -20,27 +21,30 @@ from trackline.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resampling towards good text rejects."""
-    judged = resample_by_labels(docs, read_table(spark, sf_dir, "labels"))
+    judged = resample_by_labels(_identified(docs), read_table(spark, sf_dir, "labels"))
     return _without(docs, judged.where(~F.col("kept")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of several rows with one id, the one with the smallest text stays.
+    Of several rows with one id, the one with the smallest text stays. A document without an id stays only
+    where no other of its group has one.
     """
-    kept = _without(docs, document_components(docs).where(~F.col("kept")))
-    repeated = save(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = _without(docs, document_components(_identified(docs)).where(~F.col("kept")))
+    keyed = kept.withColumn("_key", _key())
+    repeated = save(keyed.groupBy("_key").count().where("count > 1").select("_key"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    several = kept.join(repeated, "doc_id", "left_semi")
-    first = several.groupBy("doc_id").agg(F.min(F.struct("text", *[c for c in docs.columns if c not in ("doc_id", "text")])).alias("_row"))
-    return _without(kept, repeated).unionByName(first.select("doc_id", "_row.*").select(docs.columns))
+    several = keyed.join(repeated, "_key", "left_semi")
+    first = several.groupBy("_key").agg(F.min(F.struct("text", *[c for c in docs.columns if c != "text"])).alias("_row"))
+    single = keyed.join(sent_if_small(repeated), "_key", "left_anti")
+    return single.select(docs.columns).unionByName(first.select("_row.*").select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    return _without(docs, contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, contaminated(_identified(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _key() -> Column:
+    """The document's id; without one, a number above all real ids that depends on the text."""
+    return F.coalesce(F.col("doc_id"), F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62)))
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is not among the rejected; rows without an id stay."""
-    ids = save(rejected.select("doc_id").distinct(), "rejected-ids")
-    return docs.join(sent_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+    """Rows of ``docs`` whose id, or stand-in for it, is not among the rejected."""
+    ids = save(rejected.select(F.col("doc_id").alias("_key")).distinct(), "rejected-ids")
+    return docs.withColumn("_key", _key()).join(sent_if_small(ids), "_key", "left_anti").select(docs.columns)

@@ -11,7 +11,6 @@ compares the two log-likelihoods per word.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,13 +25,15 @@ from trackline.sources.tables import read_table
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 # Bytes of the word beginnings that stand in for unknown words, longest first.
 STEMS = (8, 6)
+LEVELS = ["word", *[f"stem_{size}" for size in STEMS]]
 DISCOUNT = 0.75
-# The most words a model sent to the tasks may hold (16 bytes each); a larger vocabulary is
-# reduced by asking for stronger evidence of a difference between the classes.
-MODEL_WORDS = 1 << 21
+# Word uses held back in a task before they are sent, about 60 bytes each.
+HELD_ROWS = 1 << 21
+# A model of up to so many words (16 bytes each) is sent to the tasks; a larger one is joined to the texts' words.
+SENT_WORDS = 1 << 21
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, sent_words: int = SENT_WORDS) -> DataFrame:
     """Score every document's whole text with models learned from ``labelled``.
 
     ``docs`` has ``doc_id`` and ``text``, ``labelled`` has ``text`` and ``toxic`` (0 or 1; other
@@ -44,12 +45,12 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     examples = labelled.where(F.col("toxic").isin(0, 1)).select(
         F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text")
     )
-    words = save(word_counts(examples), "word-counts")
-    weights = _class_weights(words)
-    threshold, slope = _calibrated(examples, weights)
-    rated = texts_of(docs).mapInArrow(_rater(weights), "doc_id long, evidence double")
+    weights = save(_class_weights(save(word_counts(examples), "word-counts")), "word-weights")
+    with_evidence = _sent_model(weights) if weights.count() <= sent_words else _joined_model(weights)
+    threshold, slope = _calibrated(with_evidence(examples))
     score = 1 / (1 + F.exp(-slope * (F.col("evidence") - threshold)))
-    return rated.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    rated = with_evidence(texts_of(docs)).select("doc_id", score.alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,20 +63,24 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def word_counts(examples: DataFrame) -> DataFrame:
-    """``uses`` of each word, and ``contexts``: the different words it follows; ``_0`` and ``_1`` by class."""
-    pairs = (
-        examples.mapInArrow(_count_pairs, "word long, previous long, toxic int, uses long")
-        .groupBy("word", "previous")
-        .agg(*[F.sum(F.when(F.col("toxic") == c, F.col("uses")).otherwise(0)).alias(f"uses_{c}") for c in (0, 1)])
-    )
-    return pairs.groupBy("word").agg(
-        *[F.sum(f"uses_{c}").alias(f"uses_{c}") for c in (0, 1)],
-        *[F.count_if(F.col(f"uses_{c}") > 0).alias(f"contexts_{c}") for c in (0, 1)],
+    """``uses`` of each word, and ``contexts``: the different words it follows; ``_0`` and ``_1`` by class.
+
+    Words that come before are told apart by 32 bits of their hashes.
+    """
+    found = examples.mapInArrow(_words_after, "word long, toxic int, uses long, previous array<int>").repartition("word")
+    pairs = found.select("word", "toxic", "uses", F.posexplode("previous").alias("place", "previous"))
+    # A row's uses count once, with the first of its words before.
+    uses = [F.sum(F.when((F.col("toxic") == c) & (F.col("place") == 0), F.col("uses")).otherwise(0)).alias(f"uses_{c}") for c in (0, 1)]
+    seen = [F.max((F.col("toxic") == c).cast("long")).alias(f"seen_{c}") for c in (0, 1)]
+    # Dealt by word once, the rows need no further shuffle for either step.
+    return pairs.groupBy("word", "previous").agg(*uses, *seen).groupBy("word").agg(
+        *[F.sum(f"uses_{c}").alias(f"uses_{c}") for c in (0, 1)], *[F.sum(f"seen_{c}").alias(f"contexts_{c}") for c in (0, 1)]
     )
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of each word after each other word, by class."""
+def _words_after(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word and class with its uses and the different words before it, over many texts at a time."""
+    waiting, rows = [], 0
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         for row, data, offsets in text_slices(batch.column("text")):
@@ -84,35 +89,42 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             previous = np.concatenate([np.zeros(1, np.uint64), words[:-1]])
             previous[bounds[:-1][bounds[:-1] < len(words)]] = 0
-            classes = np.repeat(toxic[row : row + len(bounds) - 1], np.diff(bounds))
-            for c, expressions in itertools.product((0, 1), (words, *stems)):
-                chosen = (classes == c) & (expressions != 0)
-                own, before = expressions[chosen], previous[chosen]
-                if not len(own):
-                    continue
-                order = np.lexsort((before, own))
-                own, before = own[order], before[order]
-                starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (before[1:] != before[:-1])]))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(own[starts].view(np.int64)),
-                        pa.array(before[starts].view(np.int64)),
-                        pa.array(np.full(len(starts), c, np.int32)),
-                        pa.array(np.diff(np.append(starts, len(own)))),
-                    ],
-                    ["word", "previous", "toxic", "uses"],
-                )
-
-
-def _class_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of class-dependent words and their log-likelihood ratios, toxic to ordinary."""
+            previous = previous.astype(np.uint32).view(np.int32)
+            classes = np.repeat(toxic[row : row + len(bounds) - 1], np.diff(bounds)).astype(np.int32)
+            for expressions in (words, *stems):
+                used = expressions != 0
+                waiting.append((expressions[used].view(np.int64), classes[used], previous[used]))
+                rows += len(waiting[-1][0])
+            if rows >= HELD_ROWS:
+                yield _grouped(waiting)
+                waiting, rows = [], 0
+    if rows:
+        yield _grouped(waiting)
+
+
+def _grouped(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    word, toxic, previous = (np.concatenate([p[k] for p in parts]) for k in range(3))
+    order = np.lexsort((previous, toxic, word))
+    word, toxic, previous = word[order], toxic[order], previous[order]
+    first = np.ones(len(word), bool)
+    first[1:] = (word[1:] != word[:-1]) | (toxic[1:] != toxic[:-1])
+    starts = np.flatnonzero(first)
+    first[1:] |= previous[1:] != previous[:-1]
+    different = np.concatenate([[0], np.cumsum(first)])
+    lists = pa.ListArray.from_arrays(pa.array(different[np.append(starts, len(word))].astype(np.int32)), pa.array(previous[first]))
+    columns = [pa.array(word[starts]), pa.array(toxic[starts]), pa.array(np.diff(np.append(starts, len(word)))), lists]
+    return pa.RecordBatch.from_arrays(columns, ["word", "toxic", "uses", "previous"])
+
+
+def _class_weights(words: DataFrame) -> DataFrame:
+    """Class-dependent words and their log-likelihood ratios, toxic to ordinary: ``word``, ``ratio``."""
     counted = words.select("word", *[F.col(c).cast("double").alias(c) for c in words.columns if c != "word"])
     ordinary, toxic = F.col("contexts_0"), F.col("contexts_1")
     totals = counted.agg(
         F.sum(ordinary), F.sum(toxic), F.count_if(ordinary > 0), F.count_if(toxic > 0), F.count("*"), F.sum("uses_0"), F.sum("uses_1")
     ).first()
     if not totals[0] or not totals[1]:
-        return np.empty(0, np.int64), np.empty(0)
+        return words.limit(0).select("word", F.lit(0.0).alias("ratio"))
     n_ordinary, n_toxic, kinds_ordinary, kinds_toxic, kinds, uses_ordinary, uses_toxic = map(float, totals)
     uses = F.col("uses_0") + F.col("uses_1")
     expected = uses * uses_toxic / (uses_toxic + uses_ordinary)
@@ -128,56 +140,67 @@ def _class_weights(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return (F.greatest(count - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds_of_class * backoff) / total
 
     ratio = F.log(probability(toxic, n_toxic, kinds_toxic) / probability(ordinary, n_ordinary, kinds_ordinary))
-    rated = save(counted.select("word", ratio.alias("ratio"), evidence.alias("evidence")), "word-evidence")
-    level = 2 * np.log(kinds + 1)
-    while rated.where(F.col("evidence") > level).count() > MODEL_WORDS:
-        level *= 1.5
-    model = rated.where(F.col("evidence") > level).select("word", "ratio").orderBy("word").toPandas()
-    return model["word"].to_numpy(), model["ratio"].to_numpy()
-
-
-def _evidence(batch: pa.RecordBatch, weights: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-    """Mean log-likelihood ratio per word of each text."""
-    known, ratios = weights
-    for row, data, offsets in text_slices(batch.column("text")):
-        expressions, bounds = hash_words_and_stems(data, offsets, SEPARATORS, STEMS)
-        values = np.zeros(len(expressions[0]))
-        for hashes in reversed(expressions if len(known) else []):
-            hashes = hashes.view(np.int64)
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            values = np.where(known[at] == hashes, ratios[at], values)
-        sums = np.concatenate([[0.0], np.cumsum(values)])
-        yield row, (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
-
-
-def _rater(weights: tuple[np.ndarray, np.ndarray]):
+    return counted.where(evidence > 2 * np.log(kinds + 1)).select("word", ratio.alias("ratio"))
+
+
+def _sent_model(weights: DataFrame):
+    """Adds to each text its ``evidence``, the mean log-likelihood ratio per word; the model goes to every task."""
+    model = weights.orderBy("word").toPandas()
+    known, ratios = model["word"].to_numpy(), model["ratio"].to_numpy()
+
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, evidence in _evidence(batch, weights):
-                ids = batch.column("doc_id").slice(row, len(evidence))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(evidence)], ["doc_id", "evidence"])
+            for row, data, offsets in text_slices(batch.column("text")):
+                expressions, bounds = hash_words_and_stems(data, offsets, SEPARATORS, STEMS)
+                values = np.zeros(len(expressions[0]))
+                for hashes in reversed(expressions if len(known) else []):
+                    hashes = hashes.view(np.int64)
+                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    values = np.where(known[at] == hashes, ratios[at], values)
+                sums = np.concatenate([[0.0], np.cumsum(values)])
+                evidence = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+                own = batch.column(0).slice(row, len(evidence))
+                yield pa.RecordBatch.from_arrays([own, pa.array(evidence)], [batch.schema.names[0], "evidence"])
 
-    return rate
+    return lambda texts: texts.mapInArrow(rate, f"{texts.columns[0]} {texts.dtypes[0][1]}, evidence double")
 
 
-def _calibrated(examples: DataFrame, weights: tuple[np.ndarray, np.ndarray]) -> tuple[float, float]:
-    """The evidence that separates the labelled classes with fewest errors, and the slope there."""
+def _joined_model(weights: DataFrame):
+    """As ``_sent_model``, for a model of any size: the words of each text meet their weights in joins."""
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, evidence in _evidence(batch, weights):
-                toxic = batch.column("toxic").slice(row, len(evidence))
-                yield pa.RecordBatch.from_arrays([toxic, pa.array(np.round(evidence, 3))], ["toxic", "evidence"])
+            for row, data, offsets in text_slices(batch.column("text")):
+                expressions, bounds = hash_words_and_stems(data, offsets, SEPARATORS, STEMS)
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) + row
+                texts = batch.column("text_hash").take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([texts, *[pa.array(e.view(np.int64)) for e in expressions]], ["text_hash", *LEVELS])
+
+    def rate(texts: DataFrame) -> DataFrame:
+        own = texts.columns[0]
+        hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+        # Equal texts have equal means, however many of them there are.
+        words = hashed.select("text_hash", "text").mapInArrow(spread, ", ".join(f"{c} long" for c in ["text_hash", *LEVELS]))
+        words = words.groupBy("text_hash", *LEVELS).agg(F.count("*").alias("uses"))
+        for level in LEVELS:
+            words = words.join(weights.select(F.col("word").alias(level), F.col("ratio").alias(f"{level}_ratio")), level, "left")
+        ratio = F.coalesce(*[f"{level}_ratio" for level in LEVELS], F.lit(0.0))
+        means = words.groupBy("text_hash").agg((F.sum(ratio * F.col("uses")) / F.sum("uses")).alias("mean"))
+        return hashed.join(means, "text_hash", "left").select(own, F.coalesce("mean", F.lit(0.0)).alias("evidence"))
+
+    return rate
+
 
+def _calibrated(rated: DataFrame) -> tuple[float, float]:
+    """The evidence that separates the labelled classes with fewest errors, and the slope there."""
     # At most a few ten thousand rows: one per thousandth of a bounded log-likelihood ratio.
     bins = (
-        examples.mapInArrow(rate, "toxic int, evidence double")
-        .groupBy("evidence")
+        rated.groupBy(F.round("evidence", 3).alias("evidence"))
         .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"))
         .orderBy("evidence")
         .toPandas()
     )
-    if not len(weights[0]) or bins.empty:
+    if bins.empty or not bins["evidence"].any():
         return 1.0, 4.0
     missed = bins["toxic"].cumsum().shift(fill_value=0)
     alarms = bins["ordinary"][::-1].cumsum()[::-1]

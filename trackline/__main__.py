@@ -12,10 +12,25 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from trackline.plans import analysis, geography, models, network, publish, punctuality, stages, stations, weather
+from trackline.plans import (
+    analysis,
+    fetch,
+    geography,
+    models,
+    network,
+    publish,
+    punctuality,
+    registry,
+    revisions,
+    stages,
+    stations,
+    weather,
+)
 from trackline.streaming import jobs as streaming_jobs
 
-MODULES = [stations, geography, weather, punctuality, analysis, network, stages, publish, models, streaming_jobs]
+MODULES = [
+    stations, geography, registry, weather, fetch, punctuality, revisions, analysis, network, stages, publish, models, streaming_jobs,
+]
 
 
 def available_jobs() -> dict:

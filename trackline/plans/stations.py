@@ -1,7 +1,7 @@
 """Station resolution: departure labels of the punctuality export matched to the registry.
 
-Labels are deduplicated before folding, so the Python part of the name key runs once per
-distinct label rather than once per export line. The registry and the label table are
+Labels are deduplicated before folding, so the name key is computed once per distinct label
+rather than once per export line. The registry and the label table are
 small next to the export; the optimizer broadcasts them when their size allows.
 """
 

@@ -6,7 +6,8 @@ import hashlib
 import hmac
 import random
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 
 # Given names by gender and script; each is replaced by another of its own row.
 GIVEN_NAMES = {
@@ -80,8 +81,10 @@ _SYLLABLES = {
     "cyrillic": "бар вал вер гор дан зар кар кол лан лев мар мир нар пол род сав сел тар тим фед".split(),
 }
 
-# A capitalised word; starting with the letter itself lets the search skip all others quickly.
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-Я](?<!\w.)[a-zß-öø-ÿа-яё]+\b"
+_UPPER = "".join(c for c in map(chr, [*range(0x41, 0x250), *range(0x400, 0x530), *range(0x1E00, 0x1F00)]) if c.isupper())
+# A word with a capital, of any Latin or Cyrillic letters: Keller, McDonald, O'Brien, KELLER. Starting with
+# the letter itself lets the search skip all others quickly.
+_CAPITALISED = rf"[{_UPPER}](?<!\w.)(?:['\u2019][{_UPPER}])?[^\W\d_]+\b"
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _CARD = re.compile(r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)")
 _GAP = r"[ \u00a0\u202f.-]"
@@ -102,7 +105,8 @@ _PHONE = re.compile(
 )
 _IP = re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)")
 _WORD = re.compile(_CAPITALISED)
-_WORDS = re.compile(rf"({_CAPITALISED})(?=(\.?[ ])({_CAPITALISED})(?:[ ]({_CAPITALISED}))?)")
+_WORDS = re.compile(rf"({_CAPITALISED})(?=(\.?[ ]|-)({_CAPITALISED})(?:([ -])({_CAPITALISED}))?)")
+_BEFORE_NAMES = {form for word in [*TITLES, *_KIND_OF_NAME] for form in (word, word.upper())}
 
 Mention = tuple[int, int, str, str]
 
@@ -112,37 +116,70 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
-def mentions(text: str) -> Iterator[Mention]:
-    """Start, end, kind and canonical value of each mention, without overlaps.
+def mentions(text: str, names: Collection[str] | None = None) -> Iterator[Mention]:
+    """Start, end, kind and canonical value of each mention in order, without overlaps.
 
-    A name shows by a title before it, or as a given name and the word after it; then each of
-    its words is a mention wherever the text has it.
+    Each word of ``names`` is a mention wherever the text has it, in capitals too; by default
+    these are all the words that ``names_in`` finds possible.
     """
+    names = names_in(text) if names is None else names
+    at = 0
+    for mention in [*_numbers_and_addresses(text), None]:
+        if names:
+            for m in _WORD.finditer(text, at, mention[0] if mention else len(text)):
+                if (name := _canonical(m[0])) in names:
+                    yield m.start(), m.end(), _KIND_OF_NAME.get(name) or f"surname_{'cyrillic' if name[0] >= 'Ѐ' else 'latin'}", name
+        if mention:
+            yield mention
+            at = mention[1]
+
+
+def _numbers_and_addresses(text: str) -> Iterator[Mention]:
     found = []
     if "@" in text:
         found += [(m.start(), m.end(), "email", m[0].lower()) for m in _EMAIL.finditer(text)]
     for kind, pattern in (("ip", _IP), ("card", _CARD), ("phone", _PHONE)):
         for m in pattern.finditer(text):
             found.append((m.start(), m.end(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])))
-    if names := _names(text):
-        found += [(m.start(), m.end(), names[m[0]], m[0]) for m in _WORD.finditer(text) if m[0] in names]
     end = 0
-    # Of mentions that start together the longest counts: an address, not the name it begins with.
+    # Of mentions that start together the longest counts.
     for mention in sorted(found, key=lambda m: (m[0], -m[1], m[2])):
         if mention[0] >= end:
             yield mention
             end = mention[1]
 
 
-def _names(text: str) -> dict[str, str]:
-    """The words of all names in a text, with their kinds."""
-    words = set()
-    for first, gap, second, third in _WORDS.findall(text):
-        if first in TITLES:
-            words |= {second, third}
-        elif first in _KIND_OF_NAME and gap == " ":
-            words |= {first, second}
-    return {w: _KIND_OF_NAME.get(w, f"surname_{'cyrillic' if w[0] >= 'А' else 'latin'}") for w in words - TITLES - {""}}
+def names_in(text: str) -> dict[str, set[str]]:
+    """The words of possible names in a text, each with what speaks for it.
+
+    That is an empty string where a title or a second given name shows a name, and the word
+    after a given name where all depends on that word being a surname: Anna Keller, but Max Value.
+    """
+    found = defaultdict(set)
+    for first, gap, second, next_gap, third in _WORDS.findall(text):
+        if first not in _BEFORE_NAMES:
+            continue
+        first_name, name, next_name = _canonical(first), _canonical(second), _canonical(third)
+        if name in TITLES or name == first_name:
+            continue
+        if first_name in TITLES:
+            # DR KELLER has a title, DR Kongo none.
+            if gap != "-" and first.isupper() <= second.isupper():
+                found[name].add("")
+                if next_name and (next_gap == "-" or name in _KIND_OF_NAME):
+                    found[next_name].add("")
+        elif name in _KIND_OF_NAME and gap in (" ", "-"):
+            found[first_name].add("")
+            found[name].add("")
+        elif gap == " ":
+            for word in (first_name, name, next_name if next_gap == "-" else name):
+                found[word].add(name)
+    return found
+
+
+def _canonical(name: str) -> str:
+    """One form for all ways to write a name: KELLER as Keller, McDonald as Mcdonald."""
+    return name.title().replace("\u2019", "'")
 
 
 def surrogate(kind: str, value: str, attempt: int, secret: bytes) -> str:
@@ -169,7 +206,8 @@ def surrogate(kind: str, value: str, attempt: int, secret: bytes) -> str:
         return row[(row.index(value) + 1) % len(row)]
     script = kind.split("_")[1]
     ending = next((e for e in ("ова", "ева", "ов", "ев", "ская", "ский") if value.endswith(e)), "")
-    return "".join(chance.choices(_SYLLABLES[script], k=3 + attempt)).capitalize() + ending
+    prefix = value[: value.find("'") + 1]
+    return prefix + "".join(chance.choices(_SYLLABLES[script], k=3 + attempt)).capitalize() + ending
 
 
 def _same_class(character: str, chance: random.Random) -> str:
@@ -183,4 +221,4 @@ def in_form_of(mention: str, kind: str, value: str) -> str:
     if kind in ("phone", "card"):
         digits = iter(value)
         return "".join(next(digits) if c.isdigit() else c for c in mention)
-    return value.upper() if mention.isupper() and kind == "email" else value
+    return value.upper() if mention.isupper() else value

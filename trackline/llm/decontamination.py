@@ -12,6 +12,7 @@ five words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,9 @@ SHINGLE_WORDS = 5
 # largest that fits into what changes leave of it.
 SIZES = (4, 8, 16, 32, 64)
 # Items looked up in one pass over the documents; more items take more passes.
-ITEMS_PER_PASS = 2_000
+ITEMS_PER_PASS = 20_000
+# Pairs of fingerprints compared at once, which bounds a task's memory.
+PAIRS_AT_ONCE = 1 << 21
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
@@ -39,7 +42,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
     one row per document and item found: ``doc_id``, ``item_id`` and the best ``similarity``:
     the weighted Jaccard similarity of the item's and a passage's runs of five words, where
     runs that repeat weigh more. Null and empty texts match nothing; items under five words
-    match only passages equal to them.
+    are too common inside other texts, so they match only documents that consist of them.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     items = items.withColumn("slot", F.pmod(F.xxhash64("item_id"), F.ceil(F.lit(max(1, items.count()) / ITEMS_PER_PASS))))
@@ -92,11 +95,18 @@ def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray
     return np.packbits(2 * total > size, axis=1).view(np.uint64).ravel()
 
 
+def all_fingerprints(words: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every run of ``size`` words."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.concatenate([np.zeros((1, 64), np.int32), bits.cumsum(axis=0, dtype=np.int32)])
+    return np.packbits(2 * (sums[size:] - sums[:-size]) > size, axis=1).view(np.uint64).ravel()
+
+
 class ItemIndex:
     """Fingerprints of the benchmark items' windows in four tables, and the items' word runs."""
 
     def __init__(self, ids: list[int], texts: list[str], min_similarity: float):
-        self.ids, self.items, prints, owners, places, self.sizes = [], [], [], [], [], []
+        self.ids, self.items, prints, owners, places, sizes = [], [], [], [], [], []
         for number, text in zip(ids, texts, strict=True):
             data = np.frombuffer(text.encode(), np.uint8)
             words, _ = hash_words(data, np.array([0, len(data)]))
@@ -104,24 +114,22 @@ class ItemIndex:
                 continue
             for size in {fitting_size(len(words)), fitting_size(untouched_words(len(words), min_similarity))}:
                 # Every alignment of the item with the documents' windows is covered by its own start.
-                for start in range(len(words) - size + 1):
-                    part = words[start : start + size]
-                    prints.append(fingerprints(part, np.zeros(1, np.int64), size)[0])
-                    owners.append(len(self.items))
-                    places.append(start)
-                    self.sizes.append(size)
+                prints.append(all_fingerprints(words, size))
+                owners.append(np.full(len(prints[-1]), len(self.items), np.int32))
+                places.append(np.arange(len(prints[-1]), dtype=np.int32))
+                sizes.append(np.full(len(prints[-1]), size, np.int32))
             self.ids.append(number)
             self.items.append(words)
-        self.prints, self.owners = np.array(prints, np.uint64), np.array(owners, np.int64)
-        self.places, self.sizes = np.array(places, np.int64), np.array(self.sizes, np.int64)
-        self.tables = {}
-        for size in np.unique(self.sizes):
-            own = np.flatnonzero(self.sizes == size)
+        self.prints = np.concatenate([np.empty(0, np.uint64), *prints])
+        self.owners, self.places, sizes = (np.concatenate([np.empty(0, np.int32), *c]) for c in (owners, places, sizes))
+        self.tables, self.sizes = {}, np.unique(sizes).tolist()
+        for size in self.sizes:
+            own = np.flatnonzero(sizes == size).astype(np.int32)
             for block in range(RADIUS + 1):
                 value = self._block(self.prints[own], block)
                 order = np.argsort(value, kind="stable")
                 first = np.searchsorted(value[order], np.arange((1 << 16) + 1))
-                self.tables[int(size), block] = own[order], first
+                self.tables[size, block] = own[order], first
         self.shingles = [_weighted_runs(words) for words in self.items]
 
     @staticmethod
@@ -135,14 +143,16 @@ class ItemIndex:
             entries, first = self.tables[size, block]
             value = self._block(prints, block)
             counts = first[value + 1] - first[value]
-            who = np.repeat(np.arange(len(prints)), counts)
-            if not len(who):
-                continue
-            within = np.arange(len(who)) - np.repeat(np.cumsum(counts) - counts, counts)
-            entry = entries[first[value[who]] + within]
-            close = np.bitwise_count(prints[who] ^ self.prints[entry]) <= RADIUS
-            mine.append(who[close])
-            theirs.append(entry[close])
+            ends = np.cumsum(counts)
+            cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, PAIRS_AT_ONCE), side="right")
+            for low, high in pairwise([*cuts.tolist(), len(prints)]):
+                part = counts[low:high]
+                who = np.repeat(np.arange(low, high), part)
+                within = np.arange(len(who)) - np.repeat(np.cumsum(part) - part, part)
+                entry = entries[first[value[who]] + within]
+                close = np.bitwise_count(prints[who] ^ self.prints[entry]) <= RADIUS
+                mine.append(who[close])
+                theirs.append(entry[close])
         if not mine:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         return np.concatenate(mine), np.concatenate(theirs)
@@ -161,8 +171,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _searcher(index: ItemIndex, min_similarity: float):
-    sizes = [int(s) for s in np.unique(index.sizes)]
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
@@ -170,7 +178,7 @@ def _searcher(index: ItemIndex, min_similarity: float):
             for row, data, offsets in text_slices(batch.column("text")):
                 words, bounds = hash_words(data, offsets)
                 candidates = set()
-                for size in sizes:
+                for size in index.sizes:
                     step = stride(size)
                     starts = np.arange(0, len(words) - size + 1, step)
                     mine, theirs = index.near(fingerprints(words, starts, size), size)
@@ -197,10 +205,12 @@ def _verified(words: np.ndarray, bounds: np.ndarray, candidates: set, index: Ite
     for begin, item, met in candidates:
         document = int(np.searchsorted(bounds, met, side="right")) - 1
         low, high = bounds[document], bounds[document + 1]
-        begin = max(begin, low)
+        begin, length = max(begin, low), len(index.items[item])
+        if length < SHINGLE_WORDS and high - low != length:
+            continue
         if (begin, item) in seen:
             continue
         seen.add((begin, item))
-        passage = words[begin : min(begin + len(index.items[item]), high)]
+        passage = words[begin : min(begin + length, high)]
         if len(passage):
             yield document, item, similarity(_weighted_runs(passage), index.shingles[item])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,14 @@ LEVELS = [3, 6, 9, 12, 15]
 SLACK = 1e-9
 
 
-def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
+def nearest_site(points: DataFrame, sites: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each point with the nearest site along the sphere, however far.
 
     ``points`` has ``latitude``, ``longitude`` and any other columns, ``sites`` has ``latitude``
     and ``longitude``; all must be positions on the globe. Adds ``site_latitude``,
     ``site_longitude`` and ``distance_km``; distances equal to the millimetre go to the lowest latitude, then
-    longitude. Without sites the result is empty.
+    longitude. Without sites the result is empty. With columns ``within``, which both tables have, only sites
+    that equal the point in them count.
 
     The positions are placed in a cube of nested cells, where neither the poles nor the 180th meridian
     are special. Level by level, each position keeps only the occupied cells that can still hold its nearest
@@ -27,25 +30,24 @@ def nearest_site(points: DataFrame, sites: DataFrame) -> DataFrame:
     on a cell, and a position meets a few dozen cells a level, however many sites there are.
     """
     xyz = ["_x", "_y", "_z"]
-    placed = sites.select(
-        F.col("latitude").alias("site_latitude"),
-        F.col("longitude").alias("site_longitude"),
-        *[v.alias(c) for v, c in zip(unit_vector(F.col("latitude"), F.col("longitude")), xyz)],
-    ).distinct()
-    where = points.select("latitude", "longitude").distinct()
-    search = where.select("*", *[v.alias(c) for v, c in zip(unit_vector(F.col("latitude"), F.col("longitude")), xyz)], F.lit(0).cast("long").alias("_cell"))
+    point = ["latitude", "longitude", *within]
+    vector = [v.alias(c) for v, c in zip(unit_vector(F.col("latitude"), F.col("longitude")), xyz)]
+    site = [F.col(c).alias(f"site_{c}") for c in ("latitude", "longitude")]
+    placed = sites.select(*within, *site, *vector).distinct()
+    search = points.select(*point).distinct().select("*", *vector, F.lit(0).cast("long").alias("_cell"))
     for level in LEVELS:
-        cells = placed.select(_cell(level).alias("_inner"), _cell(level - 3).alias("_outer")).distinct()
+        cells = placed.select(*within, _cell(level).alias("_inner"), _cell(level - 3).alias("_cell")).distinct()
         near, far = _reach(F.col("_inner"), level)
-        bounded = search.join(cells, F.col("_cell") == F.col("_outer")).select("latitude", "longitude", *xyz, F.col("_inner").alias("_cell"), near.alias("_near"), far.alias("_far"))
-        best = F.min("_far").over(Window.partitionBy("latitude", "longitude"))
+        met = search.join(cells, [*within, "_cell"])
+        bounded = met.select(*point, *xyz, F.col("_inner").alias("_cell"), near.alias("_near"), far.alias("_far"))
+        best = F.min("_far").over(Window.partitionBy(*point))
         search = bounded.withColumn("_best", best).where(F.col("_near") <= F.col("_best") + SLACK).drop("_near", "_far", "_best")
-    sites_by_cell = placed.select("site_latitude", "site_longitude", _cell(LEVELS[-1]).alias("_inner"))
-    met = search.join(sites_by_cell, F.col("_cell") == F.col("_inner"))
+    sites_by_cell = placed.select(*within, "site_latitude", "site_longitude", _cell(LEVELS[-1]).alias("_cell"))
+    met = search.join(sites_by_cell, [*within, "_cell"])
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site_latitude"), F.col("site_longitude"))
     rank = F.struct(F.round(distance, 6), "site_latitude", "site_longitude", distance.alias("distance_km"))
-    nearest = met.groupBy("latitude", "longitude").agg(F.min(rank).alias("_site"))
-    return points.join(nearest, ["latitude", "longitude"]).select(
+    nearest = met.groupBy(*point).agg(F.min(rank).alias("_site"))
+    return points.join(nearest, point).select(
         *points.columns, "_site.site_latitude", "_site.site_longitude", "_site.distance_km"
     )
 

@@ -50,6 +50,36 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+# Whole and decimal numbers without a needless leading zero, which only codes have.
+WHOLE_NUMBER = r"\A[+-]?(0|[1-9][0-9]*)\z"
+DECIMAL_NUMBER = r"\A[+-]?((0|[1-9][0-9]*)(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def proposed_types(df: DataFrame, table_name: str, na_tokens: Sequence[str]) -> DataFrame:
+    """One row per column of a table of texts: the first of bigint, double and string that fits all its fields.
+
+    Fields that are null or one of ``na_tokens`` are missing and decide nothing; a column without
+    others has no type. Numbers written as codes (``01``) and fields with outer white space stay
+    text. One pass adds up, per task, how many fields fit each type.
+    """
+    figures = []
+    for name in df.columns:
+        text = F.col(f"`{name}`")
+        field = F.when(~text.isin(*na_tokens), text)
+        whole = field.rlike(WHOLE_NUMBER) & field.try_cast("bigint").isNotNull()
+        fits = {"_fields": field.isNotNull(), "_whole": whole, "_decimal": field.rlike(DECIMAL_NUMBER)}
+        figures.append(F.struct(F.lit(name).alias("column_name"), *[F.count_if(v).alias(k) for k, v in fits.items()]))
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), F.array(*figures).alias("_columns"))
+    all_fit = {"bigint": F.col("_whole") == F.col("_fields"), "double": F.col("_decimal") == F.col("_fields")}
+    kind = F.when(F.col("_fields") == 0, F.lit(None)).when(all_fit["bigint"], "bigint").when(all_fit["double"], "double")
+    return wide.select("_rows", F.inline("_columns")).select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        kind.otherwise("string").alias("inferred_type"),
+        (F.col("_rows") - F.col("_fields")).alias("missing"),
+    )
+
+
 def table_shape(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name, row_count and column_count."""
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -15,6 +15,7 @@ from trackline.plans.stations import stations_from_tables
 from trackline.plans.weather import monthly_for_stations, monthly_from_daily, observations_in_window, window_bounds
 from trackline.schemas import EXPORT_RENAMES
 from trackline.session import work_path
+from trackline.sources.changes import send_differences
 from trackline.sources.chunked import TargetFolder, append_in_chunks, loaded_chunks
 from trackline.sources.files import write_sorted_parquet
 from trackline.sources.sinks import prepare_for_load, send_json_chunks, write_json_chunks
@@ -85,6 +86,17 @@ def loaded_figures(spark: SparkSession, target: TargetFolder, name: str, df: Dat
     return chunks.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(c) for c, v in figures.items()])
 
 
+def published_tables(t: Tables, folder: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Build the published tables below ``folder``: each by its target's name, in load order, with its sort columns."""
+    made = write_transformed(t, folder)
+    daily = observations_in_window(t.weather_daily, *window_bounds(made["punctuality_clean"]))
+    by_month = ["station", "month"]
+    monthly = write_sorted_parquet(monthly_for_stations(daily, made["stations_clean"]), f"{folder}/weather_monthly", by_month)
+    place = ["station", "latitude", "longitude"]
+    tables = [(made["punctuality_clean"], ["row_id"]), (monthly, by_month), (made["info_geo"], place), (made["stations_clean"], place)]
+    return dict(zip(TARGET_TABLES, tables, strict=True))
+
+
 def refresh_all_tables(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Run all stages, each on what the one before wrote, and load the four published tables.
 
@@ -93,18 +105,26 @@ def refresh_all_tables(spark: SparkSession, source_dir: str, folder: str | None
     check_inputs(spark, source_dir, REFRESH_COLUMNS)
     folder = folder or work_path(spark, "refresh", uuid.uuid4().hex)
     t = Tables(spark, source_dir, **land_sources(spark, source_dir, f"{folder}/raw"))
-    made = write_transformed(t, f"{folder}/processed")
-    daily = observations_in_window(t.weather_daily, *window_bounds(made["punctuality_clean"]))
-    monthly = monthly_for_stations(daily, made["stations_clean"])
-    by_month = ["station", "month"]
-    monthly = write_sorted_parquet(monthly, f"{folder}/processed/weather_monthly", by_month)
-
-    place = ["station", "latitude", "longitude"]
-    tables = [(made["punctuality_clean"], ["row_id"]), (monthly, by_month), (made["info_geo"], place), (made["stations_clean"], place)]
+    tables = published_tables(t, f"{folder}/processed")
     target = TargetFolder(f"{folder}/published")
     reports = []
-    for load_order, (name, (df, order)) in enumerate(zip(TARGET_TABLES, tables, strict=True), 1):
+    for load_order, (name, (df, order)) in enumerate(tables.items(), 1):
         append_in_chunks(df, target, name, order, EXPORT_RENAMES)
         figures = loaded_figures(spark, target, name, df)
         reports.append(figures.select(F.lit(load_order).alias("load_order"), F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, reports)
+
+
+def publish_differences(t: Tables, target: TargetFolder, folder: str) -> DataFrame:
+    """Bring the published tables in ``target`` to the state of ``t``, sending only the rows that differ.
+
+    A run that stopped is simply started again: each table is compared with what its target really
+    holds. ``folder`` is a new one for the run's own tables. Returns each target's rows before and after,
+    and the rows inserted and deleted.
+    """
+    figures = [
+        (name, *send_differences(df, target, name, order, f"{folder}/changes/{name}", EXPORT_RENAMES))
+        for name, (df, order) in published_tables(t, f"{folder}/processed").items()
+    ]
+    columns = ["rows_before", "inserted", "deleted", "rows_after"]
+    return t.spark.createDataFrame(figures, ", ".join(["table_name string", *[f"{c} bigint" for c in columns]]))

@@ -112,11 +112,6 @@ COPIES_CTE = f"""copies AS (
 )"""
 
 
-def _km_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
-    half = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    return f"2 * 6371 * asin(least(1.0, sqrt({half})))"
-
-
 REGISTRY_HISTORY_SQL = f"""WITH {COPIES_CTE},
 dates AS (SELECT valid_from, row_number() OVER (ORDER BY valid_from) AS no FROM (SELECT DISTINCT valid_from FROM copies)),
 numbered AS (
@@ -136,7 +131,7 @@ pairs AS (
   FROM placed b JOIN placed a ON a.station_id = b.station_id AND a.valid_from = (
     SELECT max(p.valid_from) FROM placed p WHERE p.station_id = b.station_id AND p.valid_from < b.valid_from)
 )
-SELECT *, {_km_sql("old_latitude", "old_longitude", "new_latitude", "new_longitude")} AS distance_km
+SELECT *, {sql.great_circle_sql("old_latitude", "old_longitude", "new_latitude", "new_longitude")} AS distance_km
 FROM pairs WHERE old_latitude <> new_latitude OR old_longitude <> new_longitude"""
 
 STATION_REFERENCE_AS_OF_SQL = f"""WITH {sql.KEPT_LABELS_CTE},
@@ -160,7 +155,7 @@ sites AS (
 ),
 pairs AS (
   SELECT station_id, weather_latitude, weather_longitude,
-         {_km_sql("latitude", "longitude", "weather_latitude", "weather_longitude")} AS distance_km
+         {sql.great_circle_sql("latitude", "longitude", "weather_latitude", "weather_longitude")} AS distance_km
   FROM stations, sites WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 )
 SELECT * EXCLUDE (rn) FROM (

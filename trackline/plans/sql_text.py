@@ -52,6 +52,12 @@ def nan_null_sql(col: str) -> str:
     return f"(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
 
 
+def great_circle_sql(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
+    """Distance in km along a sphere of radius 6371 km, by half angles."""
+    half = f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    return f"2 * 6371 * asin(least(1.0, sqrt({half})))"
+
+
 MEASURES = [
     "temperature_2m_mean",
     "temperature_2m_max",

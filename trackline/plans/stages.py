@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackline.operators.cleaning import drop_incomplete
-from trackline.operators.quality import column_presence, column_profile, missing_counts, require_columns, table_shape
+from trackline.operators.quality import column_presence, column_profile, missing_counts, proposed_types, require_columns, table_shape
 from trackline.plans.analysis import GEO_SQL_CTE as INFO_GEO_SQL_BODY
 from trackline.plans.geography import INFO_GEO_COLUMNS, info_geo_joined
 from trackline.plans.stations import reference_from_tables, stations_clean
 from trackline.schemas import TABLE_DDL, schema_of
-from trackline.sources.files import scan_csv, write_parquet
+from trackline.sources.files import DEFAULT_NA_TOKENS, scan_csv, write_parquet
 from trackline.sources.tables import Tables, table_path
 from trackline.session import work_path
 
@@ -116,6 +116,12 @@ def profile_delimited_sources(spark: SparkSession, sources: Mapping[str, tuple[s
     return functools.reduce(DataFrame.unionByName, [column_profile(df, name) for name, df in landed.items()])
 
 
+def infer_delimited_schema(spark: SparkSession, sources: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Propose a type for every column of delimited sources (``name -> (path, separator)``), from all their fields."""
+    texts = {name: scan_csv(spark, path, sep=sep) for name, (path, sep) in sources.items()}
+    return functools.reduce(DataFrame.unionByName, [proposed_types(df, name, DEFAULT_NA_TOKENS) for name, df in texts.items()])
+
+
 def _landed(sources: Mapping[str, DataFrame], target_dir: str) -> dict[str, DataFrame]:
     """Write each source with its declared columns first, in their types, then all others."""
     landed = {}

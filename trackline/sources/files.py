@@ -148,7 +148,7 @@ def scan_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
     Files that can't be read, as after a crash or a damaged disk, are left out.
     """
-    return _or_empty(spark, lambda: spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path), schema)
+    return read_or_empty(spark, lambda: spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path), schema)
 
 
 def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
@@ -160,10 +160,10 @@ def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
         every = below.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select(name)
         return every.join(below.schema("_any int").parquet(path).select(name).distinct(), "file_path", "left_anti")
 
-    return _or_empty(spark, listed, T.StructType([T.StructField("file_path", T.StringType())]))
+    return read_or_empty(spark, listed, T.StructType([T.StructField("file_path", T.StringType())]))
 
 
-def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: T.StructType) -> DataFrame:
     """What ``read`` returns, or an empty table where its path does not exist."""
     try:
         return read()

@@ -211,6 +211,14 @@ def test_a_failed_chunk_is_named_and_leaves_the_target_as_it_was(spark, tmp_path
     assert sorted(rows, key=repr) == sorted(once + once[:700], key=repr)
 
 
+def test_loaded_files_are_smaller_than_their_text(spark, tmp_path):
+    target = TargetFolder(str(tmp_path / "target"))
+    df = spark.range(2000).selectExpr("id", "id % 7 AS a_column_with_a_long_name", "id % 5 AS another_column_with_a_long_name")
+    append_in_chunks(df, target, "t", ["id"])
+    text = sum(len(r["records"]) for r in loaded_chunks(spark, target, "t").collect())
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/target/t/parts/*")) < text / 4
+
+
 def test_inferred_scan_keeps_numbers_numeric_with_na(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_text("a,b,c,d\n1,1.5,true,x\nNA,,False,\n3,n/a,NULL,0012\n", encoding="utf-8")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trackline.operators.dedup import assign_batches, chunk_by_order, keep_first, keep_most_complete
+from trackline.operators.dedup import assign_batches, chunk_by_order, keep_first, keep_most_complete, whole_chunks
 from trackline.operators.joins import CardinalityError, apply_aliases, assert_unique_keys, join_many_to_one
 from trackline.operators.quality import missing_counts, require_columns, MissingInputError
 from trackline.operators.rollup import fallback_if_empty, monthly_rollup
@@ -160,3 +160,17 @@ def test_local_dates_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert west == east == ["2024-02-01", "1969-12-31", "2024-01-29"]
+
+
+def test_chunks_stay_whole_across_partitions(spark):
+    df = spark.range(0, 5000, 1, 7).selectExpr("(id * 37) % 5000 AS x")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        rows = whole_chunks(df, ["x"], 100).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted((r["x"], r["chunk_no"]) for r in rows) == [(x, x // 100 + 1) for x in range(5000)]
+    assert len({(r["part"], r["chunk_no"]) for r in rows}) == 50
+    assert len({r["part"] for r in rows}) > 2

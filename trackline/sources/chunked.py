@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import json
 import sys
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from trackline.functions.records import json_record
-from trackline.operators.dedup import rank_by_range
+from trackline.operators.dedup import whole_chunks
 from trackline.schemas import UPLOAD_CHUNK_SIZE
 from trackline.sources.sinks import LoadError, prepare_for_load
 
@@ -29,17 +31,24 @@ cloudpickle.register_pickle_by_value(sys.modules["trackline"])
 class TargetFolder:
     """Target tables below a shared folder, loaded chunk by chunk.
 
-    Each task writes its chunks to a file of its own in ``table/parts``, one JSON array a line. The rows
+    Each task writes its chunks to a compressed file of its own in ``table/parts``, one JSON array a line. The rows
     count once the load's list of files stands in ``table/loads``, which is written last and at once.
     """
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
 
+    @contextmanager
     def open(self, table: str, kind: str, name: str):
         system, base = fs.FileSystem.from_uri(self.folder)
         system.create_dir(f"{base}/{table}/{kind}", recursive=True)
-        return system.open_output_stream(f"{base}/{table}/{kind}/{name}", compression=None)
+        with system.open_output_stream(f"{base}/{table}/{kind}/{name}", compression=None) as out:
+            if not name.endswith(".gz"):
+                yield out
+                return
+            # Every record repeats the column names, so the fastest level already saves most of the space.
+            with gzip.GzipFile(fileobj=out, mode="wb", compresslevel=1) as packed:
+                yield packed
 
     def send(self, out, chunk_no: int, records: list[str]) -> None:
         """Append one chunk of JSON records to a task's file."""
@@ -67,7 +76,7 @@ class ChunkWriter(DataSourceArrowWriter):
         self.target, self.table, self.load = target, table, uuid.uuid4().hex
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> SentChunks:
-        name = f"{self.load}-{uuid.uuid4().hex}.jsonl"
+        name = f"{self.load}-{uuid.uuid4().hex}.jsonl.gz"
         rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
         with self.target.open(self.table, "parts", name) as out:
             for chunk_no, members in itertools.groupby(rows, key=lambda row: row[0]):
@@ -102,9 +111,8 @@ def append_in_chunks(
     NaN is loaded as null. If a chunk fails, the error names the table and the chunk, and the
     target stays as it was.
     """
-    ranked = rank_by_range(prepare_for_load(df, renames), order, "_rank")
-    chunk_no = F.ceil(F.col("_rank") / chunk_size).alias("chunk_no")
-    chunks = ranked.select(chunk_no, json_record(ranked.drop("_rank")).alias("record"))
+    numbered = whole_chunks(prepare_for_load(df, renames), order, chunk_size)
+    chunks = numbered.select("chunk_no", json_record(numbered.drop("chunk_no")).alias("record"))
 
     class ChunkedLoad(DataSource):
         @classmethod
@@ -115,7 +123,7 @@ def append_in_chunks(
             return ChunkWriter(target, table)
 
     df.sparkSession.dataSource.register(ChunkedLoad)
-    chunks.repartitionByRange("chunk_no").sortWithinPartitions("chunk_no").write.format("chunked_load").mode("append").save()
+    chunks.write.format("chunked_load").mode("append").save()
 
 
 def loaded_chunks(spark: SparkSession, target: TargetFolder, table: str) -> DataFrame:

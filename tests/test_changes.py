@@ -55,6 +55,21 @@ def test_differences_follow_a_full_load(spark, tmp_path):
     assert send_differences(df.where("id >= 10"), target, "t", ["id"], str(tmp_path / "a")) == (1200, 0, 10, 1190)
 
 
+def test_rows_that_share_their_values_in_other_columns_differ(spark, tmp_path):
+    target = TargetFolder(str(tmp_path / "target"))
+    schema = "a string, b string, x double, y double"
+    old = spark.createDataFrame([("v", None, 1.0, None), ("w", "w", 1e-300, 2.5), ("z", "", 1e308, 0.1)], schema)
+    new = spark.createDataFrame([(None, "v", 1.0, None), ("w", "w", 1e-300, 2.5000001), ("z", "", 1e308, 0.1)], schema)
+    assert send_differences(old, target, "t", ["a"], str(tmp_path / "a")) == (0, 3, 0, 3)
+    assert send_differences(new, target, "t", ["a"], str(tmp_path / "b")) == (3, 2, 2, 3)
+
+
+def test_a_first_load_compares_nothing(spark, tmp_path):
+    target = TargetFolder(str(tmp_path / "target"))
+    assert send_differences(spark.range(10), target, "t", ["id"], str(tmp_path / "a")) == (0, 10, 0, 10)
+    assert not os.path.exists(tmp_path / "a")
+
+
 class StoppingFolder(TargetFolder):
     """A target for the test that fails at the second chunk until its marker file exists."""
 

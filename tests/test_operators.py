@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from trackline.functions.sphere import great_circle_km
 from trackline.operators.dedup import assign_batches, chunk_by_order, keep_first, keep_most_complete, whole_chunks
 from trackline.operators.joins import CardinalityError, apply_aliases, assert_unique_keys, join_many_to_one
+from trackline.operators.nearest import nearest_sites
 from trackline.operators.quality import missing_counts, require_columns, MissingInputError
 from trackline.operators.rollup import fallback_if_empty, monthly_rollup
 from trackline.plans.geography import most_complete_communes
@@ -174,3 +177,19 @@ def test_chunks_stay_whole_across_partitions(spark):
     assert sorted((r["x"], r["chunk_no"]) for r in rows) == [(x, x // 100 + 1) for x in range(5000)]
     assert len({(r["part"], r["chunk_no"]) for r in rows}) == 50
     assert len({r["part"] for r in rows}) > 2
+
+
+def test_nearest_sites_in_order(spark):
+    rng = random.Random(5)
+    places = [(round(rng.uniform(-90, 90), 3), round(rng.uniform(-180, 180), 3)) for _ in range(150)]
+    near = [(48 + i / 1000, 2.0) for i in range(20)]
+    points, sites = places[:40] + [(48.0051, 2.0)], places[30:] + near
+    schema = "latitude double, longitude double"
+    distance = great_circle_km(F.col("p.latitude"), F.col("p.longitude"), F.col("s.latitude"), F.col("s.longitude"))
+    p, s = spark.createDataFrame(points, schema), spark.createDataFrame(sites, schema)
+    every = p.alias("p").crossJoin(s.alias("s")).select("p.*", F.struct(F.round(distance, 6), "s.latitude", "s.longitude").alias("site"))
+    first = every.groupBy("latitude", "longitude").agg(F.slice(F.sort_array(F.collect_list("site")), 1, 4).alias("sites")).collect()
+    expected = {(r[0], r[1], i, site[1], site[2]) for r in first for i, site in enumerate(r["sites"], 1)}
+    found = nearest_sites(p, s, 4).select("latitude", "longitude", "place", "site_latitude", "site_longitude").collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(points) * 4
+    assert nearest_sites(p, s.limit(3), 4).count() == len(points) * 3

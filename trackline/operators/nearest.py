@@ -16,7 +16,12 @@ SLACK = 1e-9
 
 
 def nearest_site(points: DataFrame, sites: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each point with the nearest site along the sphere, however far.
+    """Each point with the nearest site along the sphere, however far; see ``nearest_sites``."""
+    return nearest_sites(points, sites, 1, within).drop("place")
+
+
+def nearest_sites(points: DataFrame, sites: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
+    """Each point with its ``count`` nearest sites along the sphere, however far, in ``place`` 1 and up.
 
     ``points`` has ``latitude``, ``longitude`` and any other columns, ``sites`` has ``latitude``
     and ``longitude``; all must be positions on the globe. Adds ``site_latitude``,
@@ -26,7 +31,7 @@ def nearest_site(points: DataFrame, sites: DataFrame, within: Sequence[str] = ()
 
     The positions are placed in a cube of nested cells, where neither the poles nor the 180th meridian
     are special. Level by level, each position keeps only the occupied cells that can still hold its nearest
-    site: those no farther away at their near side than another is at its far side. Every join is
+    sites: those no farther away at their near side than enough others are at their far side. Every join is
     on a cell, and a position meets a few dozen cells a level, however many sites there are.
     """
     xyz = ["_x", "_y", "_z"]
@@ -36,19 +41,28 @@ def nearest_site(points: DataFrame, sites: DataFrame, within: Sequence[str] = ()
     placed = sites.select(*within, *site, *vector).distinct()
     search = points.select(*point).distinct().select("*", *vector, F.lit(0).cast("long").alias("_cell"))
     for level in LEVELS:
-        cells = placed.select(*within, _cell(level).alias("_inner"), _cell(level - 3).alias("_cell")).distinct()
+        cells = placed.select(*within, _cell(level).alias("_inner"), _cell(level - 3).alias("_cell"))
+        cells = cells.groupBy(*cells.columns).agg(F.count(F.lit(1)).alias("_sites"))
         near, far = _reach(F.col("_inner"), level)
         met = search.join(cells, [*within, "_cell"])
-        bounded = met.select(*point, *xyz, F.col("_inner").alias("_cell"), near.alias("_near"), far.alias("_far"))
-        best = F.min("_far").over(Window.partitionBy(*point))
-        search = bounded.withColumn("_best", best).where(F.col("_near") <= F.col("_best") + SLACK).drop("_near", "_far", "_best")
+        bounded = met.select(*point, *xyz, F.col("_inner").alias("_cell"), near.alias("_near"), far.alias("_far"), "_sites")
+        if count > 1:
+            bounded = bounded.withColumn("_sites", F.sum("_sites").over(Window.partitionBy(*point).orderBy("_far")))
+        # With fewer sites than asked for, every cell is kept.
+        best = F.coalesce(F.min(F.when(F.col("_sites") >= count, F.col("_far"))).over(Window.partitionBy(*point)), F.lit(float("inf")))
+        kept = bounded.withColumn("_best", best).where(F.col("_near") <= F.col("_best") + SLACK)
+        search = kept.drop("_near", "_far", "_best", "_sites")
     sites_by_cell = placed.select(*within, "site_latitude", "site_longitude", _cell(LEVELS[-1]).alias("_cell"))
     met = search.join(sites_by_cell, [*within, "_cell"])
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("site_latitude"), F.col("site_longitude"))
     rank = F.struct(F.round(distance, 6), "site_latitude", "site_longitude", distance.alias("distance_km"))
-    nearest = met.groupBy(*point).agg(F.min(rank).alias("_site"))
+    if count == 1:
+        nearest = met.groupBy(*point).agg(F.min(rank).alias("_site")).withColumn("place", F.lit(1))
+    else:
+        place = F.row_number().over(Window.partitionBy(*point).orderBy("_site"))
+        nearest = met.select(*point, rank.alias("_site")).withColumn("place", place).where(F.col("place") <= count)
     return points.join(nearest, point).select(
-        *points.columns, "_site.site_latitude", "_site.site_longitude", "_site.distance_km"
+        *points.columns, "_site.site_latitude", "_site.site_longitude", "_site.distance_km", "place"
     )
 
 

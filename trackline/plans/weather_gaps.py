@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackline.functions.sphere import on_globe
 from trackline.operators.cleaning import nan_to_null_all
-from trackline.operators.nearest import nearest_site
+from trackline.operators.nearest import nearest_site, nearest_sites
 from trackline.operators.rollup import monthly_aggregates
 from trackline.plans import sql_text as sql
 from trackline.plans.stations import stations_from_tables
@@ -19,6 +19,9 @@ from trackline.sources.tables import Tables
 
 DAY = [*POSITION, "obs_date"]
 
+# Nearest places that are asked for a missing value before all places of its day are searched.
+NEIGHBOURS = 5
+
 
 def known_days(daily: DataFrame, responses: DataFrame, start: Column, end: Column) -> DataFrame:
     """One row per position and date of the window with each measure's value, the mean where sources differ."""
@@ -39,12 +42,15 @@ def complete_days(positions: DataFrame, known: DataFrame, start: Column, end: Co
     """Every position and day of the window with all measures that any place has that day, and whether one was borrowed.
 
     Most gaps are whole days of places without weather, which the nearest place with any weather
-    fills in one join. Only what that place lacks too is searched by day and measure.
+    fills in one join. The next nearest places fill nearly all others. Only what they all lack is
+    searched by day and measure.
     """
     days = positions.select(*POSITION, F.explode(F.sequence(start, end)).alias("obs_date"))
     located = on_globe(F.col("latitude"), F.col("longitude"))
     lenders = known.where(located)
-    nearest = nearest_site(positions.where(located), lenders.select(*POSITION).distinct()).drop("distance_km")
+    neighbours = nearest_sites(positions.where(located), lenders.select(*POSITION).distinct(), NEIGHBOURS).drop("distance_km")
+    neighbours = write_parquet(neighbours, f"{work_folder}/neighbours")
+    nearest = neighbours.where("place = 1").drop("place")
     lent = lenders.select(
         F.col("latitude").alias("site_latitude"),
         F.col("longitude").alias("site_longitude"),
@@ -56,6 +62,12 @@ def complete_days(positions: DataFrame, known: DataFrame, start: Column, end: Co
     first = own.select(*DAY, borrowed.alias("_borrowed"), *[F.coalesce(m, f"_lent_{m}").alias(m) for m in WEATHER_MEASURES])
     first = write_parquet(first, f"{work_folder}/first_pass")
 
+    lacking = first.where(_any([F.col(m).isNull() for m in WEATHER_MEASURES])).select(*DAY, *[F.col(m).isNull().alias(m) for m in WEATHER_MEASURES])
+    asked = lacking.join(F.broadcast(neighbours.where("place > 1")), POSITION).join(lent, ["site_latitude", "site_longitude", "obs_date"])
+    offered = [F.min(F.when(F.col(m) & F.col(f"_lent_{m}").isNotNull(), F.struct("place", f"_lent_{m}")))[f"_lent_{m}"] for m in WEATHER_MEASURES]
+    near = asked.groupBy(*DAY).agg(*[value.alias(f"_near_{m}") for m, value in zip(WEATHER_MEASURES, offered)])
+    first = write_parquet(_filled(first, near, "_near_"), f"{work_folder}/second_pass")
+
     missing = F.array_compact(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in WEATHER_MEASURES]))
     gaps = first.where(located).select(*DAY, F.explode(missing).alias("measure"))
     wanted = ["obs_date", "measure"]
@@ -65,9 +77,14 @@ def complete_days(positions: DataFrame, known: DataFrame, start: Column, end: Co
     lender = offers.select(F.col("latitude").alias("site_latitude"), F.col("longitude").alias("site_longitude"), *wanted, "value")
     found = nearest_site(gaps, offers, within=wanted).join(lender, ["site_latitude", "site_longitude", *wanted])
     filled = found.groupBy(*DAY).agg(*[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(f"_far_{m}") for m in WEATHER_MEASURES])
-    second = first.join(filled, DAY, "left")
-    late = _any([F.col(f"_far_{m}").isNotNull() for m in WEATHER_MEASURES])
-    return second.select(*DAY, *[F.coalesce(m, f"_far_{m}").alias(m) for m in WEATHER_MEASURES], (F.col("_borrowed") | late).alias("borrowed"))
+    return _filled(first, filled, "_far_").withColumnRenamed("_borrowed", "borrowed")
+
+
+def _filled(days: DataFrame, found: DataFrame, prefix: str) -> DataFrame:
+    """Days with their missing measures taken from ``found``, whose columns have a prefix; notes which days borrowed."""
+    late = _any([F.col(f"{prefix}{m}").isNotNull() for m in WEATHER_MEASURES])
+    values = [F.coalesce(m, f"{prefix}{m}").alias(m) for m in WEATHER_MEASURES]
+    return days.join(found, DAY, "left").select(*DAY, (F.col("_borrowed") | late).alias("_borrowed"), *values)
 
 
 def _any(conditions: list[Column]) -> Column:

@@ -179,6 +179,13 @@ def test_chunks_stay_whole_across_partitions(spark):
     assert len({r["part"] for r in rows}) > 2
 
 
+def test_numbering_chunks_shuffles_ids_only(spark):
+    df = spark.range(0, 3000, 3).selectExpr("id AS row_id", "concat('text ', id) AS text")
+    chunks = chunk_by_order(df, "row_id", 10)
+    assert {r["row_id"]: r["chunk_no"] for r in chunks.collect()} == {i * 3: i // 10 + 1 for i in range(1000)}
+    assert "Exchange hashpartitioning" not in chunks._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_sites_in_order(spark):
     rng = random.Random(5)
     places = [(round(rng.uniform(-90, 90), 3), round(rng.uniform(-180, 180), 3)) for _ in range(150)]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackline.functions.dates import period_month
-from trackline.plans.punctuality import latest_revision
+from trackline.operators.dedup import keep_last
+from trackline.plans.punctuality import latest_revision, with_route_month
 from trackline.schemas import ROUTE, ROUTE_MONTH, ddl_schema, schema_of
 from trackline.streaming.tables import (
     FILES_PER_BATCH,
@@ -66,7 +67,7 @@ def touched_latest(spark: SparkSession, table: str, incoming: DataFrame, before:
     Partition filters on the touched months and buckets prune the read; a semi-join keeps
     exactly the touched combinations.
     """
-    touched = incoming.select(*LATEST_PARTITIONS).distinct()
+    touched = incoming.select(*LATEST_PARTITIONS).distinct().checkpoint()
     existing = read_latest(spark, table, before)
     for c in LATEST_PARTITIONS:
         existing = existing.where(one_of(c, touched_values(touched, c)))
@@ -74,17 +75,16 @@ def touched_latest(spark: SparkSession, table: str, incoming: DataFrame, before:
 
 
 def merge_latest_into(spark: SparkSession, lines: DataFrame, table: str, version: int) -> None:
-    """Merge the lines of micro-batch ``version`` into the latest-revision table.
+    """Merge the lines of micro-batch ``version`` into the latest-revision table, which keeps their columns.
 
     The table is partitioned by month and route bucket; only touched partitions are read and
     written anew. Merging a version again gives the same table.
     """
-    cols = schema_of("punctuality").fieldNames()
-    incoming = _with_partition(latest_revision(lines).select(*cols)).checkpoint()
-    existing = touched_latest(spark, table, incoming, version)
-    # Clustered by partition, so each task writes the files of a few partitions.
-    merged = latest_revision(existing.unionByName(incoming)).repartition(*LATEST_PARTITIONS).checkpoint()
-    write_version(merged, table, version, LATEST_PARTITIONS)
+    incoming = _with_partition(with_route_month(lines))
+    existing = touched_latest(spark, table, incoming, version).select(*incoming.columns)
+    # All lines of a route-month are in one partition of the table, so rows are shuffled once.
+    merged = existing.unionByName(incoming).repartition(*LATEST_PARTITIONS)
+    write_version(keep_last(merged, [*LATEST_PARTITIONS, *ROUTE_MONTH]), table, version, LATEST_PARTITIONS)
 
 
 def stream_latest_revision(
@@ -138,8 +138,8 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 
 def batch_deltas(spark: SparkSession, lines: DataFrame, latest_table: str, version: int) -> DataFrame:
     """Per station-month change from micro-batch ``version``: new winning lines added, replaced lines retracted."""
-    cols = schema_of("punctuality").fieldNames()
-    incoming = _with_partition(latest_revision(lines).select(*cols)).checkpoint()
+    cols = lines.columns
+    incoming = _with_partition(latest_revision(lines)).checkpoint()
     old = touched_latest(spark, latest_table, incoming, version).select(*cols)
     incoming = incoming.select(*cols)
     n, o = incoming.alias("n"), old.alias("o")

@@ -110,6 +110,9 @@ TOTALS_DDL = (
 )
 
 
+COUNTED_COLUMNS = ["row_id", *ROUTE_MONTH, "planned_trains", "cancelled_trains", "late_arrivals"]
+
+
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     """What each latest line adds to its station-month (``sign`` -1 takes it back)."""
     full = F.col("planned_trains").isNotNull() & F.col("cancelled_trains").isNotNull() & F.col("late_arrivals").isNotNull()
@@ -174,12 +177,13 @@ def stream_station_totals(
 ) -> DataFrame:
     """Keep per-station monthly totals current; a revision retracts the line it replaces.
 
-    Tables below ``work_dir``: ``latest`` (latest line per route-month), ``deltas`` (signed
+    Tables below ``work_dir``: ``latest`` (counts of the latest line per route-month), ``deltas`` (signed
     changes per micro-batch, partitioned by month and micro-batch) and ``totals``.
     """
     latest, deltas_path, totals = f"{work_dir}/latest", f"{work_dir}/deltas", f"{work_dir}/totals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*COUNTED_COLUMNS)
         delta = batch_deltas(spark, batch, latest, batch_id).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         delta = delta.checkpoint()
         overwrite_partitions(delta.select(*ddl_schema(DELTA_DDL).fieldNames()), deltas_path, ["month", "batch_id"])

@@ -235,3 +235,16 @@ def test_daily_dedup_restart_emits_nothing_twice(spark, odd, tmp_path):
     out = stream_daily_dedup(spark, src, acc, ckpt, max_files_per_trigger=1)
     assert first == daily.where(F.month("obs_date") <= 6).distinct().count()
     assert rows_of(out) == rows_of(daily.distinct())
+
+
+def test_a_version_is_computed_once(spark, tmp_path):
+    rows = spark.range(20).select("id", F.uuid().alias("part"))
+    tables.write_version(rows, str(tmp_path / "t"), 0, ["part"])
+    assert tables.read_current(spark, str(tmp_path / "t"), rows.schema, ["part"]).count() == 20
+
+
+def test_merged_table_keeps_the_columns_of_its_lines(spark, sf001, tmp_path):
+    lines = Tables(spark, sf001).punctuality.select("row_id", "period", "departure_station", "arrival_station", "service").limit(300)
+    merge_latest_into(spark, lines, str(tmp_path / "t"), 0)
+    assert "cancellation_comment" not in spark.read.parquet(str(tmp_path / "t/rows")).columns
+    assert read_latest(spark, str(tmp_path / "t")).count() == latest_revision(lines).count()

@@ -369,3 +369,21 @@ def test_rest_transport_posts_records_and_names_what_was_refused(monkeypatch):
     monkeypatch.setattr(sinks.urllib.request, "urlopen", refuse)
     with pytest.raises(sinks.LoadError, match="stations chunk 7: 409 duplicate key"):
         transport.send("stations", 7, ["{}"])
+
+
+@pytest.mark.parametrize("marked", [False, True])
+def test_long_delimited_tables_are_written_in_several_files(spark, tmp_path, monkeypatch, marked):
+    from trackline.plans.stages import infer_delimited_schema, profile_delimited_sources
+    from trackline.sources import files
+
+    monkeypatch.setattr(files, "CSV_FILE_RECORDS", 100)
+    df = spark.range(0, 950, 1, 1).selectExpr("id", "concat('a\n;', id) AS text")
+    path = str(tmp_path / "t")
+    (files.write_export_csv if marked else files.write_csv)(df, path, sep=";")
+    assert len(glob.glob(f"{path}/*.csv")) == 10
+    records, rejected = files.scan_export(spark, path, df.schema)
+    assert sorted(map(tuple, records.collect())) == [(i, f"a\n;{i}") for i in range(950)] and rejected.isEmpty()
+    types = infer_delimited_schema(spark, {"t": (path, ";")}).collect()
+    assert [(r["column_name"], r["inferred_type"]) for r in types] == [("id", "bigint"), ("text", "string")]
+    profile = profile_delimited_sources(spark, {"t": (path, ";")}, str(tmp_path / "landed")).collect()
+    assert {r["row_count"] for r in profile} == {950}

@@ -105,6 +105,14 @@ class CountingFetcher:
         ]
 
 
+def test_each_batch_is_kept_in_one_file(spark, tmp_path):
+    rows = spark.range(60, numPartitions=6).selectExpr("id", "id % 4 AS batch_no")
+    kept = fetch.write_by_batch(rows, str(tmp_path / "kept"))
+    assert sorted(kept.collect()) == sorted(rows.collect())
+    assert len(kept.inputFiles()) == 4
+    assert len(kept.where("batch_no = 2").select("_metadata.file_path").distinct().collect()) == 1
+
+
 def test_fetch_resumes_and_retries_failures(spark, tmp_path):
     stations = spark.createDataFrame(
         [(f"S{i}", 40.0 + i, 2.0) for i in range(23)] + [("S0 bis", 40.0, 2.0)], "station string, latitude double, longitude double"

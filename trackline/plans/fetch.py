@@ -50,6 +50,14 @@ def plan_batches(stations: DataFrame, start, end, size: int = REQUEST_BATCH_SIZE
     return assign_batches(request_plan(stations, start, end), POSITION, size)
 
 
+def write_by_batch(rows: DataFrame, path: str) -> DataFrame:
+    """Write each batch as one file in a folder of its own and return the table read back.
+
+    Reading a batch then opens one file however many there are, and needs no filter compiled anew for it.
+    """
+    return write_parquet(rows.repartition("batch_no"), path, partition_by=["batch_no"])
+
+
 def fetch_batches(requests: DataFrame, ask: Ask, folder: str, run_no: int, last_batch: int | None = None) -> None:
     """Ask for every request without a saved answer, one batch after the other, up to ``last_batch``.
 
@@ -59,7 +67,7 @@ def fetch_batches(requests: DataFrame, ask: Ask, folder: str, run_no: int, last_
     """
     spark = requests.sparkSession
     done = saved_answers(spark, folder).where("status = 'ok'").select(*REQUEST_KEY)
-    pending = write_parquet(requests.join(done, REQUEST_KEY, "left_anti"), work_path(spark, "pending", uuid.uuid4().hex))
+    pending = write_by_batch(requests.join(done, REQUEST_KEY, "left_anti"), work_path(spark, "pending", uuid.uuid4().hex))
     for (batch_no,) in pending.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
         if last_batch is not None and batch_no > last_batch:
             return
@@ -105,7 +113,7 @@ def ask_landed(requests: DataFrame, daily: DataFrame) -> Ask:
         "batch_no",
     )
     path = work_path(requests.sparkSession, "landed_answers", uuid.uuid4().hex)
-    kept = write_parquet(answers, path, partition_by=["batch_no"])
+    kept = write_by_batch(answers, path)
 
     def ask(batch: DataFrame) -> DataFrame:
         return kept.join(F.broadcast(batch.select(*REQUEST_KEY, "batch_no")), [*REQUEST_KEY, "batch_no"])

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ END_ID = 2
 NO_ID = np.iinfo(np.int64).min
 # Distinct words a Python worker remembers with their ids, about 200 bytes each.
 CACHED_WORDS = 3 << 18
+# Stands between words that are encoded together; texts hardly ever hold this control character.
+WORD_MARK = "\x01"
 
 
 def default_tokenizer() -> str:
@@ -110,19 +113,42 @@ def _encoder(tokenizer_file: str, end_id: int, by_word: bool):
 def word_encoder(tokenizer, dtype: str, by_word: bool):
     """A function from a text to its ids as bytes of ``dtype``."""
 
-    def encoded(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype)
 
     if not by_word:
-        return lambda text: encoded([text])[0]
+        return lambda text: ids_of(text).tobytes()
+    mark = ids_of(WORD_MARK)
+    lower_cases = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     known: dict[bytes, bytes] = {}
 
+    def encoded(words: list[bytes]) -> list[bytes]:
+        """The ids of each word, from one text in which a mark stands after every word."""
+        ids = ids_of("".join([f"{word.decode()} {WORD_MARK} " for word in words]))
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(ends) != len(words):  # a word holds the mark itself, or the tokenizer has no single id for it
+            return [ids_of(word.decode()).tobytes() for word in words]
+        width, every, starts = ids.itemsize, ids.tobytes(), [0, *(ends[:-1] + 1).tolist()]
+        return [every[a * width : b * width] for a, b in zip(starts, ends.tolist(), strict=True)]
+
+    def folded(text: bytes) -> bytes:
+        """The text with a-z for A-Z if the tokenizer sees no difference, so that fewer words are distinct.
+
+        It could see one in letters before combining accents (lead bytes CC and CD), of which some have a composed form
+        in lower case only, and in the spelling of special tokens.
+        """
+        if not lower_cases or b"\xcc" in text or b"\xcd" in text:
+            return text
+        lower = text.lower()
+        return text if any(token in lower for token in special) else lower
+
     def by_words(text: str) -> bytes:
-        words = text.encode().split()  # at ASCII white space only
+        words = folded(text.encode()).split()  # at ASCII white space only
         found = list(map(known.get, words))
         if None in found:
             new = list({word for word, ids in zip(words, found, strict=True) if ids is None})
-            fresh = dict(zip(new, encoded([w.decode() for w in new]), strict=True))
+            fresh = dict(zip(new, encoded(new), strict=True))
             found = [fresh[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
             if len(known) + len(fresh) > CACHED_WORDS:
                 known.clear()
